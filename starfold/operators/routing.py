@@ -25,6 +25,17 @@ def review_bucket(df: DataFrame) -> Column:
     return record_bucket([(F.col(n), FLAT_REVIEW[n].dataType) for n in REVIEW_FIELDS])
 
 
+# The same twelve fields inside the nested log record.
+NESTED_FIELDS = ["id", "title", "content", "rating", "created", "modified", "user.title", "user.name",
+                 "user.display_name", "course.id", "course.title", "course.url"]
+
+
+def nested_review_bucket() -> Column:
+    """Bucket of each nested log record; equal to ``review_bucket`` of its flat form."""
+    types = [FLAT_REVIEW[n].dataType for n in REVIEW_FIELDS]
+    return record_bucket([(F.col(n), t) for n, t in zip(NESTED_FIELDS, types)])
+
+
 def with_bucket(reviews: DataFrame, name: str = "bucket") -> DataFrame:
     return reviews.withColumn(name, review_bucket(reviews))
 
