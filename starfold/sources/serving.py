@@ -141,3 +141,38 @@ def jdbc_upsert(updates: DataFrame, url: str, table: str, key: Sequence[str] = (
         conn.createStatement().execute(stmt)
     finally:
         conn.close()
+
+
+class BatchLog:
+    """Append-only table of per-batch changes; readers take the newest row per key.
+
+    Each micro-batch writes its own folder ``batch=<id>`` (overwritten if the
+    batch is replayed), so a write costs what the batch changed, not the size
+    of the table, and a replay never duplicates rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str],
+                 version: str = "batch"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = list(key)
+        self.version = version
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+
+    def read_all(self) -> DataFrame:
+        full = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
+        fs, root, _ = _fs(self.spark, self.path)
+        if not fs.exists(root):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(self.path)
+
+    def latest(self) -> DataFrame:
+        """The newest row per key (greatest ``version`` column, then batch)."""
+        rows = self.read_all()
+        rest = [c for c in self.schema.names if c not in self.key]
+        order = F.struct(F.col(self.version), F.col("batch")) if self.version != "batch" else F.col("batch")
+        picked = rows.groupBy(*self.key).agg(F.max_by(F.struct(*rest), order).alias("r"))
+        return picked.select(*self.key, *[F.col(f"r.{c}").alias(c) for c in rest])
