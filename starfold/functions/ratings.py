@@ -28,9 +28,15 @@ def rating_magnitude(rating: str | Column = "rating") -> Column:
 
 
 def rating_value(rating: str | Column = "rating") -> Column:
-    """The rating read as a decimal number; null when it is not one."""
+    """The rating read as a plain decimal number; null when it is not one.
+
+    Only digits, one point and a leading sign are accepted (no exponent, no
+    white space, no NaN): a character check plus ``try_cast`` gives the same
+    answer as matching ``NUMBER_PATTERN`` at a fraction of the cost.
+    """
     r = _col(rating)
-    return F.when(r.rlike(NUMBER_PATTERN), r.cast("double"))
+    plain = F.translate(r, "0123456789.+-", "") == F.lit("")
+    return F.when(plain, r.try_cast("double"))
 
 
 def reversed_rating(rating: str | Column = "rating") -> Column:

@@ -110,12 +110,83 @@ def finish(agg: DataFrame) -> DataFrame:
                .select(*STAT_COLUMNS))
 
 
+def _additive_aggregates() -> list[Column]:
+    aggs = [F.sum("sign").cast("long").alias("count_reviews"), F.sum("value").alias("sum_rating")]
+    for name, texts in STAR_BUCKETS:
+        term = F.when(F.col("magnitude").isin(texts), F.col("sign")).otherwise(F.lit(0))
+        aggs.append(F.sum(term).cast("long").alias(name))
+    return aggs
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a table under the checkpoint folder and read it back."""
+    from starfold.session import work_path
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def title_pick(part: DataFrame, keys: Sequence[str], top: str, prefix: str) -> DataFrame:
+    """Per key, the title whose greatest leading order value ``top`` is the key's
+    greatest, from a small per-(key, title) table. ``<prefix>_titles`` counts
+    the titles at that value (more than one is a tie to settle exactly)."""
+    best = part.groupBy(*keys).agg(F.max(top).alias(f"{prefix}_best"))
+    at_best = part.join(best, on=keys).where(F.col(top).eqNullSafe(F.col(f"{prefix}_best")) &
+                                             F.col(f"{prefix}_has"))
+    return at_best.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{prefix}_titles"),
+                                      F.first("course_title").alias(f"{prefix}_title"),
+                                      F.first(f"{prefix}_best").alias(f"{prefix}_best"))
+
+
+def settle_ties(prepared: DataFrame, picks: DataFrame, keys: Sequence[str], order: Sequence[str],
+                prefix: str, condition: Column | None = None) -> DataFrame:
+    """Exact title for keys whose pick is a tie: ``max_by`` over the few rows at
+    the tied instant. Returns an empty frame when there is no tie, without
+    reading ``prepared``."""
+    ties = picks.where(F.col(f"{prefix}_titles") > 1).select(*keys, f"{prefix}_best")
+    if ties.isEmpty():
+        return picks.sparkSession.createDataFrame([], f"{', '.join(f'{k} bigint' for k in keys)}, {prefix}_exact string")
+    rows = prepared if condition is None else prepared.where(condition)
+    return (rows.join(F.broadcast(ties), on=list(keys), how="inner")
+                .where(F.col(order[0]).eqNullSafe(F.col(f"{prefix}_best")))
+                .groupBy(*keys).agg(F.max_by("course_title", order_struct(order)).alias(f"{prefix}_exact")))
+
+
 def fold(prepared: DataFrame, keys: Sequence[str] = ("course_id",),
          order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
-    """The statistic per key over prepared rows; extra keys lead the output."""
-    agg = prepared.groupBy(*keys).agg(*stat_aggregates(order))
+    """The statistic per key over prepared rows; extra keys lead the output.
+
+    Only fixed-width buffers enter the large aggregation, so Spark keeps it a
+    hash aggregate with map-side combining (a ``max_by`` over a text value
+    would force a sort of every input row):
+
+    1. per (key, title): counts, sums, latest ``created`` and the greatest
+       leading order value - a few rows per key, written once to the shared
+       checkpoint folder so the steps below never read the input again;
+    2. per key, on that small table: totals, and the title whose greatest
+       order value is the key's greatest;
+    3. only keys where two titles share that value are settled exactly from
+       their rows at that instant (usually there are none, and the input is
+       not read again).
+    """
+    keys = list(keys)
+    part = (prepared.groupBy(*keys, "course_title")
+                    .agg(*_additive_aggregates(), F.max("created").alias("max_created"),
+                         F.max(order[0]).alias("_top"))
+                    .withColumn("t_has", F.lit(True)))
+    part = materialize(part, "fold")
+    totals = part.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ADDITIVE_COLUMNS],
+                                     F.max("max_created").alias("max_created"))
+    picks = title_pick(part, keys, "_top", "t")
+    exact = settle_ties(prepared, picks, keys, order, "t")
+    out = (totals.join(picks, on=keys, how="left").join(exact, on=keys, how="left")
+                 .withColumn("course_title", F.when(F.col("t_titles") == 1, F.col("t_title"))
+                                              .otherwise(F.col("t_exact"))))
+    for c in COUNT_COLUMNS:
+        out = out.withColumn(c, F.col(c).cast("long"))
+    out = out.withColumn("sum_rating", F.col("sum_rating").cast("double"))
     extra = [k for k in keys if k != "course_id"]
-    return finish(agg).select(*extra, *STAT_COLUMNS) if extra else finish(agg)
+    return finish(out).select(*extra, *STAT_COLUMNS) if extra else finish(out)
 
 
 def lifetime_stats(reviews: DataFrame, order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
