@@ -76,3 +76,7 @@ SELECT CAST(course_id AS VARCHAR) AS record_key, CAST(version AS BIGINT) AS vers
   CAST(s1 AS BIGINT) AS count_one_star, CAST(s0 AS BIGINT) AS count_zero_star,
   greatest(mx, to_timestamp(0)) AS last_review_time, total AS sum_rating
 FROM r"""
+
+BAD_CLOCK_QUARANTINE_SQL = f"""WITH {ROUTED_SQL}
+SELECT record_seq, id, course_id, created, ingest_time FROM valid
+WHERE coalesce(created > ingest_time + INTERVAL 1 DAY, false)"""

@@ -60,3 +60,7 @@ SELECT course_id, first(course_title ORDER BY created DESC, id DESC, record_seq
 FROM numeric_valid GROUP BY course_id"""
 RATING_PARTS_SQL = f"""WITH {ROUTED_SQL}
 SELECT record_seq, rating, CAST(sign AS INTEGER) AS sign, magnitude, value FROM routed"""
+RATING_QUARANTINE_SQL = f"""WITH {ROUTED_SQL}
+SELECT record_seq, id, course_id, rating,
+  CASE WHEN course_id IS NULL THEN 'missing_course' ELSE 'non_numeric_rating' END AS reason
+FROM valid WHERE value IS NULL OR course_id IS NULL"""
