@@ -74,3 +74,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Stages that run Python on executors (stateful streaming functions, the
+    paged fetch) pickle references to this package; a zip of it is added to
+    the context's Python files so workers can import it wherever they run.
+    """
+    import pathlib
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = pathlib.Path(__file__).resolve().parent
+    target = pathlib.Path(tempfile.mkdtemp(prefix="starfold-pkg-")) / "starfold.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in pkg.rglob("*.py"):
+            zf.write(path, path.relative_to(pkg.parent))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(sc.applicationId)

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starfold.session import ship_package
+
 # Fields requested from the API for each review.
 REVIEW_FIELDS_PARAM = "title,content,rating,created,modified,user_modified,user,course"
 RETRY_PAUSE_S = 0.7
@@ -80,6 +82,7 @@ def fetch_pages(plan: DataFrame, fetch: Fetch, max_attempts: int = MAX_ATTEMPTS,
     """Raw responses (one row per attempt) of every planned page, with ``fetch_id``
     growing with course, fetch order and attempt. Store the result once: ids
     are assigned when it is computed."""
+    ship_package(plan.sparkSession)
     n = tasks or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     spread = plan.repartition(n, "course_id", "page")
     raw = spread.mapInPandas(_fetch_partition(fetch, max_attempts, pause_s), RESPONSES)

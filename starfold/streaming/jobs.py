@@ -21,6 +21,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from starfold.functions.timestamps import DAY_MS, epoch_micros, utc_date
 from starfold.operators import routing, sequence, stats, windows
 from starfold.schemas import STAT_COLUMNS
+from starfold.session import ship_package
 from starfold.sources import api_pages
 from starfold.sources.review_log import flatten_reviews
 from starfold.sources.serving import BatchLog, ServingTable
@@ -166,6 +168,7 @@ def _event_time_fn(as_of_ms: int):
 
 def event_time_query(reviews: DataFrame, out_path: str, checkpoint: str, as_of: str) -> DataStreamWriter:
     """Event time of every record; the last valid time per log partition is state."""
+    ship_package(reviews.sparkSession)
     as_of_ms = epoch_micros(as_of) // 1000
     stamped = reviews.select("record_seq", "log_partition", "created").groupBy("log_partition").applyInPandasWithState(
         _event_time_fn(as_of_ms), EVENT_TIME_OUT, EVENT_TIME_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -183,45 +186,55 @@ ADMIT_STATE = T.StructType([T.StructField("record_seq", T.LongType()), T.StructF
                             T.StructField("rating", T.StringType())])
 
 
+def _ms(values) -> "np.ndarray":
+    """Epoch milliseconds of a timestamp array; NaT becomes the smallest int64."""
+    return np.asarray(values, dtype="datetime64[ms]").astype("int64")
+
+
 def _admission_fn(ttl_days: int, retract: bool):
     ttl_ms = ttl_days * DAY_MS
+    nat = np.iinfo("int64").min
 
-    def row(kind: str, s: tuple) -> pd.DataFrame:
+    def row(kind: str, review_id, s) -> pd.DataFrame:
         rating = s[4] if kind == "admit" else (None if s[4] is None else "-" + s[4])
-        return pd.DataFrame({"id": [s[5]], "kind": [kind], "record_seq": [s[0]], "course_id": [s[1]],
-                             "course_title": [s[2]], "created": _to_ts(pd.Series([s[3]])).values,
+        return pd.DataFrame({"id": [review_id], "kind": [kind], "record_seq": [s[0]], "course_id": [s[1]],
+                             "course_title": [s[2]], "created": np.array([s[3]], dtype="datetime64[ms]"),
                              "rating": [rating]})
 
     def fn(key, batches, state):
         review_id = key[0]
         watermark = state.getCurrentWatermarkMs()
         if state.exists:
-            s = (*state.get, review_id)
+            s = state.get
             expired = state.hasTimedOut or (watermark > 0 and s[3] + ttl_ms < watermark)
             for _ in batches:
                 pass
             if expired:
                 state.remove()
                 if retract:
-                    yield row("retract", s)
+                    yield row("retract", review_id, s)
             return
         if state.hasTimedOut:
             return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        df = pd.concat(frames)
-        created = _as_ms(df["created"])
-        arrived = _as_ms(df["ingest_time"])
-        cand = df[(created + ttl_ms >= arrived).fillna(False).astype(bool)]
-        if cand.empty:
+        best = None
+        for b in batches:
+            if not len(b):
+                continue
+            created = _ms(b["created"].to_numpy())
+            arrived = _ms(b["ingest_time"].to_numpy())
+            ok = (created != nat) & (arrived != nat) & (created + ttl_ms >= arrived)
+            if not ok.any():
+                continue
+            seq = b["record_seq"].to_numpy()
+            i = int(np.flatnonzero(ok)[np.argmin(seq[ok])])
+            if best is None or seq[i] < best[0]:
+                best = (int(seq[i]), int(b["course_id"].iat[i]), b["course_title"].iat[i], int(created[i]),
+                        b["rating"].iat[i])
+        if best is None:
             return
-        first = cand.sort_values("record_seq").iloc[0]
-        s = (int(first["record_seq"]), int(first["course_id"]), first["course_title"],
-             int(_as_ms(pd.Series([first["created"]])).iloc[0]), first["rating"])
-        state.update(s)
-        state.setTimeoutTimestamp(max(s[3] + ttl_ms + 1, watermark + 1))
-        yield row("admit", (*s, review_id))
+        state.update(best)
+        state.setTimeoutTimestamp(max(best[3] + ttl_ms + 1, watermark + 1))
+        yield row("admit", review_id, best)
 
     return fn
 
@@ -235,6 +248,7 @@ def admissions_query(reviews: DataFrame, out_path: str, checkpoint: str, ttl_day
     (the watermark) passes ``created + ttl``; then the state is dropped and,
     with ``retract``, a retraction with a minus before the rating is emitted.
     """
+    ship_package(reviews.sparkSession)
     valid = routing.valid_reviews(flatten_reviews(reviews), fraud_pct)
     cols = valid.select("id", "record_seq", "course_id", "course_title", "created", "ingest_time", "rating")
     signed = (cols.withWatermark("ingest_time", delay).groupBy("id").applyInPandasWithState(
