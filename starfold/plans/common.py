@@ -35,8 +35,8 @@ def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named after the tables. Each job module
-# states its result in these terms so tests can compare engines.
+# The results stated as DuckDB SQL over views named after the tables, so
+# tests can compare the Spark jobs with a second engine.
 
 
 def _enc(expr: str) -> str:

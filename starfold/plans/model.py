@@ -19,7 +19,7 @@ def trained_scores(spark: SparkSession, tables_dir: str, model_path: str) -> tup
     labels = read_table(spark, tables_dir, "fraud_labels")
     training = fm.labelled(features, labels).where(~fm.is_holdout())
     model = fm.train(training)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     return fm.score(model, features), fm.score(model, training)
 
 

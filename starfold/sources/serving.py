@@ -8,8 +8,9 @@ whose key appears in the update (the whole row) and writes the next
 version, so
 
 * repeating an upsert with the same updates gives the same table, and
-* a streaming micro-batch replayed after a restart rewrites the same version
-  number from the same base, so it is never applied twice.
+* a streaming micro-batch replayed after a restart maps to the same version
+  number, which is already committed and left as it is, so it is never
+  applied twice.
 
 Updates are compacted to one row per key (greatest ``order`` value) before
 the merge. The merge is one hash join on the key; both sides are keyed by
@@ -40,6 +41,25 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
+    fs, root, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS"))
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a write there has already committed.
+
+    Spark publishes a write's files only when the job commits, so a folder
+    left by a failed attempt holds no visible rows and a retry appends into
+    it; nothing is ever deleted. Returns whether this call wrote.
+    """
+    if committed(df.sparkSession, path):
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
+
 class ServingTable:
     """A keyed table of statistics maintained by upserts."""
 
@@ -80,7 +100,7 @@ class ServingTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={vs[-1]}")
 
     def _write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        write_once(df, f"{self.path}/v={version}")
 
     def upsert(self, updates: DataFrame, order: str | None = None, version: int | None = None) -> int:
         """Replace rows by key with ``updates``; returns the version written.
@@ -100,8 +120,8 @@ class ServingTable:
             version = vs[-1] + 1 if vs else 1
         base = self.read(before=version)
         kept = base.join(updates.select(*self.key), on=self.key, how="left_anti")
-        # The base is always an older version than the one written, so a
-        # rewrite of the same version never reads its own output.
+        # The base is always an older version than the one written; a version
+        # already committed (a replayed batch) is left as it is.
         self._write(kept.unionByName(updates), version)
         return version
 
@@ -146,9 +166,9 @@ def jdbc_upsert(updates: DataFrame, url: str, table: str, key: Sequence[str] = (
 class BatchLog:
     """Append-only table of per-batch changes; readers take the newest row per key.
 
-    Each micro-batch writes its own folder ``batch=<id>`` (overwritten if the
-    batch is replayed), so a write costs what the batch changed, not the size
-    of the table, and a replay never duplicates rows.
+    Each micro-batch writes its own folder ``batch=<id>`` once (a replayed
+    batch finds it committed and skips it), so a write costs what the batch
+    changed, not the size of the table, and a replay never duplicates rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str],
@@ -160,7 +180,7 @@ class BatchLog:
         self.version = version
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+        write_once(df.select(*self.schema.names), f"{self.path}/batch={int(batch_id)}")
 
     def read_all(self) -> DataFrame:
         full = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])

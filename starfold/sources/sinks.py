@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from starfold.sources.serving import committed
+
 # The Avro file source by class name: it resolves whether or not the short
 # name "avro" is registered in the deployment.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -63,12 +65,6 @@ def read_routes(spark: SparkSession, path: str, routes: Sequence[str], schema, r
 
 # --- append-only review log ----------------------------------------------------
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def append_to_log(rows: DataFrame, log_path: str, batch_id: str, order: Sequence[str] = (),
                   compression: str = "snappy") -> bool:
     """Append ``rows`` to the log as batch ``batch_id``; returns False when that
@@ -78,14 +74,14 @@ def append_to_log(rows: DataFrame, log_path: str, batch_id: str, order: Sequence
     """
     spark = rows.sparkSession
     target = f"{log_path.rstrip('/')}/batch={batch_id}"
-    if _committed(spark, target):
+    if committed(spark, target):
         return False
     staged = rows
     if order:
         n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         staged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
     staged = staged.withColumn("log_offset", F.monotonically_increasing_id())
-    staged.write.mode("overwrite").option("compression", compression).parquet(target)
+    staged.write.mode("append").option("compression", compression).parquet(target)
     return True
 
 
