@@ -16,7 +16,7 @@ text: an integer stays bare ("5"), a decimal keeps at least one decimal
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.functions.timestamps import iso_instant
@@ -111,10 +111,12 @@ def chosen_responses(pages: DataFrame, page_size: int | None = PAGE_SIZE) -> Dat
     if page_size is not None:
         pages = pages.where(F.col("page_size") == page_size)
     parsed = with_parsed_body(pages.where(F.col("status") == 200)).where(F.col("body_object"))
-    # One parse per body: rank a page's few responses in place instead of
-    # joining a max back onto the parsed bodies.
-    newest = Window.partitionBy("course_id", "page", "page_size").orderBy(F.col("fetch_id").desc())
-    return parsed.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n")
+    # One parse per body, and the newest response kept by an aggregate that
+    # combines map-side, so a page fetched very many times is never one task.
+    keys = ["course_id", "page", "page_size"]
+    rest = [c for c in parsed.columns if c not in keys]
+    newest = parsed.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("fetch_id")).alias("_r"))
+    return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
 # --- elements -----------------------------------------------------------------
