@@ -349,11 +349,12 @@ HOPPING = T.StructType([
 ])
 
 
-def hopping_windows_query(reviews: DataFrame, out: BatchLog, quarantine: BatchLog, checkpoint: str,
+def hopping_windows_query(reviews: DataFrame, out: BatchLog, checkpoint: str,
                           size_days: int = windows.WINDOW_DAYS, fraud_pct: int = routing.FRAUD_PCT) -> DataStreamWriter:
     """All hopping windows per course, updated as reviews arrive, with no grace:
     a review older than the watermark (the newest created seen) is dropped.
-    Bad-clock rows are filtered out first so one future date cannot close every window.
+    Bad-clock rows are filtered out first so one future date cannot close every
+    window; the pane stream and the batch quarantine job keep them.
     """
     valid = routing.valid_reviews(flatten_reviews(reviews), fraud_pct)
     clean = stats.prepare(valid.where(~sequence.bad_clock()))

@@ -65,3 +65,17 @@ def test_split_stream_exactly_once_across_restart(spark, small):
     out = spark.read.parquet(f"{root}/out")
     assert out.count() == log.count()
     assert out.select("record_seq").distinct().count() == log.count()
+
+
+def test_hopping_stream_single_batch_equals_batch(spark, small):
+    from starfold.operators import windows
+    from starfold.sources.serving import BatchLog
+
+    root, log = _land(spark, small, n_files=1)
+    out = BatchLog(spark, f"{root}/windows", sj.HOPPING, ["course_id", "window_start"])
+    sj.run_query(lambda: sj.hopping_windows_query(ss.review_stream(spark, f"{root}/landing"), out,
+                                                  f"{root}/ck").start())
+    valid = routing.valid_reviews(flatten_reviews(log)).where(~sequence.bad_clock())
+    ref = windows.hopping_stats(valid).select("course_id", "window_start", "count_reviews", "sum_rating")
+    got = out.latest().select("course_id", "window_start", "count_reviews", "sum_rating")
+    assert sorted(got.collect()) == sorted(ref.collect())
