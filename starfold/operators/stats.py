@@ -147,7 +147,8 @@ def settle_ties(prepared: DataFrame, picks: DataFrame, keys: Sequence[str], orde
     if ties.isEmpty():
         return picks.sparkSession.createDataFrame([], f"{', '.join(f'{k} bigint' for k in keys)}, {prefix}_exact string")
     rows = prepared if condition is None else prepared.where(condition)
-    return (rows.join(F.broadcast(ties), on=list(keys), how="inner")
+    # AQE broadcasts the tie list when it measures it small; a large one joins by shuffle.
+    return (rows.join(ties, on=list(keys), how="inner")
                 .where(F.col(order[0]).eqNullSafe(F.col(f"{prefix}_best")))
                 .groupBy(*keys).agg(F.max_by("course_title", order_struct(order)).alias(f"{prefix}_exact")))
 
