@@ -15,6 +15,9 @@ one task holding a third of the data. ``prefix_scan`` instead
    summaries, which hold at most one row per key and chunk;
 4. finishes each row with a window inside its own ``(key, chunk)``.
 
+The input is written once to the checkpoint folder first, so the sample and
+both branches read a stored copy rather than recomputing it.
+
 The result equals the single-window form for every key, whatever its size.
 """
 
@@ -30,6 +33,14 @@ from pyspark.sql import types as T
 CHUNK = "_chunk"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a table under the checkpoint folder and read it back."""
+    from starfold.session import work_path
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Running:
     """One running value: ``kind`` is "sum", "max" or "last" (last non-null).
@@ -154,7 +165,10 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs:
                 chunks: int | None = None) -> DataFrame:
     """Add each running value of ``specs`` per key in ``order``."""
     keys, order = list(keys), list(order)
-    base = df.select("*", *[s.value.alias(f"_v_{s.name}") for s in specs])
+    # The input is computed once into the shared checkpoint folder: the key
+    # sample, the chunk summaries and the in-chunk windows then read that copy,
+    # each pruned to its own columns, instead of recomputing the input.
+    base = materialize(df.select("*", *[s.value.alias(f"_v_{s.name}") for s in specs]), "prefix_scan")
     chunked = chunk_rows(base, keys, order, chunks)
     order_key = F.struct(*[F.col(c) for c in order])
 

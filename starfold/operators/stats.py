@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions.ratings import rating_magnitude, rating_sign, rating_value
 from starfold.functions.timestamps import epoch_instant
+from starfold.operators.scan import materialize
 from starfold.schemas import STAT_COLUMNS
 
 # Star bucket columns and the exact magnitude texts each one counts.
@@ -118,14 +119,6 @@ def _additive_aggregates() -> list[Column]:
     return aggs
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Compute ``df`` once into a table under the checkpoint folder and read it back."""
-    from starfold.session import work_path
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def title_pick(part: DataFrame, keys: Sequence[str], top: str, prefix: str) -> DataFrame:
     """Per key, the title whose greatest leading order value ``top`` is the key's
     greatest, from a small per-(key, title) table. ``<prefix>_titles`` counts
