@@ -43,6 +43,11 @@ ARRIVAL_DELAY = "1 hour"
 
 # --- running queries -------------------------------------------------------------
 
+def observed(query: StreamingQuery, name: str) -> list[dict]:
+    """The observed metrics ``name`` of each completed micro-batch of a query."""
+    return [p["observedMetrics"][name] for p in query.recentProgress if name in p.get("observedMetrics", {})]
+
+
 def run_query(start: Callable[[], StreamingQuery], stop_after_batches: int | None = None,
               timeout_s: float = 900.0) -> int:
     """Start a query and wait until it has caught up (``availableNow``), or stop it
@@ -90,9 +95,16 @@ def routed_stream(reviews: DataFrame, fraud_pct: int = routing.FRAUD_PCT) -> Dat
 
 def split_query(reviews: DataFrame, out_path: str, checkpoint: str,
                 fraud_pct: int = routing.FRAUD_PCT) -> DataStreamWriter:
-    """Write valid and fraud records to their route folders through the file sink."""
-    return (_writer(routed_stream(reviews, fraud_pct), checkpoint)
-            .format("parquet").partitionBy("route").option("path", out_path))
+    """Write valid and fraud records to their route folders through the file sink.
+
+    Per-route record counts of every micro-batch are published as the
+    observed metrics ``route_counts`` of the query's progress, without
+    touching the outputs.
+    """
+    routed = routed_stream(reviews, fraud_pct).observe(
+        "route_counts", F.count(F.lit(1)).alias("records"),
+        *[F.count_if(F.col("route") == F.lit(r)).alias(r) for r in (routing.VALID, routing.FRAUD)])
+    return _writer(routed, checkpoint).format("parquet").partitionBy("route").option("path", out_path)
 
 
 def fraud_counts_query(reviews: DataFrame, table: ServingTable, checkpoint: str,

@@ -61,7 +61,10 @@ def test_split_stream_exactly_once_across_restart(spark, small):
         return sj.split_query(ss.review_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ck").start()
 
     sj.run_query(start, stop_after_batches=2)
-    sj.run_query(start)
+    q = start()
+    q.awaitTermination(600)
+    taps = sj.observed(q, "route_counts")
+    assert taps and all(t["records"] == t["valid"] + t["fraud"] for t in taps)
     out = spark.read.parquet(f"{root}/out")
     assert out.count() == log.count()
     assert out.select("record_seq").distinct().count() == log.count()
