@@ -82,3 +82,32 @@ def test_hopping_stream_single_batch_equals_batch(spark, small):
     ref = windows.hopping_stats(valid).select("course_id", "window_start", "count_reviews", "sum_rating")
     got = out.latest().select("course_id", "window_start", "count_reviews", "sum_rating")
     assert sorted(got.collect()) == sorted(ref.collect())
+
+
+def test_recent_panes_stream_with_late_rows_equals_batch_refresh(spark, small):
+    from starfold.operators import windows
+    from starfold.sources.serving import BatchLog
+    from pyspark.sql import types as T
+
+    root, log = _land(spark, small, n_files=4)
+    as_of = "2026-09-15 12:00:00"
+    panes = BatchLog(spark, f"{root}/panes", sj.PANE_DELTA, ["course_id", "day"])
+    bad_schema = T.StructType([T.StructField("record_seq", T.LongType()), T.StructField("id", T.LongType()),
+                               T.StructField("course_id", T.LongType()), T.StructField("created", T.TimestampType()),
+                               T.StructField("ingest_time", T.TimestampType())])
+    quarantine = BatchLog(spark, f"{root}/bad", bad_schema, ["record_seq"])
+
+    def start():
+        return sj.recent_panes_query(ss.review_stream(spark, f"{root}/landing"), panes, quarantine,
+                                     f"{root}/ck").start()
+
+    sj.run_query(start, stop_after_batches=1)
+    sj.run_query(start)
+    table = ServingTable(spark, f"{root}/recent")
+    table.create_if_missing()
+    sj.refresh_recent(panes, table, as_of)
+    valid = routing.valid_reviews(flatten_reviews(log)).where(~sequence.bad_clock())
+    ref = windows.recent_serving_refresh(valid, as_of)
+    assert sorted(table.read().collect()) == sorted(ref.collect())
+    assert quarantine.read_all().count() == routing.valid_reviews(flatten_reviews(log)).where(
+        sequence.bad_clock()).count()
