@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starfold.functions.timestamps import DAY_MS, epoch_micros, utc_date
 from starfold.operators import routing, sequence, stats, windows
-from starfold.schemas import STAT_COLUMNS
+from starfold.schemas import STAT_COLUMNS, STATISTIC
 from starfold.session import ship_package
 from starfold.sources import api_pages
 from starfold.sources.review_log import flatten_reviews
@@ -128,14 +128,25 @@ FRAUD_COUNTS = T.StructType([T.StructField("course_id", T.LongType()),
 
 # --- lifetime statistic --------------------------------------------------------------
 
+CHANGELOG_RECORD = T.StructType([T.StructField("record_key", T.StringType()),
+                                 *STATISTIC.fields])
+
+
 def lifetime_stats_query(reviews: DataFrame, table: ServingTable, checkpoint: str,
-                         fraud_pct: int = routing.FRAUD_PCT) -> DataStreamWriter:
-    """Fold valid reviews into per-course state; each batch upserts the courses it changed."""
+                         fraud_pct: int = routing.FRAUD_PCT, changelog: BatchLog | None = None) -> DataStreamWriter:
+    """Fold valid reviews into per-course state; each batch upserts the courses it changed.
+
+    With ``changelog``, the changed statistics are also published each batch,
+    keyed by course id text and tagged with the batch id (one record per change).
+    """
     valid = routing.valid_reviews(flatten_reviews(reviews), fraud_pct)
     agg = stats.prepare(valid).groupBy("course_id").agg(*stats.stat_aggregates())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(stats.finish(batch), version=batch_id + 1)
+        changed = stats.finish(batch)
+        if changelog is not None:
+            changelog.write(changed.withColumn("record_key", F.col("course_id").cast("string")), batch_id)
+        table.upsert(changed, version=batch_id + 1)
 
     return _writer(agg, checkpoint, "update").foreachBatch(upsert)
 

@@ -26,16 +26,22 @@ def _land(spark, tables_dir, n_files=4):
 
 def test_lifetime_stream_with_restart_equals_batch(spark, small):
     root, log = _land(spark, small)
+    from starfold.sources.serving import BatchLog
+
     table = ServingTable(spark, f"{root}/serving")
     table.create_if_missing()
+    changes = BatchLog(spark, f"{root}/changelog", sj.CHANGELOG_RECORD, ["record_key"])
 
     def start():
-        return sj.lifetime_stats_query(ss.review_stream(spark, f"{root}/landing"), table, f"{root}/ck").start()
+        return sj.lifetime_stats_query(ss.review_stream(spark, f"{root}/landing"), table, f"{root}/ck",
+                                       changelog=changes).start()
 
     sj.run_query(start, stop_after_batches=1)
     sj.run_query(start)
     batch = stats.lifetime_stats(routing.valid_reviews(flatten_reviews(log)))
     assert sorted(table.read().collect()) == sorted(batch.collect())
+    compacted = changes.latest().drop("record_key").select(*batch.columns)
+    assert sorted(compacted.collect()) == sorted(batch.collect())
 
 
 def test_event_time_and_dedup_streams_equal_batch(spark, small):
