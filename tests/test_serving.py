@@ -45,3 +45,34 @@ def test_batch_log_latest(spark):
     log.write(spark.createDataFrame([(1, 11)], schema), 1)
     log.write(spark.createDataFrame([(1, 11)], schema), 1)
     assert sorted(tuple(r) for r in log.latest().collect()) == [(1, 11), (2, 20)]
+
+
+def test_log_append_is_stored_once(spark):
+    from starfold.sources import sinks
+    schema = "course_id long, replay_rank long, id long, rating string"
+    rows = spark.createDataFrame([(1, 1, 10, "4.0"), (1, 2, 11, "5"), (2, 1, 12, None)], schema)
+    log_path = work_path(spark, "t_log")
+    assert sinks.append_to_log(rows, log_path, "b1", order=("course_id", "replay_rank"))
+    assert not sinks.append_to_log(rows, log_path, "b1", order=("course_id", "replay_rank"))
+    back = sinks.read_log(spark, log_path, rows.schema)
+    assert sorted((r.course_id, r.replay_rank, r.id, r.rating) for r in back.collect()) == sorted(
+        tuple(r) for r in rows.collect())
+
+
+def test_avro_round_trip_keeps_nulls_text_and_millis(spark):
+    from starfold.sources import sinks
+    from starfold.schemas import REVIEW_LOG
+    t = dt.datetime(2020, 1, 1, 1, 2, 3, 456000)
+    review = (7, 0, t, 5, None, "héllo 👍  \n", "4.5", t, t, ("T", "N", "D"), (3, "C", "/c/"))
+    df = spark.createDataFrame([review], REVIEW_LOG).drop("log_partition", "ingest_time")
+    path = work_path(spark, "t_avro")
+    sinks.write_avro(df, path, sinks.REVIEW_AVRO_SCHEMA)
+    back = sinks.read_avro(spark, path, sinks.REVIEW_AVRO_SCHEMA).first()
+    assert (back.id, back.title, back.content, back.rating, back.created) == (5, None, "héllo 👍  \n", "4.5", t)
+    assert (back.user.name, back.course.id, back.record_seq) == ("N", 3, 7)
+    stat = spark.createDataFrame([_stat(1, 0), _stat(2, 3)], STATISTIC)
+    spath = work_path(spark, "t_avro_stat")
+    sinks.write_avro(stat, spath, sinks.STATISTIC_AVRO_SCHEMA)
+    got = sorted(sinks.read_avro(spark, spath, sinks.STATISTIC_AVRO_SCHEMA).collect(), key=lambda r: r.course_id)
+    assert [(r.course_id, r.count_reviews, r.last_review_time) for r in got] == [
+        (1, 0, dt.datetime(2020, 1, 1)), (2, 3, dt.datetime(2020, 1, 1))]
