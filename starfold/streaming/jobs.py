@@ -264,16 +264,27 @@ def _admission_fn(ttl_days: int, retract: bool):
 
 def admissions_query(reviews: DataFrame, out_path: str, checkpoint: str, ttl_days: int = TTL_DAYS,
                      retract: bool = False, fraud_pct: int = routing.FRAUD_PCT,
-                     delay: str = ARRIVAL_DELAY) -> DataStreamWriter:
+                     delay: str = ARRIVAL_DELAY, exact_first_copy: bool = True) -> DataStreamWriter:
     """Admit each valid review once, on its first copy not expired on arrival.
 
     The admitted copy is kept as state keyed by review id until arrival time
     (the watermark) passes ``created + ttl``; then the state is dropped and,
     with ``retract``, a retraction with a minus before the rating is emitted.
+
+    ``exact_first_copy=False`` (admissions only) uses Spark's JVM-side
+    ``dropDuplicatesWithinWatermark`` instead of per-key Python state: far
+    cheaper per key and it admits the same ids, but when several copies of an
+    id arrive in one micro-batch it keeps any one of them, not the earliest.
     """
-    ship_package(reviews.sparkSession)
     valid = routing.valid_reviews(flatten_reviews(reviews), fraud_pct)
     cols = valid.select("id", "record_seq", "course_id", "course_title", "created", "ingest_time", "rating")
+    if not exact_first_copy and not retract:
+        candidates = cols.where(F.col("created") + F.expr(f"INTERVAL {int(ttl_days)} DAYS") >= F.col("ingest_time"))
+        kept = (candidates.withWatermark("ingest_time", delay).dropDuplicatesWithinWatermark(["id"])
+                          .select("id", F.lit("admit").alias("kind"), "record_seq", "course_id", "course_title",
+                                  "created", "rating"))
+        return _writer(kept, checkpoint).format("parquet").option("path", out_path)
+    ship_package(reviews.sparkSession)
     signed = (cols.withWatermark("ingest_time", delay).groupBy("id").applyInPandasWithState(
         _admission_fn(ttl_days, retract), SIGNED_OUT, ADMIT_STATE, "append", GroupStateTimeout.EventTimeTimeout))
     return _writer(signed, checkpoint).format("parquet").option("path", out_path)

@@ -117,3 +117,13 @@ def test_recent_panes_stream_with_late_rows_equals_batch_refresh(spark, small):
     assert sorted(table.read().collect()) == sorted(ref.collect())
     assert quarantine.read_all().count() == routing.valid_reviews(flatten_reviews(log)).where(
         sequence.bad_clock()).count()
+
+
+def test_jvm_dedup_admits_the_same_ids(spark, small):
+    root, log = _land(spark, small, n_files=3)
+    sj.run_query(lambda: sj.admissions_query(ss.review_stream(spark, f"{root}/landing"), f"{root}/adm",
+                                             f"{root}/ck", exact_first_copy=False).start())
+    got = spark.read.schema(sj.SIGNED_OUT).parquet(f"{root}/adm")
+    ref = retention.dedup_recent(routing.valid_reviews(flatten_reviews(log)))
+    assert got.count() == got.select("id").distinct().count()
+    assert sorted(r.id for r in got.select("id").collect()) == sorted(r.id for r in ref.select("id").collect())
