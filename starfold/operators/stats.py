@@ -70,12 +70,6 @@ def prepare(reviews: DataFrame, rating: str = "rating") -> DataFrame:
     return numeric_only(with_rating_parts(reviews, rating))
 
 
-def star_terms() -> list[Column]:
-    """Per-row signed contribution to each star bucket."""
-    return [F.when(F.col("magnitude").isin(texts), F.col("sign")).otherwise(F.lit(0)).alias(name)
-            for name, texts in STAR_BUCKETS]
-
-
 def order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 

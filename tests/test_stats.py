@@ -200,3 +200,20 @@ def test_dedup_first_copy_wins_and_expiry(spark):
 
 def test_stat_columns_order(spark):
     assert _random_reviews(spark).transform(stats.lifetime_stats).columns == STAT_COLUMNS
+
+
+def test_signed_event_log_folds_to_trailing_stats(spark):
+    t = dt.datetime(2001, 1, 1)
+    rows = []
+    for i in range(120):
+        created = t + dt.timedelta(days=i * 2)
+        rows.append((i, i % 40, i % 3, f"T{i % 2}", ["4.0", "5.0", "2.5", "5"][i % 4], created,
+                     created + dt.timedelta(hours=i % 5)))
+    df = spark.createDataFrame(rows, SCHEMA + ", ingest_time timestamp")
+    as_of = "2001-09-01 00:00:00"
+    admitted = retention.dedup_recent(df)
+    log = retention.signed_event_log(admitted, retention.expire_reviews(admitted, as_of))
+    folded = retention.fold_signed_log(log).where(F.col("count_reviews") != 0)
+    trailing = retention.trailing_stats(admitted, as_of)
+    cols = ["course_id", "count_reviews", "sum_rating", "count_five_stars", "count_four_stars"]
+    assert sorted(folded.select(*cols).collect()) == sorted(trailing.select(*cols).collect())
