@@ -4,38 +4,35 @@ A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
 one task, so a course or log partition holding a third of the data becomes
 one task holding a third of the data. ``prefix_scan`` instead
 
-1. cuts the ``(keys, order)`` line into ``chunks`` ranges of about equal row
-   count, from a small sample of the sort key (a few dozen keys per chunk,
-   collected to the driver), so a hot key is split across consecutive chunks
-   of bounded size. The boundaries become literals of the plan, so every
-   branch and every recomputation after a lost executor assigns the same
-   chunk to a row;
-2. summarises each ``(key, chunk)`` (a sum, a max or the last non-null value);
-3. carries summaries of earlier chunks forward with a window over the
-   summaries, which hold at most one row per key and chunk;
-4. finishes each row with a window inside its own ``(key, chunk)``.
-
-The input is written once to the checkpoint folder first, so the sample and
-both branches read a stored copy rather than recomputing it.
-
-The result equals the single-window form for every key, whatever its size.
+1. range-partitions the rows by ``(keys, order)`` and stores them, each row with
+   the number of its partition. A hot key is spread over consecutive
+   partitions, and the stored number is the same for every later reader;
+2. summarises each ``(key, partition)`` (a sum, a max or the last non-null value);
+3. carries summaries of earlier partitions forward with a window over the
+   summaries, which hold at most one row per key and partition;
+4. finishes each row with a window inside its own ``(key, partition)``.
+
+The result equals the single-window form for every key, null keys included,
+whatever its size. Every column of the input is stored once, so select the
+needed ones first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from starfold.session import work_path
 
 CHUNK = "_chunk"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once into a table under the checkpoint folder and read it back."""
-    from starfold.session import work_path
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -58,68 +55,10 @@ def default_chunks(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-_MIN_LONG = -(2 ** 63)
-
-
-def _orderable(df: DataFrame, name: str) -> Column:
-    """A comparable stand-in for a column that keeps its ascending order, nulls first."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.coalesce(F.unix_micros(c), F.lit(_MIN_LONG))
-    if isinstance(dtype, T.DateType):
-        return F.coalesce(F.unix_date(c).cast("long"), F.lit(_MIN_LONG))
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)):
-        return F.coalesce(c.cast("long"), F.lit(_MIN_LONG))
-    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
-        return F.coalesce(c.cast("double"), F.lit(float("-inf")))
-    if isinstance(dtype, T.StringType):
-        return F.coalesce(c, F.lit(""))
-    raise TypeError(f"cannot order chunks by {name} of type {dtype}")
-
-
-def _sort_key(df: DataFrame, cols: Sequence[str]) -> Column:
-    return F.struct(*[_orderable(df, c).alias(f"k{i}") for i, c in enumerate(cols)])
-
-
-def range_bounds(df: DataFrame, cols: Sequence[str], chunks: int, per_chunk: int = 40,
-                 seed: int = 7) -> list[tuple]:
-    """``chunks - 1`` sort-key boundaries splitting ``df`` into ranges of about equal size."""
-    keys = df.select(_sort_key(df, cols).alias("k"))
-    total = keys.count()
-    if total == 0 or chunks <= 1:
-        return []
-    fraction = min(1.0, per_chunk * chunks / total)
-    sample = sorted(tuple(r["k"]) for r in keys.sample(False, fraction, seed).collect())
-    if not sample:
-        return []
-    picked = [sample[(len(sample) * i) // chunks] for i in range(1, chunks)]
-    return sorted(set(picked))
-
-
-def chunk_of(df: DataFrame, cols: Sequence[str], bounds: Sequence[tuple]) -> Column:
-    """Number of boundaries at or below each row's sort key (a binary search)."""
-    key = _sort_key(df, cols)
-    kt = df.select(key.alias("k")).schema["k"].dataType
-
-    def lit(b: tuple) -> Column:
-        return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, kt.fields)])
-
-    def tree(lo: int, hi: int) -> Column:
-        # rows whose key lies between bounds[lo-1] and bounds[hi] get a chunk in [lo, hi]
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= lit(bounds[mid - 1]), tree(mid, hi)).otherwise(tree(lo, mid - 1))
-
-    return tree(0, len(bounds))
-
-
 def chunk_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int | None = None) -> DataFrame:
-    """Tag rows with a chunk number that grows with ``(keys, order)``."""
-    cols = [*keys, *order]
-    bounds = range_bounds(df, cols, chunks or default_chunks(df))
-    return df.withColumn(CHUNK, chunk_of(df, cols, bounds))
+    """Store the rows, each with a chunk number that grows with ``(keys, order)``."""
+    ranged = df.repartitionByRange(chunks or default_chunks(df), *[F.col(c) for c in [*keys, *order]])
+    return materialize(ranged.withColumn(CHUNK, F.spark_partition_id()), "chunks")
 
 
 def _summary(spec: Running, order_key: Column) -> Column:
@@ -165,22 +104,17 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs:
                 chunks: int | None = None) -> DataFrame:
     """Add each running value of ``specs`` per key in ``order``."""
     keys, order = list(keys), list(order)
-    # The input is computed once into the shared checkpoint folder: the key
-    # sample, the chunk summaries and the in-chunk windows then read that copy,
-    # each pruned to its own columns, instead of recomputing the input.
-    base = materialize(df.select("*", *[s.value.alias(f"_v_{s.name}") for s in specs]), "prefix_scan")
-    chunked = chunk_rows(base, keys, order, chunks)
+    chunked = chunk_rows(df.select("*", *[s.value.alias(f"_v_{s.name}") for s in specs]), keys, order, chunks)
     order_key = F.struct(*[F.col(c) for c in order])
 
     summaries = chunked.groupBy(*keys, CHUNK).agg(*[_summary(s, order_key) for s in specs])
     w_prev = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summaries.select(*keys, CHUNK, *[_carry(s, w_prev) for s in specs])
+    carry = summaries.select(*[F.col(k).alias(f"_k_{k}") for k in [*keys, CHUNK]], *[_carry(s, w_prev) for s in specs])
 
     w_in = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     w_cur = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_before = w_in.rowsBetween(Window.unboundedPreceding, -1)
     within = chunked.select("*", *[_within(s, w_cur, w_before) for s in specs])
 
-    joined = within.join(carry, on=[*keys, CHUNK], how="inner")
-    out = joined.select(*df.columns, *[_combine(s) for s in specs])
-    return out
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in [*keys, CHUNK]])
+    return within.join(carry, same).select(*df.columns, *[_combine(s) for s in specs])
