@@ -10,7 +10,7 @@ document positions where they arise. The rest join the benchmark on the hash.
 
 **Check.** Around each hit the words of both sides are laid against each other. An overlap
 is a window of ``WINDOW`` words, or the whole item if it is shorter, in which at least four
-of five words agree.
+of five words agree; beyond the end of a document all words differ.
 """
 
 from __future__ import annotations

@@ -16,10 +16,13 @@ def expected(docs, items):
     found = {}
     for doc, text in docs:
         a = (text or "").lower().replace(".", " ").split()
+        if len(a) < d.LEAST_WORDS:
+            continue
+        a = [None] * d.WINDOW + a + [None] * d.WINDOW  # beyond its ends a text differs
         for item, q in items:
             b = (q or "").lower().replace(".", " ").split()
             w = min(len(b), d.WINDOW)
-            if len(b) < d.LEAST_WORDS or len(a) < w:
+            if len(b) < d.LEAST_WORDS:
                 continue
             best = max(sum(x == y for x, y in zip(a[i:i + w], b[j:j + w])) / w
                        for i in range(len(a) - w + 1) for j in range(len(b) - w + 1))
