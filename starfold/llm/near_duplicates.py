@@ -255,3 +255,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def near_duplicate_digest(docs: DataFrame) -> DataFrame:
     """Components over runs of four words, at 80 % similarity."""
     return near_duplicates(docs, words=4)
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents with one kept of each group, columns unchanged."""
+    gone = near_duplicates(docs).where("NOT kept").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

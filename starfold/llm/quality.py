@@ -126,4 +126,5 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, columns unchanged."""
-    return with_quality(docs).where("kept").select("row.*")
+    # a filter would be pushed below the steps that it rests on and repeat them for every word
+    return with_quality(docs).select(F.inline(F.when(F.col("kept"), F.array("row"))))

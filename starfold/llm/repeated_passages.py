@@ -32,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starfold.llm.bytehash import U64, Hashed
 from starfold.operators.scan import materialize
@@ -166,19 +167,21 @@ def _default_buckets(docs: DataFrame) -> int:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                   buckets: int | None = None) -> DataFrame:
-    """Each document's id, ``n_bytes``, the removed ``spans`` (start, end) and the ``kept`` bytes.
+                   buckets: int | None = None, as_text: bool = False) -> DataFrame:
+    """Each input row as ``row``, without its text, with ``n_bytes``, the removed ``spans`` (start, end) and the ``kept`` bytes.
+
+    With ``as_text``, ``kept`` is a string without characters that a span cut in two.
 
     Texts are read as UTF-8 bytes, null as empty. Texts shorter than ``length``,
     documents without an id and strings repeated only inside one document lose
-    nothing; equal ids do not count as earlier. One row per input row comes back;
-    other columns of the input are ignored.
+    nothing; equal ids do not count as earlier. One row per input row comes back.
     """
     spark = docs.sparkSession
     ship_package(spark)
     buckets = buckets or _default_buckets(docs)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
-    known = rows.where(F.col("doc").isNotNull() & (F.octet_length("text") >= length))
+    others = F.struct(*[c for c in docs.columns if c != text_col])
+    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"), others.alias("row"))
+    known = rows.select("doc", "text").where(F.col("doc").isNotNull() & (F.octet_length("text") >= length))
 
     def index(batches):
         for batch in batches:
@@ -212,12 +215,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 keep = np.ones(len(data), bool)
                 for s, e in runs:
                     keep[s:e] = False
-                kept.append(data[keep].tobytes() if runs else data.tobytes())
+                left = data[keep].tobytes() if runs else data.tobytes()
+                kept.append(left.decode("utf-8", "ignore") if as_text else left)
                 spans.append([{"start": s, "end": e} for s, e in runs])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array([len(t.as_buffer()) if t.is_valid else 0 for t in batch["text"]], pa.int64()),
+                [batch["row"], pa.array([len(t.as_buffer()) if t.is_valid else 0 for t in batch["text"]], pa.int64()),
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                 pa.array(kept, pa.binary())], names=["doc", "n_bytes", "spans", "kept"])
+                 pa.array(kept, pa.string() if as_text else pa.binary())],
+                names=["row", "n_bytes", "spans", "kept"])
 
     found = materialize(known.mapInArrow(index, _SENT).groupBy("bucket").applyInArrow(_scan(True), _FOUND), "segments")
     edge = found.where("NOT whole").groupBy("doc").agg(F.collect_list("key").alias("edge"))
@@ -226,9 +231,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     hits = (found.where("whole").withColumn("kind", F.lit(0)).unionByName(single.withColumn("kind", F.lit(1)))
             .groupBy("doc").agg(F.collect_list(F.when(F.col("kind") == 0, F.col("key"))).alias("whole"),
                                 F.collect_list(F.when(F.col("kind") == 1, F.col("key"))).alias("single")))
-    return (rows.join(hits, "doc", "left")
-            .mapInArrow(cut, "doc long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
-            .withColumnRenamed("doc", id_col))
+    schema = T.StructType([T.StructField("row", rows.schema["row"].dataType), T.StructField("n_bytes", T.LongType()),
+                           T.StructField("spans", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))),
+                           T.StructField("kept", T.StringType() if as_text else T.BinaryType())])
+    return rows.join(hits, "doc", "left").mapInArrow(cut, schema)
 
 
 def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -255,6 +261,16 @@ def _removed(data: np.ndarray, length: int, whole: np.ndarray, single: np.ndarra
 
 def passage_digest(docs: DataFrame) -> DataFrame:
     """Per document: bytes, removed bytes and runs, and the SHA-256 of what is left."""
-    return remove_repeats(docs).select(
-        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+    return remove_repeats(docs.select("doc_id", "text")).select(
+        "row.doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """The documents with repeated passages cut out of their text, columns unchanged.
+
+    Documents of which nothing is left are dropped.
+    """
+    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    return (remove_repeats(docs, as_text=True).where("kept <> '' OR n_bytes = 0")
+            .select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns]))

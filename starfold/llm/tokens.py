@@ -40,6 +40,8 @@ class TokenIds(dict):
         self.exact = tokenizers.Tokenizer.from_str(spec)
         model = json.loads(spec)
         self.special = [t["content"] for t in model["added_tokens"]]
+        #: The token that ends a text.
+        self.end = model["added_tokens"][0]["id"] if self.special else 0
         to_byte = _symbol_bytes()
         ranks = {bytes(to_byte[c] for c in piece): i for piece, i in model["model"]["vocab"].items() if piece not in self.special}
         self.plain = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -63,3 +63,13 @@ def test_rows_without_id_empty_table_and_clashing_columns(spark):
     got = sorted((r.doc_id or 0, r.n_removed) for r in repeated_passages.passage_digest(df).collect())
     assert got == [(0, 0), (0, 0), (5, 0), (5, 0), (6, 60)]
     assert repeated_passages.passage_digest(df.limit(0)).count() == 0
+
+
+def test_texts_stay_valid_and_columns_unchanged(spark):
+    shared = "é" * 40  # 80 bytes
+    rows = [(1, "ab" + shared, "en", "s", 42), (2, shared + "ü end", "en", "s", 45), (3, "x" + shared[:30], "en", "s", 31), (4, shared, "en", "s", 40),
+            (5, None, "en", "s", 0)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = repeated_passages.without_repeats(df)
+    assert kept.columns == df.columns
+    assert {r.doc_id: (r.text, r.n_chars) for r in kept.collect()} == {1: ("ab" + shared, 42), 2: ("ü end", 5), 3: ("x", 1), 5: ("", 0)}
