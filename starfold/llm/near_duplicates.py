@@ -12,8 +12,8 @@ often as the sets overlap.
 bucket each class is first compared with the smallest one only, which ties a group of
 any size together with one row per class. Where a bucket still holds several
 components, the classes outside its main component are compared with all others of
-the bucket: in blocks of packed sketches, by likelihood, so that no row exists for a
-pair unless the pair is likely similar.
+the bucket: by likelihood, in blocks of packed sketches, then on full sets in packs of one
+component, so that no row exists for a pair unless it links two components.
 
 **Check.** Every link is confirmed on the full sets: ``100 * intersection >= percent * union``.
 
@@ -37,6 +37,8 @@ BANDS = 40
 ROWS = 6
 SPACING = 1.02
 BLOCK = 2048
+#: Classes of one component whose full sets are held together.
+PACK = 256
 
 _seeds = np.random.Generator(np.random.PCG64(7)).integers(1, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -138,28 +140,44 @@ def _likely(least: float):
 def _across(least: float):
     """Likely pairs between two blocks of one bucket, for classes of different components.
 
-    A pair that shares several bands is reported in the first of them only.
+    Each class comes back with its partners as one list per pack. A pair that shares
+    several bands is reported in the first of them only.
     """
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                one, all_ = row["outside"], row["members"]
-                registers = _matrix([x["registers"] for x in all_])
-                node, label, size = (np.array([x[k] for x in all_]) for k in ("node", "label", "size"))
-                for x in one:
+                members = row["members"]
+                registers = _matrix([x["registers"] for x in members])
+                node, label, size, pack = (np.array([x[k] for x in members]) for k in ("node", "label", "size", "pack"))
+                found = []
+                for x in row["outside"]:
                     own = np.frombuffer(x["registers"], np.int16)
                     # of two classes outside the main component, the larger number looks for the smaller
                     other = np.flatnonzero((label != x["label"]) & ((label == row["main"]) | (node < x["node"])))
-                    if not len(other):
-                        continue
-                    them = registers[other]
-                    shared = (them == own).reshape(-1, BANDS, ROWS).all(-1)
-                    first = (shared.argmax(1) == row["band"]) & shared.any(1)
-                    other, them = other[first], them[first]
+                    shared = (registers[other] == own).reshape(-1, BANDS, ROWS).all(-1)
+                    other = other[shared.any(1) & (shared.argmax(1) == row["band"])]
                     if len(other):
-                        likely = other[similarity(own, them, np.full(len(other), x["size"]), size[other]) >= least]
-                        if len(likely):
-                            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(likely), x["node"])), pa.array(node[likely])], names=["a", "b"])
+                        likely = other[similarity(own, registers[other], np.full(len(other), x["size"]), size[other]) >= least]
+                        found += [{"a": x["node"], "pack": p, "partners": node[likely][pack[likely] == p].tolist()}
+                                  for p in np.unique(pack[likely]).tolist()]
+                if found:
+                    yield pa.RecordBatch.from_pylist(found, pa.schema([("a", pa.int64()), ("pack", pa.int64()), ("partners", pa.list_(pa.int64()))]))
+    return run
+
+
+def _first_links(percent: int):
+    """For each class the first partner of a pack that it reaches the threshold with; one ties it to the pack's component."""
+    def run(wanted: pa.Table, pack: pa.Table) -> pa.Table:
+        sets = {n: np.frombuffer(i.as_buffer(), U64) for n, i in zip(pack["node"].to_pylist(), pack["member_items"])}
+        links = []
+        for a, partners, items in zip(wanted["a"].to_pylist(), wanted["partners"].to_pylist(), wanted["items"]):
+            own = np.frombuffer(items.as_buffer(), U64)
+            for b in partners:
+                both = len(np.intersect1d(own, sets[b], assume_unique=True))
+                if 100 * both >= percent * (len(own) + len(sets[b]) - both):
+                    links.append((a, b))
+                    break
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
     return run
 
 
@@ -208,40 +226,49 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = materialize(in_bands.join(buckets, "bucket"), "buckets")
     least = least_estimate(percent)
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        """Links among likely pairs; sets are built again from the texts of their members only."""
-        pairs = materialize(pairs, "pairs")
-        members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = nodes.select("node", "doc", "print").join(members, "node")
-
-        def build(batches):
-            for batch in batches:
-                items = list(_items(batch, words))
-                same = [len(i) > 0 and _fingerprint(i) == p for i, p in zip(items, batch["print"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([batch["node"], pa.array([i.tobytes() for i in items], pa.binary())],
-                                                 names=["node", "items"]).filter(pa.array(same, pa.bool_()))
-        sets = materialize(rows.join(wanted, "doc").select("node", "print", "text")
+    def build(batches):
+        for batch in batches:
+            items = list(_items(batch, words))
+            same = [len(i) > 0 and _fingerprint(i) == p for i, p in zip(items, batch["print"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array([i.tobytes() for i in items], pa.binary())],
+                                             names=["node", "items"]).filter(pa.array(same, pa.bool_()))
+
+    def full_sets(members: DataFrame) -> DataFrame:
+        """Sets of some classes, built again from their texts."""
+        wanted = nodes.select("node", "doc", "print").join(members.distinct(), "node")
+        return materialize(rows.join(wanted, "doc").select("node", "print", "text")
                            .mapInArrow(build, "node long, items binary").dropDuplicates(["node"]), "sets")
-        return materialize(_with_both(pairs, sets, "items").mapInArrow(_confirmed(percent), "a long, b long"), "confirmed")
 
     to_pivot = shared.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     tried = materialize(_with_both(to_pivot, nodes, "registers", "size").mapInArrow(_likely(least), "a long, b long"), "tried")
-    links = confirm(tried)
+    sets = full_sets(tried.select(F.explode(F.array("a", "b")).alias("node")))
+    links = materialize(_with_both(tried, sets, "items").mapInArrow(_confirmed(percent), "a long, b long"), "confirmed")
     labels = components(links)
 
     labelled = (shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
                 .join(labels.select(F.col("node").alias("pivot"), F.col("label").alias("main")), "pivot", "left")
                 .withColumn("main", F.coalesce("main", "pivot")))
     mixed = labelled.groupBy("bucket").agg(F.max(F.col("label") != F.col("main")).alias("open")).where("open").select("bucket")
-    members = (labelled.join(mixed, "bucket").join(nodes.select("node", "size", "registers"), "node")
+    in_component = labels.groupBy("label").agg(F.count("*").alias("n"))
+    members = (labelled.join(mixed, "bucket").join(nodes.select("node", "size", "registers"), "node").join(in_component, "label", "left")
+               .withColumn("pack", F.xxhash64("label", F.pmod(F.xxhash64("node"), F.ceil(F.coalesce("n", F.lit(1)) / PACK))))
                .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK)))
-               .withColumn("member", F.struct("node", "label", "size", "registers")))
+               .withColumn("member", F.struct("node", "label", "size", "registers", "pack")))
     members = materialize(members.select("bucket", "band", "main", "block", "member"), "members")
     everyone = members.groupBy("bucket", "block").agg(F.collect_list("member").alias("members"))
     outside = (members.where(F.col("member.label") != F.col("main")).groupBy("bucket", "band", "main", "block")
                .agg(F.collect_list("member").alias("outside")).drop("block"))
-    rest = outside.join(everyone.drop("block"), "bucket").mapInArrow(_across(least), "a long, b long")
-    links = links.unionByName(confirm(rest.join(tried, ["a", "b"], "left_anti")))
+    likely = materialize(outside.join(everyone.drop("block"), "bucket").mapInArrow(_across(least), "a long, pack long, partners array<long>")
+                         .groupBy("a", "pack").agg(F.flatten(F.collect_list("partners")).alias("partners")), "likely")
+    # a pack that very many classes ask for is copied, so that no task meets them all
+    asked = likely.groupBy("pack").agg(F.ceil(F.count("*") / BLOCK).alias("copies"))
+    packs = members.select("member.node", "member.pack").distinct().join(asked, "pack")
+    sets = full_sets(packs.select("node").unionByName(likely.select(F.col("a").alias("node"))))
+    packs = packs.join(sets, "node").select("node", F.col("items").alias("member_items"), "pack", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"))
+    wanted = (likely.join(asked, "pack").withColumn("copy", F.pmod(F.xxhash64("a"), F.col("copies")))
+              .join(sets.select(F.col("node").alias("a"), "items"), "a").select("a", "partners", "items", F.col("pack").alias("pack"), "copy"))
+    more = wanted.groupBy("pack", "copy").cogroup(packs.groupBy("pack", "copy")).applyInArrow(_first_links(percent), "a long, b long")
+    links = links.unionByName(materialize(more, "confirmed"))
 
     found = components(links).join(classes.select("node", "first_doc"), "node")
     found = found.join(found.groupBy("label").agg(F.min("first_doc").alias("component")), "label").select("node", "component")
