@@ -1,19 +1,15 @@
-"""Token ids of a byte-level BPE vocabulary, remembered word by word."""
+"""Token ids of a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
 import json
 import os
-import re
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 #: How the vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space between white space, where a text can't be cut without changing its tokens.
-_JOINED = re.compile(r"\s \s|\s \Z")
-REMEMBERED = 400_000
-
 
 def vocabulary(spark: SparkSession, path: str | None = None):
     """The content of a tokenizers JSON file, by default byte_bpe_50k.json in the folder
@@ -29,11 +25,14 @@ def _symbol_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class TokenIds(dict):
-    """Little-endian 32-bit ids of each space-led word, worked out when first asked for."""
+class TokenIds:
+    """Little-endian 32-bit ids of texts, as the tokenizers library gives them without added special tokens.
+
+    The vocabulary is loaded into a faster encoder that gives the same ids; only texts that
+    contain a special token's string go to the library itself.
+    """
 
     def __init__(self, spec: str):
-        super().__init__()
         import tiktoken
         import tokenizers
 
@@ -46,21 +45,7 @@ class TokenIds(dict):
         ranks = {bytes(to_byte[c] for c in piece): i for piece, i in model["model"]["vocab"].items() if piece not in self.special}
         self.plain = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = ids = self._whole(" " + word)
-        return ids
-
-    def _whole(self, text: str) -> bytes:
-        return self.plain.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes() if text else b""
-
     def ids(self, text: str) -> bytes:
-        """The ids as the tokenizers library gives them, without added special tokens."""
         if any(s in text for s in self.special):
-            import numpy as np
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if _JOINED.search(text):
-            return self._whole(text)
-        first, *words = text.split(" ")
-        return self._whole(first) + b"".join(map(self.__getitem__, words))
+        return self.plain.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes() if text else b""
