@@ -65,7 +65,7 @@ def with_parsed_body(pages: DataFrame) -> DataFrame:
     ``has_results``  it holds a results array;
     ``parse_ok``     it also holds an integer count.
     """
-    body = F.trim(F.col("body"))
+    body = F.btrim(F.col("body"), F.lit(" \t\r\n"))  # JSON allows white space around a value
     v = F.try_parse_json(F.col("body"))
     parsed = pages.withColumn("_v", v)
     obj = (F.col("_v").isNotNull() & body.startswith("{") & body.endswith("}"))

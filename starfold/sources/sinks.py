@@ -49,9 +49,10 @@ def write_routed(routed: DataFrame, path: str, route_col: str = "route") -> None
 
 
 def read_route(spark: SparkSession, path: str, route: str, schema, route_col: str = "route") -> DataFrame:
-    """One routed output, as written (the route folder holds only its rows)."""
+    """One routed output, as written; empty when no row took that route."""
     fields = [f for f in schema.fields if f.name != route_col]
-    return spark.read.schema(StructType(fields)).parquet(f"{path}/{route_col}={route}")
+    routed = spark.read.schema(StructType([*fields, StructField(route_col, StringType())])).parquet(path)
+    return routed.where(F.col(route_col) == route).drop(route_col)
 
 
 def read_routes(spark: SparkSession, path: str, routes: Sequence[str], schema, route_col: str = "route") -> DataFrame:

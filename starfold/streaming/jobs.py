@@ -49,21 +49,28 @@ def observed(query: StreamingQuery, name: str) -> list[dict]:
 
 
 def run_query(start: Callable[[], StreamingQuery], stop_after_batches: int | None = None,
-              timeout_s: float = 900.0) -> int:
+              timeout_s: float | None = None) -> None:
     """Start a query and wait until it has caught up (``availableNow``), or stop it
-    once ``stop_after_batches`` micro-batches have completed. Returns the number
-    of batches seen."""
+    once ``stop_after_batches`` micro-batches have completed.
+
+    With ``timeout_s``, a query that needs longer is stopped and raises TimeoutError:
+    what it has written by then is only part of the input.
+    """
     q = start()
-    deadline = time.time() + timeout_s
+    deadline = None if timeout_s is None else time.time() + timeout_s
+    first = None
     try:
-        if stop_after_batches is None:
-            q.awaitTermination(timeout_s)
-        else:
-            while q.isActive and len(q.recentProgress) < stop_after_batches and time.time() < deadline:
-                time.sleep(0.1)
+        while q.isActive:
+            q.awaitTermination(0.1)
+            last = q.lastProgress
+            if last is not None and stop_after_batches is not None:
+                first = last["batchId"] if first is None else first
+                if last["batchId"] - first + 1 >= stop_after_batches:
+                    break
+            if deadline is not None and time.time() > deadline and q.isActive:
+                raise TimeoutError(f"the stream has not caught up within {timeout_s} s")
         if q.exception() is not None:
             raise q.exception()
-        return len(q.recentProgress)
     finally:
         if q.isActive:
             q.stop()
@@ -220,7 +227,7 @@ def _admission_fn(ttl_days: int, retract: bool):
 
     def row(kind: str, review_id, s) -> pd.DataFrame:
         rating = s[4] if kind == "admit" else (None if s[4] is None else "-" + s[4])
-        return pd.DataFrame({"id": [review_id], "kind": [kind], "record_seq": [s[0]], "course_id": [s[1]],
+        return pd.DataFrame({"id": [review_id], "kind": [kind], "record_seq": [s[0]], "course_id": pd.array([s[1]], "Int64"),
                              "course_title": [s[2]], "created": np.array([s[3]], dtype="datetime64[ms]"),
                              "rating": [rating]})
 
@@ -251,7 +258,8 @@ def _admission_fn(ttl_days: int, retract: bool):
             seq = b["record_seq"].to_numpy()
             i = int(np.flatnonzero(ok)[np.argmin(seq[ok])])
             if best is None or seq[i] < best[0]:
-                best = (int(seq[i]), int(b["course_id"].iat[i]), b["course_title"].iat[i], int(created[i]),
+                course = b["course_id"].iat[i]
+                best = (int(seq[i]), None if pd.isna(course) else int(course), b["course_title"].iat[i], int(created[i]),
                         b["rating"].iat[i])
         if best is None:
             return
@@ -264,26 +272,20 @@ def _admission_fn(ttl_days: int, retract: bool):
 
 def admissions_query(reviews: DataFrame, out_path: str, checkpoint: str, ttl_days: int = TTL_DAYS,
                      retract: bool = False, fraud_pct: int = routing.FRAUD_PCT,
-                     delay: str = ARRIVAL_DELAY, exact_first_copy: bool = True) -> DataStreamWriter:
+                     delay: str | None = None) -> DataStreamWriter:
     """Admit each valid review once, on its first copy not expired on arrival.
 
     The admitted copy is kept as state keyed by review id until arrival time
     (the watermark) passes ``created + ttl``; then the state is dropped and,
     with ``retract``, a retraction with a minus before the rating is emitted.
 
-    ``exact_first_copy=False`` (admissions only) uses Spark's JVM-side
-    ``dropDuplicatesWithinWatermark`` instead of per-key Python state: far
-    cheaper per key and it admits the same ids, but when several copies of an
-    id arrive in one micro-batch it keeps any one of them, not the earliest.
+    ``delay`` is how far a log partition may lag behind the newest one. Without
+    retractions nothing waits for it, so it defaults to the whole ``ttl_days``; with
+    them it defaults to an hour, by which every retraction is late.
     """
     valid = routing.valid_reviews(flatten_reviews(reviews), fraud_pct)
     cols = valid.select("id", "record_seq", "course_id", "course_title", "created", "ingest_time", "rating")
-    if not exact_first_copy and not retract:
-        candidates = cols.where(F.col("created") + F.expr(f"INTERVAL {int(ttl_days)} DAYS") >= F.col("ingest_time"))
-        kept = (candidates.withWatermark("ingest_time", delay).dropDuplicatesWithinWatermark(["id"])
-                          .select("id", F.lit("admit").alias("kind"), "record_seq", "course_id", "course_title",
-                                  "created", "rating"))
-        return _writer(kept, checkpoint).format("parquet").option("path", out_path)
+    delay = delay or (ARRIVAL_DELAY if retract else f"{ttl_days} days")
     ship_package(reviews.sparkSession)
     signed = (cols.withWatermark("ingest_time", delay).groupBy("id").applyInPandasWithState(
         _admission_fn(ttl_days, retract), SIGNED_OUT, ADMIT_STATE, "append", GroupStateTimeout.EventTimeTimeout))

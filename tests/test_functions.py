@@ -34,13 +34,13 @@ def test_bucket_of_known_key(spark):
 
 
 def test_iso_instants(spark):
-    texts = ["2017-03-30T20:13:54Z", "2015-08-02T05:43:36.290Z", "2015-01-08T20:13:59+05:30",
+    texts = ["2021-06-04T07:08:09Z", "2019-11-12T13:14:15.160Z", "2015-01-08T20:13:59+05:30",
              "2015-02-30T01:00:00Z", "2015-01-01T25:00:00Z", "2015-01-01", "not a date",
              "2015-01-01T10:00:00.1239Z", "2015-01-01T10:00:00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", iso_instant(F.col("t")).alias("ts"))
     got = {r.t: r.ts for r in df.collect()}
-    assert got["2017-03-30T20:13:54Z"] == dt.datetime(2017, 3, 30, 20, 13, 54)
-    assert got["2015-08-02T05:43:36.290Z"] == dt.datetime(2015, 8, 2, 5, 43, 36, 290000)
+    assert got["2021-06-04T07:08:09Z"] == dt.datetime(2021, 6, 4, 7, 8, 9)
+    assert got["2019-11-12T13:14:15.160Z"] == dt.datetime(2019, 11, 12, 13, 14, 15, 160000)
     assert got["2015-01-08T20:13:59+05:30"] == dt.datetime(2015, 1, 8, 14, 43, 59)
     assert got["2015-02-30T01:00:00Z"] is None
     assert got["2015-01-01T25:00:00Z"] is None
@@ -51,10 +51,10 @@ def test_iso_instants(spark):
 
 
 def test_review_json_case_millis(spark):
-    df = spark.range(1).select(F.unix_millis(iso_instant(F.lit("2017-03-30T20:13:54Z"))).alias("c"),
-                               F.unix_millis(iso_instant(F.lit("2017-03-31T21:23:04Z"))).alias("m"))
+    df = spark.range(1).select(F.unix_millis(iso_instant(F.lit("2021-06-04T07:08:09Z"))).alias("c"),
+                               F.unix_millis(iso_instant(F.lit("2021-07-01T10:11:12Z"))).alias("m"))
     r = df.first()
-    assert (r.c, r.m) == (1490904834000, 1490995384000)
+    assert (r.c, r.m) == (1622790489000, 1625134272000)
 
 
 def test_instant_and_day_start(spark):

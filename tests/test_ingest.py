@@ -11,10 +11,10 @@ from starfold.schemas import API_PAGES
 from starfold.sources import api_pages as ap
 
 # A made-up review element in the API's shape (names and ids are invented).
-REVIEW = {"_class": "course_review", "id": 9001, "title": "", "content": "", "rating": 4.0,
-          "created": "2017-03-30T20:13:54Z", "modified": "2017-03-31T21:23:04Z",
-          "user": {"_class": "user", "id": 77, "title": "Test User", "name": "Test", "display_name": "Test User"},
-          "course": {"_class": "course", "id": 42, "title": "Sample Course", "url": "/sample-course/"}}
+REVIEW = {"id": 5120, "title": "Clear examples", "content": "The second half moves fast.", "rating": 4.0,
+          "created": "2021-06-04T07:08:09Z", "modified": "2021-07-01T10:11:12Z", "extra": [1],
+          "user": {"title": "Ada Reader", "name": "Ada", "display_name": "Ada R.", "extra": None},
+          "course": {"id": 42, "title": "Bread Baking", "url": "/bread-baking/"}}
 
 
 def _page(fetch_id, results, course=42, page=1, size=50, status=200, raw=None, count=None):
@@ -43,11 +43,11 @@ def test_parse_review_user_course(spark):
     text = json.dumps({"count": 1, "next": None, "previous": None, "results": [REVIEW]})
     pages = spark.createDataFrame([_page(1, [], raw=text)], API_PAGES)
     fields = ap.with_element_fields(ap.explode_results(ap.with_parsed_body(pages))).first()
-    assert (fields.id, fields.title, fields.content, fields.rating) == (9001, "", "", "4.0")
-    assert fields.created == dt.datetime(2017, 3, 30, 20, 13, 54)
-    assert fields.modified == dt.datetime(2017, 3, 31, 21, 23, 4)
-    assert (fields.user_title, fields.user_name, fields.user_display_name) == ("Test User", "Test", "Test User")
-    assert (fields.course_id, fields.course_title, fields.course_url) == (42, "Sample Course", "/sample-course/")
+    assert (fields.id, fields.title, fields.content, fields.rating) == (5120, "Clear examples", "The second half moves fast.", "4.0")
+    assert fields.created == dt.datetime(2021, 6, 4, 7, 8, 9)
+    assert fields.modified == dt.datetime(2021, 7, 1, 10, 11, 12)
+    assert (fields.user_title, fields.user_name, fields.user_display_name) == ("Ada Reader", "Ada", "Ada R.")
+    assert (fields.course_id, fields.course_title, fields.course_url) == (42, "Bread Baking", "/bread-baking/")
     assert fields.reason is None
 
 
@@ -122,3 +122,9 @@ def test_odd_pages_ingest(spark, odd):
     assert n > 0
     assert reviews.where(F.col("created").isNull() | F.col("rating").isNull()).count() == 0
     assert bad.select("reason").distinct().count() >= 1
+
+
+def test_white_space_around_a_body_is_allowed(spark):
+    text = json.dumps({"count": 1, "next": None, "previous": None, "results": [REVIEW]})
+    pages = spark.createDataFrame([_page(i, [], raw=raw) for i, raw in enumerate([f"\r\n\t{text} \n", f"[{text}]", text[:-1]])], API_PAGES)
+    assert [r.parse_ok for r in ap.with_parsed_body(pages).orderBy("fetch_id").collect()] == [True, False, False]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from starfold.operators import retention, routing, sequence, stats
@@ -119,11 +120,21 @@ def test_recent_panes_stream_with_late_rows_equals_batch_refresh(spark, small):
         sequence.bad_clock()).count()
 
 
-def test_jvm_dedup_admits_the_same_ids(spark, small):
-    root, log = _land(spark, small, n_files=3)
-    sj.run_query(lambda: sj.admissions_query(ss.review_stream(spark, f"{root}/landing"), f"{root}/adm",
-                                             f"{root}/ck", exact_first_copy=False).start())
-    got = spark.read.schema(sj.SIGNED_OUT).parquet(f"{root}/adm")
-    ref = retention.dedup_recent(routing.valid_reviews(flatten_reviews(log)))
-    assert got.count() == got.select("id").distinct().count()
-    assert sorted(r.id for r in got.select("id").collect()) == sorted(r.id for r in ref.select("id").collect())
+def test_lagging_records_and_missing_courses_are_admitted(spark, small, tmp_path):
+    log = spark.read.parquet(f"{small}/review_events.parquet").withColumn("course", F.when(F.col("id") % 5 > 0, F.col("course")))
+    split = log.agg(F.expr("percentile_approx(ingest_time, 0.9)")).first()[0]
+    month = F.expr("INTERVAL 30 DAYS")  # records lag by two months at most, within the default of 90 days
+    recent = log.where(F.col("ingest_time").between(F.lit(split) - month, F.lit(split) + month))
+    landing = str(tmp_path / "landing")
+    for part in (F.col("ingest_time") > F.lit(split), F.col("ingest_time") <= F.lit(split)):  # the older records land last
+        recent.where(part).coalesce(1).write.mode("append").parquet(landing)
+        sj.run_query(lambda: sj.admissions_query(ss.review_stream(spark, landing), f"{tmp_path}/out", f"{tmp_path}/ck").start())
+    got = [r.id for r in spark.read.schema(sj.SIGNED_OUT).parquet(f"{tmp_path}/out").collect()]
+    want = retention.dedup_recent(routing.valid_reviews(flatten_reviews(recent))).collect()
+    assert sorted(got) == sorted(r.id for r in want) and len(got) > 5
+
+
+def test_a_stream_that_has_not_caught_up_raises(spark, small):
+    root, _ = _land(spark, small, n_files=3)
+    with pytest.raises(TimeoutError):
+        sj.run_query(lambda: sj.admissions_query(ss.review_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ck").start(), timeout_s=0)
