@@ -33,9 +33,8 @@ _SYMBOLS = r"[#*$%&|<>]"
 _WINDOW = 5
 
 
-def _kind(word: Column) -> Column:
-    """Number of the first language in which a word is common, else one more than the last."""
-    low = F.lower(word)
+def _kind(low: Column) -> Column:
+    """Number of the first language in which a lower-case word is common, else one more than the last."""
     kind = F
     for i, lang in enumerate(sorted(COMMON_WORDS)):
         kind = kind.when(low.isin(COMMON_WORDS[lang].split()), i)
@@ -49,11 +48,11 @@ def _shares(counts: list[Column], total: Column) -> Column:
 def _measured(docs: DataFrame, text_col: str) -> DataFrame:
     """Each input row as ``row``, with its text, words, counts and both histograms."""
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.withColumn("words", F.filter(F.split("text", _SPACE + "+"), lambda w: w != ""))
+    rows = rows.withColumn("words", F.array_remove(F.split("text", _SPACE + "+"), ""))
     rows = rows.select("*", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                        F.regexp_count("text", F.lit(_SYMBOLS)).cast("long").alias("n_symbols"), F.length("text").alias("length"),
                        F.regexp_count("text", F.lit(r"\p{Lu}")).alias("capitals"), F.regexp_count("text", F.lit(r"\p{Nd}")).alias("digits"),
-                       F.regexp_count("text", F.lit(r"[.,;:!?'()-]")).alias("marks"), F.transform("words", _kind).alias("kinds"))
+                       F.regexp_count("text", F.lit(r"[.,;:!?'()-]")).alias("marks"), F.transform(F.transform("words", F.lower), _kind).alias("kinds"))
     c = F.col
     chars = [c("length") - c("word_chars"), c("capitals"), c("digits"), c("marks"), c("n_symbols"),
              c("word_chars") - c("capitals") - c("digits") - c("marks") - c("n_symbols")]
