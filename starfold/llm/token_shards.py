@@ -81,7 +81,8 @@ def write_training_order(docs: DataFrame, path: str, key: int = 0, length: int =
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), total, key))
 
-    placed = (made.withColumn("part", part).join(parts.select("part", "first"), "part")
+    # one row per partition of the stored table, so it is sent to the tasks and the tokens stay where they are
+    placed = (made.withColumn("part", part).join(F.broadcast(parts.select("part", "first")), "part")
               .withColumn("slot", slot(F.col("first") + F.col("row").bitwiseAND(F.lit((1 << 33) - 1))))
               .withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int")))
     (placed.select(F.col("doc").alias(id_col), "piece", "n_tokens", "slot", "tokens", "shard")
