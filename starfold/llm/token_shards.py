@@ -85,8 +85,9 @@ def write_training_order(docs: DataFrame, path: str, key: int = 0, length: int =
     placed = (made.withColumn("part", part).join(F.broadcast(parts.select("part", "first")), "part")
               .withColumn("slot", slot(F.col("first") + F.col("row").bitwiseAND(F.lit((1 << 33) - 1))))
               .withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int")))
+    # a shard's number is its task's; ordered by shard first, the writer does not sort again
     (placed.select(F.col("doc").alias(id_col), "piece", "n_tokens", "slot", "tokens", "shard")
-     .repartitionByRange(max(1, -(-total // shard_rows)), "shard").sortWithinPartitions("slot").write.partitionBy("shard").parquet(path))
+     .repartitionById(max(1, -(-total // shard_rows)), F.col("shard")).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
     return spark.read.schema(f"{id_col} long, piece int, n_tokens int, slot long, tokens binary, shard int").parquet(path)
 
 
