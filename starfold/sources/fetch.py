@@ -4,7 +4,8 @@ Pages of a course are independent once the plan is known, so they are
 fetched in parallel (the plan is spread over tasks by course and page)
 rather than one course per task. Each request is retried on a transport
 error or a non-200 status, up to ``max_attempts``, with a pause between
-tries. Every attempt is kept as a raw response row. A course stops at its
+tries. Every attempt is stored once as a raw response row before anything is
+derived from it, so no page is requested again. A course stops at its
 first empty page in fetch order: responses of later pages are dropped
 afterwards, as the sequential reader would never have asked for them.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starfold.operators.scan import materialize
 from starfold.session import ship_package
 
 # Fields requested from the API for each review.
@@ -56,8 +58,8 @@ def http_fetch(url_template: str, timeout_s: float = 30.0) -> Fetch:
 def _fetch_partition(fetch: Fetch, max_attempts: int, pause_s: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for plan in batches:
-            out = []
             for row in plan.to_dict("records"):
+                out = []
                 for attempt in range(1, max_attempts + 1):
                     status, body = fetch({**row, "attempt": attempt})
                     out.append({"course_id": row["course_id"], "page": row["page"], "page_size": row["page_size"],
@@ -68,7 +70,8 @@ def _fetch_partition(fetch: Fetch, max_attempts: int, pause_s: float):
                         break
                     if attempt < max_attempts and pause_s > 0:
                         time.sleep(pause_s)
-            yield pd.DataFrame(out, columns=RESPONSES.names)
+                # one page at a time, so a task never holds many bodies
+                yield pd.DataFrame(out, columns=RESPONSES.names)
     return run
 
 
@@ -78,22 +81,30 @@ def _is_empty(body: F.Column) -> F.Column:
 
 
 def fetch_pages(plan: DataFrame, fetch: Fetch, max_attempts: int = MAX_ATTEMPTS,
-                pause_s: float = RETRY_PAUSE_S, tasks: int | None = None) -> DataFrame:
+                pause_s: float = RETRY_PAUSE_S, tasks: int | None = None, keep_failed: bool = False) -> DataFrame:
     """Raw responses (one row per attempt) of every planned page, with ``fetch_id``
     growing with course, fetch order and attempt. Store the result once: ids
-    are assigned when it is computed."""
+    are assigned when it is computed.
+
+    The requests are made by this call. It raises when a page before its course's
+    stop has no good response after ``max_attempts``; with ``keep_failed`` such
+    pages stay in the result for a later fetch instead.
+    """
     ship_package(plan.sparkSession)
     n = tasks or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     spread = plan.repartition(n, "course_id", "page")
-    raw = spread.mapInPandas(_fetch_partition(fetch, max_attempts, pause_s), RESPONSES)
+    raw = materialize(spread.mapInPandas(_fetch_partition(fetch, max_attempts, pause_s), RESPONSES), "responses")
     empty = raw.where((F.col("status") == 200) & _is_empty(F.col("body")))
     stop = empty.groupBy("course_id").agg(F.min("fetch_order").alias("stop_order"))
     kept = (raw.join(stop, on="course_id", how="left")
                .where(F.col("stop_order").isNull() | (F.col("fetch_order") <= F.col("stop_order")))
                .drop("stop_order"))
+    if not keep_failed:
+        failed = kept.groupBy("course_id", "page").agg(F.max(F.col("status") == 200).alias("good")).where("NOT good")
+        if (pages := failed.count()):
+            example = failed.first()
+            raise RuntimeError(f"{pages} pages failed {max_attempts} times, among them page {example.page} of course {example.course_id}")
     # Range partitions in request order, so the generated ids grow with it.
     ordered = kept.repartitionByRange(n, "course_id", "fetch_order", "attempt").sortWithinPartitions(
         "course_id", "fetch_order", "attempt")
     return ordered.withColumn("fetch_id", F.monotonically_increasing_id())
-
-

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from starfold.sources import api_pages
@@ -32,3 +33,23 @@ def test_fetch_retries_and_stops_at_empty_page(spark):
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
     resolved = api_pages.resolve_pages(got.withColumn("fetched_at", F.current_timestamp()))
     assert resolved.where(F.col("resolved")).count() == 5
+
+
+def test_each_attempt_is_one_request(spark, tmp_path):
+    def counted(row):
+        with open(tmp_path / "requests", "a") as f:
+            f.write(f"{row['course_id']} {row['page']} {row['attempt']}\n")
+        return fake_api(row)
+
+    courses = spark.createDataFrame([(1, 150), (2, 150)], "course_id long, reported_count long")
+    fetch_pages(api_pages.page_plan(courses), counted, max_attempts=3, pause_s=0.0, tasks=4).collect()
+    requests = (tmp_path / "requests").read_text().splitlines()
+    assert len(requests) == 7 and len(set(requests)) == 7
+
+
+def test_page_that_keeps_failing_raises(spark):
+    plan = api_pages.page_plan(spark.createDataFrame([(1, 150)], "course_id long, reported_count long"))
+    with pytest.raises(RuntimeError, match="page 2 of course 1"):
+        fetch_pages(plan, fake_api, max_attempts=1, pause_s=0.0, tasks=2)
+    kept = fetch_pages(plan, fake_api, max_attempts=1, pause_s=0.0, tasks=2, keep_failed=True)
+    assert sorted((r.page, r.status) for r in kept.collect()) == [(1, 200), (2, 503), (3, 200)]
