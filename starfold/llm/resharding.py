@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections import deque
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.operators.scan import Running, materialize, prefix_scan
+from starfold.session import work_path
 
 #: Bytes a row takes besides its text.
 ROW_BYTES = 16
@@ -91,13 +92,13 @@ def level(filled: list[int], amount: int) -> list[int]:
 
 
 def place(rows: DataFrame, shards: int) -> DataFrame:
-    """Add ``shard`` to rows with a unique ``row``, a ``size`` and an ``old_shard``."""
+    """Add ``shard`` to rows with a unique ``row``, a ``size`` and an ``old_shard``, and ``band``, the range of sizes placed together."""
     spark = rows.sparkSession
     target = max(1, (rows.agg(F.sum("size")).first()[0] or 0) // shards)
     largest = rows.agg(F.max("size")).first()[0] or 0
     bounds = [float("inf"), *[share * target for share in LARGE if share * target < largest], 0]
     filled, parts = [0] * shards, []
-    for high, low in zip(bounds, bounds[1:]):
+    for band, (high, low) in enumerate(zip(bounds, bounds[1:])):
         part = rows.where((F.col("size") <= F.lit(high)) & (F.col("size") > F.lit(low)))
         sizes = {r.old_shard: r.n for r in part.groupBy("old_shard").agg(F.sum("size").alias("n")).collect()}
         cuts, end = {}, {}
@@ -110,7 +111,7 @@ def place(rows: DataFrame, shards: int) -> DataFrame:
         middle = F.col("end") - F.col("size") / 2
         # one row per old shard, so this table is as small as the list of shards
         placed = line.join(F.broadcast(table), "old_shard").withColumn(
-            "shard", F.element_at("targets", F.size(F.filter("ends", lambda e: e <= middle)) + 1)).select(*rows.columns, "shard")
+            "shard", F.element_at("targets", F.size(F.filter("ends", lambda e: e <= middle)) + 1)).select(*rows.columns, "shard", F.lit(band).alias("band"))
         placed = materialize(placed, "placed")
         for r in placed.groupBy("shard").agg(F.sum("size").alias("n")).collect():
             filled[r.shard] += r.n
@@ -121,6 +122,18 @@ def place(rows: DataFrame, shards: int) -> DataFrame:
     return out
 
 
+def _size(text_col: str) -> Column:
+    return (F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_BYTES).cast("long")
+
+
+def _placed(docs: DataFrame, old_shard: Column, shards: int, id_col: str, text_col: str, row: Column) -> DataFrame:
+    rows = docs.select(F.col(id_col).alias("doc"), _size(text_col).alias("size"),
+                       F.crc32(F.col(text_col)).alias("text_crc32"), old_shard.cast("int").alias("old_shard"), row.alias("row"))
+    placed = place(materialize(rows, "rows"), shards)
+    slots = prefix_scan(placed, ["shard"], ["row"], [Running("slot", F.lit(1).cast("long"), include_current=False)])
+    return slots.withColumnRenamed("doc", id_col)
+
+
 def reshard(docs: DataFrame, old_shard, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's ``size``, ``text_crc32``, ``old_shard``, ``shard`` and ``slot``, its place there.
 
@@ -128,28 +141,73 @@ def reshard(docs: DataFrame, old_shard, shards: int, id_col: str = "doc_id", tex
     has the size of a row without text and no checksum. Repeated rows and rows without an
     id are placed each. Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("doc"), (F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_BYTES).cast("long").alias("size"),
-                       F.crc32(F.col(text_col)).alias("text_crc32"), old_shard.cast("int").alias("old_shard"))
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
-    placed = prefix_scan(place(rows, shards), ["shard"], ["row"], [Running("slot", F.lit(1).cast("long"), include_current=False)])
-    return placed.drop("row").withColumnRenamed("doc", id_col)
+    return _placed(docs, old_shard, shards, id_col, text_col, F.monotonically_increasing_id()).drop("row", "band")
+
+
+def changed_shards(placed: DataFrame) -> list[int]:
+    """Shards that give or take documents, also those that end up empty."""
+    moved = placed.where("old_shard <> shard").select(F.explode(F.array("old_shard", "shard")).alias("shard"))
+    return sorted(r.shard for r in moved.distinct().collect())
+
+
+def _store(rows: DataFrame, order: str, path: str) -> None:
+    (rows.repartitionByRange("shard", order).sortWithinPartitions("shard", order).drop(order)
+     .write.partitionBy("shard").parquet(path))
 
 
 def write_shards(docs: DataFrame, placed: DataFrame, path: str, id_col: str = "doc_id") -> list[int]:
     """Write the shards whose content changed, in slot order, as folders ``shard=N`` of ``path``; return their numbers.
 
-    Shards not returned keep their old files. Ids must be unique.
+    Shards not returned keep their old files. A returned shard without a folder is empty now,
+    so its old files no longer count. Ids must be unique.
     """
-    moved = placed.where("old_shard <> shard").select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
-    changed = sorted(r.shard for r in moved.join(placed.select("shard").distinct(), "shard").collect())
+    changed = changed_shards(placed)
     rows = placed.where(F.col("shard").isin(changed)).select(F.col(id_col).alias("_doc"), "shard", "slot")
-    (docs.join(rows, F.col(id_col).eqNullSafe(F.col("_doc"))).drop("_doc").repartitionByRange("shard", "slot")
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+    _store(docs.join(rows, F.col(id_col).eqNullSafe(F.col("_doc"))).drop("_doc"), "slot", path)
     return changed
 
 
-def reshard_table(spark, path: str, shards: int = 40) -> DataFrame:
-    """Placement of a stored document table; its files, told apart by name, are the old shards."""
+def _with_shard(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add ``shard`` to documents with the ``_old``, ``_size`` and ``_row`` they were placed by.
+
+    What goes from one shard to another is one block of rows per band of sizes, so a table of
+    the blocks, which is small, tells the shard of every document and no text is shuffled for it.
+    """
+    blocks = placed.groupBy("old_shard", "band", "shard").agg(
+        *[f(c).alias(f"_{name}_{c}") for c in ("size", "row") for name, f in (("min", F.min), ("max", F.max))])
+    inside = [F.col(f"_{c}").between(F.col(f"_min_{c}"), F.col(f"_max_{c}")) for c in ("size", "row")]
+    return docs.join(F.broadcast(blocks), (F.col("_old") == F.col("old_shard")) & inside[0] & inside[1]).select(*docs.columns, "shard")
+
+
+def stored_slots(stored: DataFrame) -> DataFrame:
+    """Add ``slot`` to the rows of written shards: their place in the shard's files, read by name."""
+    rows = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per file
+    files = rows.groupBy("shard", "_file").agg(F.count("*").alias("_n")).select(
+        "shard", "_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(files), ["shard", "_file"]).select(*stored.columns, (F.col("_before") + F.col("_index")).alias("slot"))
+
+
+def reshard_table(spark, path: str, shards: int = 40, out: str | None = None) -> DataFrame:
+    """Reshard a stored document table; its files, told apart by name, are the old shards.
+
+    Changed shards are written in slot order as folders ``shard=N`` of ``out``, by default a new
+    folder under the checkpoint folder; the others stay in the table's files, which are left as they are.
+    Returns every document as it is stored then.
+    """
+    out = out or work_path(spark, "shards")
     docs = spark.read.parquet(path)
-    placed = reshard(docs, F.pmod(F.xxhash64("_metadata.file_name"), F.lit(shards)), shards)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    old_shard, row = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(shards)), F.struct("_metadata.file_path", "_metadata.row_index")
+    placed = materialize(_placed(docs, old_shard, shards, "doc_id", "text", row), "slots")
+    changed = changed_shards(placed)
+    moving = docs.select(*[c for c in docs.columns if c != "shard"], old_shard.alias("_old"), _size("text").alias("_size"), row.alias("_row"))
+    rows = _with_shard(moving, placed.where(F.col("shard").isin(changed))).drop("_old", "_size")
+    _store(rows, "_row", out)
+
+    stored = stored_slots(spark.read.schema(rows.drop("_row").schema).parquet(out))
+    columns = ["doc_id", "size", "text_crc32", "shard", "slot", "old_shard"]
+    written = stored.select("doc_id", _size("text").alias("size"), F.crc32("text").alias("text_crc32"), "shard", "slot").join(
+        placed.select("shard", "slot", "old_shard"), ["shard", "slot"])
+    rows = written.select(columns).unionByName(placed.where(~F.col("shard").isin(changed)).select(columns))
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")

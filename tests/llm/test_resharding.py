@@ -52,3 +52,36 @@ def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a", 0), (1, "a", 0), (None, "a", 0)], "doc_id long, text string, row int")
     assert sorted(x.slot for x in r.reshard(df, F.lit(0), 1).collect()) == [0, 1, 2]
     assert r.reshard(df.limit(0), F.lit(0), 3).count() == 0
+
+
+def test_emptied_shards_are_reported(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "text") for i in range(8)], "doc_id long, text string")
+    placed = r.reshard(docs, F.when(F.col("doc_id") < 4, 0).otherwise(7), 2)
+    assert r.write_shards(docs, placed, str(tmp_path / "new")) == [1, 7]
+
+
+def test_table_is_rewritten_and_read_back(spark, small, tmp_path):
+    table, out = str(tmp_path / "table"), str(tmp_path / "new")
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    # ids repeat or are missing, so that only the place of a row tells it apart
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") % 5 > 0, F.col("doc_id") % 50))
+    docs.repartition(6).write.parquet(table)
+    rows = r.reshard_table(spark, table, 4, out).collect()
+    stored = spark.read.parquet(out)
+    assert stored.columns == [*docs.columns, "shard"] and {x.shard for x in rows} == set(range(4))
+    written = {x.shard for x in stored.select("shard").distinct().collect()}
+    key = lambda x: (x.doc_id or -1, x.text_crc32, x.shard)
+    stored = stored.select("doc_id", F.crc32("text").alias("text_crc32"), "shard").collect()
+    assert written and sorted(map(key, stored)) == sorted(key(x) for x in rows if x.shard in written)
+    crcs = docs.select(F.crc32("text").alias("n")).collect()
+    assert sorted(x.text_crc32 for x in rows) == sorted(x.n for x in crcs)
+    for shard in range(4):
+        assert sorted(x.slot for x in rows if x.shard == shard) == list(range(sum(x.shard == shard for x in rows)))
+
+
+def test_table_whose_shards_all_stay_is_not_written(spark, tmp_path):
+    table, out = str(tmp_path / "table"), str(tmp_path / "new")
+    spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string").coalesce(1).write.parquet(table)
+    rows = r.reshard_table(spark, table, 1, out).collect()
+    assert sorted((x.doc_id, x.shard, x.slot) for x in rows) == [(1, 0, 0), (2, 0, 1)]
+    assert not list((tmp_path / "new").glob("shard=*"))
