@@ -29,7 +29,7 @@ class TokenIds:
     """Little-endian 32-bit ids of texts, as the tokenizers library gives them without added special tokens.
 
     The vocabulary is loaded into a faster encoder that gives the same ids; only texts that
-    contain a special token's string go to the library itself.
+    contain a special token's string, or that it cannot split, go to the library itself.
     """
 
     def __init__(self, spec: str):
@@ -46,6 +46,12 @@ class TokenIds:
         self.plain = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return self.plain.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes() if text else b""
+        if not text:
+            return b""
+        if not any(s in text for s in self.special):
+            try:
+                return self.plain.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+            except ValueError:
+                # its pattern matcher runs out of stack on about a million white-space characters in a row
+                pass
+        return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -35,6 +35,13 @@ def test_ids_equal_the_library(library):
         assert np.frombuffer(ids.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_very_long_white_space_is_encoded(library):
+    with open(FILE, encoding="utf-8") as f:
+        ids = TokenIds(f.read())
+    for text in ("a" + " " * 1_200_000 + "b", "\n" * 1_200_000, "a \n" + "\t" * 1_200_000):
+        assert np.frombuffer(ids.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def check(rows, ids_of, capacity):
     """Every document is whole, every sequence gapless and within capacity."""
     sequences, docs = defaultdict(list), defaultdict(list)
