@@ -11,6 +11,9 @@ document positions where they arise. The rest join the benchmark on the hash.
 **Check.** Around each hit the words of both sides are laid against each other. An overlap
 is a window of ``WINDOW`` words, or the whole item if it is shorter, in which at least four
 of five words agree; beyond the end of a document all words differ.
+
+**Short items.** Items of fewer than ``LEAST_WORDS`` words match only as they are: the hash of
+their whole word sequence is looked up among the document's sequences of that length.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from starfold.session import ship_package
 #: Word positions that each seed looks at.
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 6, 7), (0, 1, 2, 3, 4))
 WINDOW = 13
-#: Shorter items are too common to tell a leak from chance.
+#: With exchanged words, shorter items are too common to tell a leak from chance.
 LEAST_WORDS = 8
 #: log2 of the bits in the table that screens document positions.
 TABLE_BITS = 23
@@ -40,15 +43,16 @@ _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-def _seeds(words: np.ndarray):
-    """Mask number, positions and hashes of each mask."""
-    for number, mask in enumerate(MASKS):
+def _seeds(words: np.ndarray, lengths):
+    """Hashes at each position: of every mask, if there are enough words, and of whole sequences of some lengths."""
+    masks = [*enumerate(MASKS, 1)] if len(words) >= LEAST_WORDS else []
+    for number, mask in masks + [(len(MASKS) + n, range(n)) for n in lengths]:
         n = len(words) - max(mask)
         if n > 0:
-            h = np.full(n, number + 1, U64)
+            h = np.full(n, number, U64)
             for i in mask:
                 h = h * U64(0x9FB21C651E98DF25) + words[i:i + n]
-            yield mix(h)
+            yield mix(h), number > len(MASKS)
 
 
 def _around(words: np.ndarray, at: np.ndarray, outside: int) -> np.ndarray:
@@ -58,19 +62,25 @@ def _around(words: np.ndarray, at: np.ndarray, outside: int) -> np.ndarray:
     return short[(at + _CONTEXT - _REACH)[:, None] + np.arange(_CONTEXT)]
 
 
-def _hits(table: np.ndarray | None, outside: int):
-    """Seeds with their surroundings; with a bit table, only those it knows."""
+def _hits(table: np.ndarray | None, outside: int, lengths=()):
+    """Seeds with their surroundings; with a bit table, only those it knows.
+
+    ``lengths`` are those of the short items to look for; without a bit table the texts are the items.
+    """
     def run(batches):
         for batch in batches:
             for row, text in zip(batch["row"].to_pylist(), batch["text"]):
                 words = word_hashes(text.as_buffer().to_pybytes(), _WORD) if text.is_valid else np.empty(0, U64)
-                if len(words) < LEAST_WORDS:
+                if not len(words):
                     continue
-                for h in _seeds(words):
+                short = lengths if table is not None else [len(words)] if len(words) < LEAST_WORDS else []
+                for h, whole in _seeds(words, short):
                     at = np.arange(len(h))
                     if table is not None:
                         bit = h >> U64(64 - TABLE_BITS)
                         at = np.flatnonzero(table[bit >> U64(3)] >> (bit & U64(7)).astype(np.uint8) & 1)
+                    if whole:  # one copy tells as much as many
+                        at = at[np.unique(h[at], return_index=True)[1]]
                     if len(at):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(h[at].view(np.int64)), pa.array([row] * len(at), pa.int64()),
@@ -79,14 +89,16 @@ def _hits(table: np.ndarray | None, outside: int):
     return run
 
 
-def _bit_table(seeds: DataFrame) -> np.ndarray:
-    """One bit per leading hash bits, gathered as at most ``2**TABLE_BITS / 32`` numbers."""
+def _bit_table(seeds: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """One bit per leading hash bits, gathered as at most ``2**TABLE_BITS / 32`` numbers, and the lengths of short items."""
     bit = F.expr(f"shiftrightunsigned(hash, {64 - TABLE_BITS})")
-    words = (seeds.select((bit / 32).cast("int").alias("at"), (bit % 32).cast("int").alias("bit"))
-             .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas())
+    words = (seeds.select((bit / 32).cast("int").alias("at"), (bit % 32).cast("int").alias("bit"),
+                          F.expr(f"shiftleft(1, cast(least(words, {LEAST_WORDS}) as int))").alias("length"))
+             .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"), F.bit_or("length").alias("lengths")).toPandas())
     table = np.zeros(2 ** TABLE_BITS // 32, np.uint32)
     table[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
-    return table.view(np.uint8)
+    lengths = int(np.bitwise_or.reduce(words["lengths"].to_numpy(np.int64)))
+    return table.view(np.uint8), [n for n in range(1, LEAST_WORDS) if lengths >> n & 1]
 
 
 def _verify(batches):
@@ -113,8 +125,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row per document and benchmark item that overlap: both ids and ``share``, the
     largest share of equal words in one window.
 
-    Case is ignored. Null and empty texts, and texts or items of fewer than ``LEAST_WORDS``
-    words, overlap with nothing. Rows that repeat an id are searched each and reported once;
+    Case is ignored. Null and empty texts overlap with nothing. Items of fewer than ``LEAST_WORDS``
+    words overlap with texts that contain them unchanged, shorter texts only with such items. Rows that repeat an id are searched each and reported once;
     a null id is reported as null. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -123,9 +135,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     schema = "hash long, row long, words long, around binary"
     items = benchmark.select(F.col(item_col).cast("long").alias("row"), text(item_text)).distinct()
     seeds = items.mapInArrow(_hits(None, 1), schema)
-    table = _bit_table(seeds)
+    table, lengths = _bit_table(seeds)
     # sentinels differ (0 and 1), so nothing agrees beyond the end of a text
-    found = docs.select(F.col(id_col).cast("long").alias("row"), text(text_col)).mapInArrow(_hits(table, 0), schema)
+    found = docs.select(F.col(id_col).cast("long").alias("row"), text(text_col)).mapInArrow(_hits(table, 0, lengths), schema)
     known = seeds.select("hash", F.col("row").alias("item"), F.col("words").alias("item_words"), F.col("around").alias("item_around"))
     return (found.join(known, "hash").mapInArrow(_verify, "row long, item long, share double")
             .groupBy("row", "item").agg(F.max("share").alias("share"))

@@ -16,17 +16,16 @@ def expected(docs, items):
     found = {}
     for doc, text in docs:
         a = (text or "").lower().replace(".", " ").split()
-        if len(a) < d.LEAST_WORDS:
-            continue
+        long = len(a) >= d.LEAST_WORDS
         a = [None] * d.WINDOW + a + [None] * d.WINDOW  # beyond its ends a text differs
         for item, q in items:
             b = (q or "").lower().replace(".", " ").split()
             w = min(len(b), d.WINDOW)
-            if len(b) < d.LEAST_WORDS:
+            if not b or not long and w >= d.LEAST_WORDS:
                 continue
             best = max(sum(x == y for x, y in zip(a[i:i + w], b[j:j + w])) / w
                        for i in range(len(a) - w + 1) for j in range(len(b) - w + 1))
-            if best >= 0.8:
+            if best >= (0.8 if w >= d.LEAST_WORDS else 1):
                 found[doc, item] = round(best, 6)
     return found
 
@@ -63,3 +62,12 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b c d e f g h i j")], "item_id long, text string")
     assert d.find_leaks(docs, items).count() == 1
     assert d.find_leaks(docs.limit(0), items).count() == 0 == d.find_leaks(docs, items.limit(0)).count()
+
+
+def test_short_items_are_found_as_they_are(spark):
+    # made-up questions and answers
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "Gold"), (3, "how far is the moon from here")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Quiz: who wrote Faust? Goethe."), (2, "gold"), (3, "How far is the sun from here"), (4, "wrote Faust who"),
+                                  (5, "Gold, gold and gold. " * 9 + "How far is the moon from here?")], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.share) for r in d.find_leaks(docs, items).collect()}
+    assert found == {(1, 1, 1.0), (2, 2, 1.0), (5, 2, 1.0), (5, 3, 1.0)}
