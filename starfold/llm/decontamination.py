@@ -145,5 +145,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that overlap with no benchmark item, columns unchanged."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that overlap with no benchmark item, columns unchanged.
+
+    Leaks are told by a hash of their text, as ids may repeat or be missing.
+    """
+    key = F.xxhash64("text")
+    leaks = find_leaks(docs.select(key.alias("_text"), "text"), benchmark, "_text").select("_text").distinct()
+    return docs.join(leaks, key == F.col("_text"), "left_anti").select(*docs.columns)

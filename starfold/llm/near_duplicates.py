@@ -95,7 +95,7 @@ def _fingerprint(items: np.ndarray) -> bytes:
     return np.array([mix(items).sum(dtype=U64), mix(items ^ U64(0x5851F42D4C957F2D)).sum(dtype=U64)]).tobytes()
 
 
-def _sketches(words: int):
+def _sketches(words: int, extra: list[str]):
     def run(batches):
         for batch in batches:
             sizes, prints, registers = [], [], []
@@ -104,8 +104,8 @@ def _sketches(words: int):
                 prints.append(_fingerprint(items) if len(items) else None)
                 registers.append(sketch(items).tobytes() if len(items) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(registers, pa.binary())],
-                names=["doc", "size", "print", "registers"])
+                [batch["doc"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(registers, pa.binary()), *[batch[c] for c in extra]],
+                names=["doc", "size", "print", "registers", *extra])
     return run
 
 
@@ -201,20 +201,22 @@ def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                    percent: int = 80) -> DataFrame:
+                    percent: int = 80, hash_col: str | None = None) -> DataFrame:
     """Each document's id, ``n_shingles`` (its set's size), ``component_id`` and ``kept``.
 
     Documents are linked when their sets reach ``percent`` similarity; ``component_id`` is the
     smallest id reachable over links, ``kept`` marks the document that bears it. A text with
     fewer than ``words`` words is one run. Texts without words (null, empty, white space) and
     documents without an id are linked with nothing and kept. One row per input row comes
-    back; repeated ids share one component if their texts do. Other columns are ignored.
+    back; repeated ids share one component if their texts do. ``hash_col`` names a column of hashes,
+    returned with each row to tell repeated ids apart. Other columns are ignored.
     """
+    extra = [hash_col] if hash_col else []
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"), *extra)
     sketches = materialize(
-        rows.mapInArrow(_sketches(words), "doc long, size long, print binary, registers binary")
+        rows.mapInArrow(_sketches(words, extra), ", ".join(["doc long, size long, print binary, registers binary", *[f"{c} long" for c in extra]]))
         .withColumn("row", F.monotonically_increasing_id()), "sketches")
     known = sketches.where("doc IS NOT NULL AND size > 0")
     classes = materialize(known.groupBy("print").agg(F.min("row").alias("node"), F.min("doc").alias("first_doc")), "classes")
@@ -273,9 +275,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = components(links).join(classes.select("node", "first_doc"), "node")
     found = found.join(found.groupBy("label").agg(F.min("first_doc").alias("component")), "label").select("node", "component")
     of_class = classes.join(found, "node", "left").select("print", F.coalesce("component", "first_doc").alias("component_id"))
-    return (sketches.select("doc", "size", "print").join(of_class, "print", "left")
+    return (sketches.select("doc", "size", "print", *extra).join(of_class, "print", "left")
             .select(F.col("doc").alias(id_col), F.col("size").alias("n_shingles"),
-                    F.when(F.col("doc").isNotNull(), F.coalesce("component_id", "doc")).alias("component_id"))
+                    F.when(F.col("doc").isNotNull(), F.coalesce("component_id", "doc")).alias("component_id"), *extra)
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
 
 
@@ -285,6 +287,11 @@ def near_duplicate_digest(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one kept of each group, columns unchanged."""
-    gone = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """The documents with one id kept of each group, columns unchanged.
+
+    An id may repeat with other texts, so what goes is told by the id and a hash of the text.
+    """
+    key = F.xxhash64("text")
+    gone = near_duplicates(docs.select("doc_id", "text", key.alias("_text")), hash_col="_text").where("NOT kept")
+    gone = gone.select(F.col("doc_id").alias("_doc"), "_text")
+    return docs.join(gone, (F.col("doc_id") == F.col("_doc")) & (key == F.col("_text")), "left_anti").select(*docs.columns)

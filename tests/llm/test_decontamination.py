@@ -71,3 +71,10 @@ def test_short_items_are_found_as_they_are(spark):
                                   (5, "Gold, gold and gold. " * 9 + "How far is the moon from here?")], "doc_id long, text string")
     found = {(r.doc_id, r.item_id, r.share) for r in d.find_leaks(docs, items).collect()}
     assert found == {(1, 1, 1.0), (2, 2, 1.0), (5, 2, 1.0), (5, 3, 1.0)}
+
+
+def test_leaks_go_without_other_rows_of_their_id(spark):
+    item = "a b c d e f g h i j"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, item), (1, "clean"), (None, item), (None, "clean too"), (2, None)], "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in d.without_leaks(docs, items).collect()} == {(1, "clean"), (None, "clean too"), (2, None)}

@@ -94,3 +94,10 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(50)] + [(101, 100)], "a long, b long")
     got = {r.node: r.label for r in components(links).collect()}
     assert got == {**{i: 0 for i in range(51)}, 100: 100, 101: 100}
+
+
+def test_near_duplicates_go_without_other_rows_of_their_id(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (2, "something else altogether, said once only"), (None, text)], "doc_id long, text string")
+    kept = [(r.doc_id, r.text[:9]) for r in near_duplicates.without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == [(1, text[:9]), (2, "something"), (None, text[:9])]
