@@ -7,6 +7,8 @@ passes over its bytes, whatever the window's length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 U64 = np.uint64
@@ -66,21 +68,38 @@ def word_bounds(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
 
 
-def word_hashes(text: bytes, is_word: np.ndarray, block: int = 1 << 20) -> np.ndarray:
-    """One 64-bit hash per word of a text, A-Z read as a-z.
+def hashed_words(data: np.ndarray, is_word: np.ndarray, block: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words of a text with one 64-bit hash each, A-Z read as a-z.
 
     Long texts are hashed in blocks of about ``block`` bytes, so the tables of
     powers stay small.
     """
-    data = np.frombuffer(text, np.uint8)
     starts, ends = word_bounds(data, is_word)
     if not len(starts):
-        return np.empty(0, U64)
+        return starts, ends, np.empty(0, U64)
     cuts = np.flatnonzero(np.diff(starts // block)) + 1
     out = []
     for s, e in zip(np.split(starts, cuts), np.split(ends, cuts)):
         out.append(Hashed(data[s[0]:e[-1]], lower=True).slices(s - s[0], e - s[0]))
-    return np.concatenate(out)
+    return starts, ends, np.concatenate(out)
+
+
+def word_hashes(text: bytes, is_word: np.ndarray, block: int = 1 << 20) -> np.ndarray:
+    """One 64-bit hash per word of a text, A-Z read as a-z."""
+    return hashed_words(np.frombuffer(text, np.uint8), is_word, block)[2]
+
+
+def joined_texts(texts: list[bytes], block: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Texts joined by line feeds to pieces of about ``block`` bytes, so that short ones are hashed
+    together: the number of a piece's first text, where each text starts in it, and its bytes."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text) + 1
+        if size >= block or i == len(texts) - 1:
+            part = texts[first:i + 1]
+            starts = np.cumsum([0, *[len(t) + 1 for t in part[:-1]]])
+            yield first, starts, np.frombuffer(b"\n".join(part), np.uint8)
+            first, size = i + 1, 0
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

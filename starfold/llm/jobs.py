@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfold.llm import (decontamination, language_id, licenses, near_duplicates, packing, quality, repeated_passages, resharding,
-                          token_counts, token_shards)
+from starfold.llm import (decontamination, language_id, licenses, near_duplicates, packing, phrases, quality, ranked_search, repeated_passages,
+                          resharding, secrets, token_counts, token_shards)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +50,15 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(_documents(spark, tables_dir))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return phrases.collocations(_documents(spark, tables_dir))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranked_search.search(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return secrets.secret_digest(_documents(spark, tables_dir))
