@@ -254,7 +254,10 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     kept = worst.join(inside, ["lang", "phrase"], "left").where(
         f"longer IS NULL OR cast(longer AS decimal(19, 0)) * 100 < cast(a AS decimal(19, 0)) * {ABSORBED_PERCENT}")
 
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    order = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    # the best of each part of a language first, so that no task ranks all its phrases
+    part = F.pmod(F.xxhash64("phrase"), F.lit(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))))
+    best = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= top)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     totals = found.where("words = 0").select("lang", F.col("n_found").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

@@ -76,7 +76,8 @@ def _measured(docs: DataFrame, text_col: str, lang_col: str, columns: list[str])
     c = F.col
     chars = [c("length") - c("word_chars"), c("capitals"), c("digits"), c("marks"), c("n_symbols"),
              c("word_chars") - c("capitals") - c("digits") - c("marks") - c("n_symbols")]
-    kinds = [F.size(F.filter("kinds", lambda k, i=i: k == i)) for i in range(len(COMMON_WORDS) + 1)]
+    # the difference in size is the number of words of one kind
+    kinds = [F.size("kinds") - F.size(F.array_remove("kinds", i)) for i in range(len(COMMON_WORDS) + 1)]
     return rows.select("row", "lang", "n_words", "word_chars", "n_symbols",
                        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),

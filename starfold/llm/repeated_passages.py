@@ -7,12 +7,11 @@ result does not depend on the order of removal.
 **Index.** The suffixes of every document are sampled: of the ``length - ANCHOR + 1``
 short strings in a window of ``length`` bytes, the one with the smallest hash is
 the window's anchor. Equal windows have equal anchors, wherever they stand. All
-consecutive windows with one anchor form a *segment*, indexed by one number: the
-anchor's hash in the high half, the hash of the whole segment in the low half.
-Sorted by that number, suffixes that begin alike stand together, as in a suffix array.
+consecutive windows with one anchor form a *segment*, known by the 64-bit hash of all
+its bytes and kept with the hash of its anchor.
 
 **Levels.** Segments are dealt to buckets by their anchor. In a bucket each batch of
-documents brings one sorted array; arrays of about equal size are merged, so a
+documents brings one array sorted by segment; arrays of about equal size are merged, so a
 bucket keeps a logarithmic number of levels, and every batch is merge-scanned
 against them for the smallest document that holds the same segment.
 
@@ -40,14 +39,15 @@ from starfold.session import ship_package
 
 ANCHOR = 26
 SLICE = 1 << 20
-HALF = U64(32)
+#: Bytes of text whose segments one bucket takes.
+BUCKET_BYTES = 1 << 25
 
-_SENT = "bucket int, settled boolean, keys binary, docs binary"
+_SENT = "bucket int, settled boolean, keys binary, docs binary, anchors binary"
 _FOUND = "doc long, key long, whole boolean"
 
 
 def segments(data: np.ndarray, length: int):
-    """Segments of one text: first window, last window, key and bucket hash of each,
+    """Segments of one text: first window, last window, key and anchor of each,
     with the hash of every window.
 
     Texts are read in slices of ``SLICE`` windows; a slice only cuts a segment in two.
@@ -69,9 +69,7 @@ def segments(data: np.ndarray, length: int):
         at = (low & U64(2 * SLICE - 1)).astype(np.int64)
         first = np.flatnonzero(np.diff(at, prepend=-1))
         last = np.append(first[1:], len(at)) - 1
-        anchors = grams[at[first]]
-        keys = (anchors >> HALF << HALF) | (hashed.slices(first, last + length) >> HALF)
-        yield base + first, base + last, keys, anchors & U64(0xFFFFFFFF), hashed.windows(length)
+        yield base + first, base + last, hashed.slices(first, last + length), grams[at[first]].astype(np.uint32), hashed.windows(length)
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -79,66 +77,69 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield doc, np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.empty(0, np.uint8)
 
 
-def _send(keys: np.ndarray, spread: np.ndarray, docs: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def _send(keys: np.ndarray, anchors: np.ndarray, docs: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """One row per bucket: its distinct keys, each with the smallest document of this batch.
 
-    Later documents of a key are settled here and only pass through.
+    Buckets follow the anchors. Later documents of a key are settled here and only pass through.
     """
     if not len(keys):
         return
+    spread = (anchors % np.uint32(buckets)).astype(np.int64)
     order = np.lexsort((docs, keys, spread))
-    keys, docs, spread = keys[order], docs[order], spread[order]
+    keys, docs, spread, anchors = keys[order], docs[order], spread[order], anchors[order]
     new = np.append(True, (keys[1:] != keys[:-1]) | (spread[1:] != spread[:-1]))
     owner = docs[np.flatnonzero(new)][np.cumsum(new) - 1]
     repeat = np.append(False, (docs[1:] == docs[:-1]) & ~new[1:])
     later = (docs != owner) & ~repeat
     to = np.where(later, docs % buckets, spread)
     for settled, chosen in ((False, new), (True, later)):
-        k, d, b = keys[chosen], docs[chosen], to[chosen]
+        k, d, b, a = keys[chosen], docs[chosen], to[chosen], anchors[chosen]
         if settled:
             order = np.argsort(b, kind="stable")
-            k, d, b = k[order], d[order], b[order]
+            k, d, b, a = k[order], d[order], b[order], a[:0]
         if len(k):
             starts = np.flatnonzero(np.diff(b, prepend=-1))
             ends = np.append(starts[1:], len(b))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(b[starts].astype(np.int32)), pa.array(np.full(len(starts), settled)),
                  pa.array([k[s:e].tobytes() for s, e in zip(starts, ends)], pa.binary()),
-                 pa.array([d[s:e].tobytes() for s, e in zip(starts, ends)], pa.binary())],
-                names=["bucket", "settled", "keys", "docs"])
+                 pa.array([d[s:e].tobytes() for s, e in zip(starts, ends)], pa.binary()),
+                 pa.array([a[s:e].tobytes() for s, e in zip(starts, ends)], pa.binary())],
+                names=["bucket", "settled", "keys", "docs", "anchors"])
 
 
 class Levels:
-    """Sorted arrays of keys, each key with its smallest document; equal sizes merge."""
+    """Sorted arrays of keys, each key with its smallest document and its anchor; equal sizes merge."""
 
     def __init__(self) -> None:
-        self.arrays: list[tuple[np.ndarray, np.ndarray]] = []
+        self.arrays: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-    def add(self, keys: np.ndarray, docs: np.ndarray) -> None:
-        self.arrays.append((keys, docs))
+    def add(self, keys: np.ndarray, docs: np.ndarray, anchors: np.ndarray) -> None:
+        order = np.argsort(keys, kind="stable")
+        self.arrays.append((keys[order], docs[order], anchors[order]))
         while len(self.arrays) > 1 and 2 * len(self.arrays[-1][0]) > len(self.arrays[-2][0]):
-            keys, docs = (np.concatenate(x) for x in zip(self.arrays.pop(), self.arrays.pop()))
+            keys, docs, anchors = (np.concatenate(x) for x in zip(self.arrays.pop(), self.arrays.pop()))
             order = np.argsort(keys, kind="stable")
-            keys, docs = keys[order], docs[order]
+            keys, docs, anchors = keys[order], docs[order], anchors[order]
             first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            self.arrays.append((keys[first], np.minimum.reduceat(docs, first)))
+            self.arrays.append((keys[first], np.minimum.reduceat(docs, first), anchors[first]))
 
     def owners(self, keys: np.ndarray) -> np.ndarray:
         """The smallest document that holds each key."""
         best = np.full(len(keys), np.iinfo(np.int64).max)
-        for level, docs in self.arrays:
+        for level, docs, _ in self.arrays:
             at = np.minimum(np.searchsorted(level, keys), len(level) - 1)
             best = np.minimum(best, np.where(level[at] == keys, docs[at], best))
         return best
 
-    def surroundings(self, keys: np.ndarray) -> np.ndarray:
-        """Whether a key's anchor also stands in other surroundings."""
-        low, high = keys >> HALF << HALF, keys | U64(0xFFFFFFFF)
-        other = np.zeros(len(keys), bool)
-        for level, _ in self.arrays:
-            same = level[np.minimum(np.searchsorted(level, keys), len(level) - 1)] == keys
-            other |= np.searchsorted(level, high, "right") - np.searchsorted(level, low) > same
-        return other
+    def shared_anchors(self) -> np.ndarray:
+        """Anchors that stand in several segments."""
+        if not self.arrays:
+            return np.empty(0, np.uint32)
+        keys, _, anchors = (np.concatenate(x) for x in zip(*self.arrays))
+        order = np.lexsort((keys, anchors))
+        keys, anchors = keys[order], anchors[order]
+        return np.unique(anchors[1:][(anchors[1:] == anchors[:-1]) & (keys[1:] != keys[:-1])])
 
 
 def _scan(edges: bool):
@@ -146,31 +147,48 @@ def _scan(edges: bool):
         """Documents whose key also stands in an earlier one; with ``edges``, also first
         holders of a segment whose anchor stands in other surroundings."""
         levels, batches, docs, keys, whole = Levels(), [], [], [], []
-        for settled, k, d in zip(table["settled"].to_pylist(), table["keys"], table["docs"]):
-            k, d = np.frombuffer(k.as_buffer(), U64), np.frombuffer(d.as_buffer(), np.int64)
+        for settled, k, d, a in zip(table["settled"].to_pylist(), table["keys"], table["docs"], table["anchors"]):
+            k, d, a = np.frombuffer(k.as_buffer(), U64), np.frombuffer(d.as_buffer(), np.int64), np.frombuffer(a.as_buffer(), np.uint32)
             if settled:
                 docs.append(d), keys.append(k), whole.append(np.ones(len(k), bool))
             else:
-                levels.add(k, d)
-                batches.append((k, d))
-        for k, d in batches:
+                levels.add(k, d, a)
+                batches.append((k, d, a))
+        shared = levels.shared_anchors() if edges else None
+        for k, d, a in batches:
             earlier = levels.owners(k) < d
-            chosen = earlier | levels.surroundings(k) if edges else earlier
+            chosen = earlier | np.isin(a, shared) if edges else earlier
             docs.append(d[chosen]), keys.append(k[chosen]), whole.append(earlier[chosen])
         return pa.table({"doc": np.concatenate(docs), "key": np.concatenate(keys).view(np.int64),
                          "whole": np.concatenate(whole)})
     return scan
 
 
-def _default_buckets(docs: DataFrame) -> int:
-    return 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _default_buckets(texts: DataFrame) -> int:
+    """Enough buckets for the bytes of all texts, and for all cores."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), -(-size // BUCKET_BYTES))
+
+
+def _whole_characters(data: np.ndarray, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Runs of bytes without the parts of characters at their ends."""
+    inner = lambda i: i < len(data) and data[i] & 0xC0 == 0x80
+    out = []
+    for s, e in runs:
+        while s < e and inner(s):
+            s += 1
+        while s < e and inner(e):
+            e -= 1
+        if s < e:
+            out.append((s, e))
+    return out
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
                    buckets: int | None = None, as_text: bool = False) -> DataFrame:
     """Each input row as ``row``, without its text, with ``n_bytes``, the removed ``spans`` (start, end) and the ``kept`` bytes.
 
-    With ``as_text``, ``kept`` is a string without characters that a span cut in two.
+    With ``as_text``, ``kept`` is a string, and spans leave characters whole that they would cut in two.
 
     Texts are read as UTF-8 bytes, null as empty. Texts shorter than ``length``,
     documents without an id and strings repeated only inside one document lose
@@ -178,20 +196,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     ship_package(spark)
-    buckets = buckets or _default_buckets(docs)
     others = F.struct(*[c for c in docs.columns if c != text_col])
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"), others.alias("row"))
     known = rows.select("doc", "text").where(F.col("doc").isNotNull() & (F.octet_length("text") >= length))
+    buckets = buckets or _default_buckets(known)
 
     def index(batches):
         for batch in batches:
-            keys, spread, owners = [], [], []
+            keys, anchors, owners = [], [], []
             for doc, data in _texts(batch):
                 for _, _, k, anchor, _ in segments(data, length):
-                    keys.append(k), spread.append(anchor), owners.append(np.full(len(k), doc))
+                    keys.append(k), anchors.append(anchor), owners.append(np.full(len(k), doc))
             if keys:
-                yield from _send(np.concatenate(keys), (np.concatenate(spread) % U64(buckets)).astype(np.int64),
-                                 np.concatenate(owners), buckets)
+                yield from _send(np.concatenate(keys), np.concatenate(anchors), np.concatenate(owners), buckets)
 
     def open_windows(batches):
         for batch in batches:
@@ -204,7 +221,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     keys.append(windows[at]), owners.append(np.full(len(at), doc))
             if keys:
                 k = np.concatenate(keys)
-                yield from _send(k, (k % U64(buckets)).astype(np.int64), np.concatenate(owners), buckets)
+                yield from _send(k, k.astype(np.uint32), np.concatenate(owners), buckets)
 
     def cut(batches):
         for batch in batches:
@@ -212,11 +229,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for (_, data), whole, single in zip(_texts(batch), batch["whole"], batch["single"]):
                 runs = _removed(data, length, *(x.values.to_numpy().view(U64) if x.is_valid else np.empty(0, U64)
                                                 for x in (whole, single)))
+                runs = _whole_characters(data, runs) if as_text else runs
                 keep = np.ones(len(data), bool)
                 for s, e in runs:
                     keep[s:e] = False
                 left = data[keep].tobytes() if runs else data.tobytes()
-                kept.append(left.decode("utf-8", "ignore") if as_text else left)
+                kept.append(left.decode() if as_text else left)
                 spans.append([{"start": s, "end": e} for s, e in runs])
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], pa.array([len(t.as_buffer()) if t.is_valid else 0 for t in batch["text"]], pa.int64()),

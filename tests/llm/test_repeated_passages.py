@@ -3,6 +3,9 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from starfold.llm import repeated_passages
 
 
@@ -73,3 +76,23 @@ def test_texts_stay_valid_and_columns_unchanged(spark):
     kept = repeated_passages.without_repeats(df)
     assert kept.columns == df.columns
     assert {r.doc_id: (r.text, r.n_chars) for r in kept.collect()} == {1: ("ab" + shared, 42), 2: ("ü end", 5), 3: ("x", 1), 5: ("", 0)}
+
+
+def test_segments_around_one_phrase_are_told_apart():
+    # one anchor, segments whose hashes differ in one half only
+    keys = np.array([1 << 40 | 7, 2 << 40 | 7, 1 << 40 | 8, 1 << 40 | 7], np.uint64)
+    batches = [(keys[:3], [5, 6, 7]), (keys[3:], [9])]
+    table = pa.table({"settled": [False, False], "keys": [k.tobytes() for k, _ in batches],
+                      "docs": [np.array(d, np.int64).tobytes() for _, d in batches],
+                      "anchors": [np.full(len(d), 3, np.uint32).tobytes() for _, d in batches]})
+    found = repeated_passages._scan(True)(table).to_pylist()
+    assert [r["doc"] for r in found if r["whole"]] == [9]
+    assert sorted(r["doc"] for r in found if not r["whole"]) == [5, 6, 7]
+
+
+def test_unique_text_around_a_common_phrase_stays(spark):
+    phrase = "the phrase that all of them have"  # shorter than a repeat
+    texts = [(i, f"{i * 7919:029d}{phrase}{i * 104729:029d}") for i in range(30_000)]
+    rows = repeated_passages.passage_digest(spark.createDataFrame(texts, "doc_id long, text string").repartition(4))
+    want = {d: n for d, (_, n, *_) in expected(texts).items() if n}
+    assert {r.doc_id: r.n_removed for r in rows.where("n_removed > 0").collect()} == want
