@@ -28,7 +28,7 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 #: Fewest words for a verdict on the characters, and on the words.
 LEAST_JUDGED, LEAST_JUDGED_WORDS = 30, 100
-MOST_CHAR_DIVERGENCE, MOST_WORD_DIVERGENCE = 0.2, 0.45
+MOST_CHAR_DIVERGENCE, MOST_WORD_DIVERGENCE = 0.2, 0.25
 
 _SPACE = r"[ \t\n\x0B\f\r]"
 _SYMBOLS = r"[#*$%&|<>]"

@@ -18,6 +18,12 @@ def vocabulary(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(f.read())
 
 
+def vocabulary_size(spec: str) -> int:
+    """One more than the greatest id."""
+    model = json.loads(spec)
+    return 1 + max([*model["model"]["vocab"].values(), *[t["id"] for t in model["added_tokens"]]])
+
+
 def _symbol_bytes() -> dict[str, int]:
     """The vocabulary writes printable Latin-1 bytes as themselves and the others, in order, from U+0100 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
