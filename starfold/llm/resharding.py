@@ -5,24 +5,26 @@ nothing, all others cost one each. Its cheapest flow says how many bytes go from
 shard to which. Every old shard is read as one line of documents and cut at those amounts, so
 only the blocks between the cuts move and only shards that give or take are written again.
 
-A document is never cut. So that large ones do not unbalance small tables, documents that
-are large for a shard are placed first and the smaller ones level out the rest.
+A document is never cut. The largest of a shard stay first, so those that leave are small and the
+new shards are even to within a small document. Documents that are large for a whole shard, of which
+there can be few, stay where they are unless they alone overfill it.
 """
 
 from __future__ import annotations
 
 from collections import deque
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starfold.operators.scan import Running, materialize, prefix_scan
 from starfold.session import work_path
 
 #: Bytes a row takes besides its text.
 ROW_BYTES = 16
-#: Documents over these shares of a shard are placed before the smaller ones.
-LARGE = (1 / 4, 1 / 16, 1 / 64)
+#: One part in ``LARGE`` of a shard makes a document large, so there are at most ``LARGE`` large ones per shard.
+LARGE = 64
 
 
 def cheapest_flow(edges: list[tuple[int, int, int, int]], source: int, sink: int) -> list[int]:
@@ -91,35 +93,52 @@ def level(filled: list[int], amount: int) -> list[int]:
     return add
 
 
+def settle(large: list[tuple[int, int]], shards: int, target: int) -> tuple[list[int], list[int]]:
+    """New shard of each large document ``(old shard, size)``, and the bytes that each shard then has."""
+    filled, homes = [0] * shards, [-1] * len(large)
+    order = sorted(range(len(large)), key=lambda i: (-large[i][1], i))
+    for i in order:
+        old, size = large[i]
+        if old in range(shards) and (not filled[old] or filled[old] + size <= target):
+            homes[i] = old
+            filled[old] += size
+    for i in order:
+        if homes[i] < 0:
+            homes[i] = filled.index(min(filled))
+            filled[homes[i]] += large[i][1]
+    return homes, filled
+
+
 def place(rows: DataFrame, shards: int) -> DataFrame:
-    """Add ``shard`` to rows with a unique ``row``, a ``size`` and an ``old_shard``, and ``band``, the range of sizes placed together."""
+    """Add ``shard`` and ``block`` to rows with a unique ``row``, a ``size`` and an ``old_shard``.
+
+    A block holds the rows that go from one shard to another; in the order of size and row no
+    other row of their old shard stands between them.
+    """
     spark = rows.sparkSession
     target = max(1, (rows.agg(F.sum("size")).first()[0] or 0) // shards)
-    largest = rows.agg(F.max("size")).first()[0] or 0
-    bounds = [float("inf"), *[share * target for share in LARGE if share * target < largest], 0]
-    filled, parts = [0] * shards, []
-    for band, (high, low) in enumerate(zip(bounds, bounds[1:])):
-        part = rows.where((F.col("size") <= F.lit(high)) & (F.col("size") > F.lit(low)))
-        sizes = {r.old_shard: r.n for r in part.groupBy("old_shard").agg(F.sum("size").alias("n")).collect()}
-        cuts, end = {}, {}
-        for old, new, amount in transfers(sizes, level(filled, sum(sizes.values()))):
-            end[old] = end.get(old, 0) + amount
-            cuts.setdefault(old, []).append((end[old], new))
-        table = spark.createDataFrame([(o, [c[0] for c in x], [c[1] for c in x]) for o, x in cuts.items()],
-                                      "old_shard int, ends array<bigint>, targets array<int>")
-        line = prefix_scan(part, ["old_shard"], ["row"], [Running("end", F.col("size"))])
-        middle = F.col("end") - F.col("size") / 2
-        # one row per old shard, so this table is as small as the list of shards
-        placed = line.join(F.broadcast(table), "old_shard").withColumn(
-            "shard", F.element_at("targets", F.size(F.filter("ends", lambda e: e <= middle)) + 1)).select(*rows.columns, "shard", F.lit(band).alias("band"))
-        placed = materialize(placed, "placed")
-        for r in placed.groupBy("shard").agg(F.sum("size").alias("n")).collect():
-            filled[r.shard] += r.n
-        parts.append(placed)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    is_large = F.col("size") * LARGE > F.lit(target)
+    # at most LARGE * shards rows
+    large = rows.where(is_large).select("old_shard", "size", "row").orderBy("row").collect()
+    homes, filled = settle([(r.old_shard, r["size"]) for r in large], shards, target)
+    own = spark.createDataFrame([(r.row, h, i + 1) for i, (r, h) in enumerate(zip(large, homes))],
+                                T.StructType([rows.schema["row"], T.StructField("shard", T.IntegerType()), T.StructField("block", T.IntegerType())]))
+    settled = rows.where(is_large).join(F.broadcast(own), "row").select(*rows.columns, "shard", "block")
+
+    small = rows.where(~is_large)
+    sizes = {r.old_shard: r.n for r in small.groupBy("old_shard").agg(F.sum("size").alias("n")).collect()}
+    cuts, end = {}, {}
+    for old, new, amount in transfers(sizes, level(filled, sum(sizes.values()))):
+        end[old] = end.get(old, 0) + amount
+        cuts.setdefault(old, []).append((end[old], new))
+    table = spark.createDataFrame([(o, [c[0] for c in x], [c[1] for c in x]) for o, x in cuts.items()],
+                                  "old_shard int, ends array<bigint>, targets array<int>")
+    line = prefix_scan(small.withColumn("back", -F.col("size")), ["old_shard"], ["back", "row"], [Running("end", F.col("size"))])
+    middle = F.col("end") - F.col("size") / 2
+    # one row per old shard, so this table is as small as the list of shards
+    moved = line.join(F.broadcast(table), "old_shard").withColumn(
+        "shard", F.element_at("targets", F.size(F.filter("ends", lambda e: e <= middle)) + 1)).select(*rows.columns, "shard", F.lit(0).alias("block"))
+    return materialize(settled.unionByName(moved), "placed")
 
 
 def _size(text_col: str) -> Column:
@@ -130,8 +149,7 @@ def _placed(docs: DataFrame, old_shard: Column, shards: int, id_col: str, text_c
     rows = docs.select(F.col(id_col).alias("doc"), _size(text_col).alias("size"),
                        F.crc32(F.col(text_col)).alias("text_crc32"), old_shard.cast("int").alias("old_shard"), row.alias("row"))
     placed = place(materialize(rows, "rows"), shards)
-    slots = prefix_scan(placed, ["shard"], ["row"], [Running("slot", F.lit(1).cast("long"), include_current=False)])
-    return slots.withColumnRenamed("doc", id_col)
+    return prefix_scan(placed, ["shard"], ["row"], [Running("slot", F.lit(1).cast("long"), include_current=False)])
 
 
 def reshard(docs: DataFrame, old_shard, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -141,7 +159,8 @@ def reshard(docs: DataFrame, old_shard, shards: int, id_col: str = "doc_id", tex
     has the size of a row without text and no checksum. Repeated rows and rows without an
     id are placed each. Other columns are ignored.
     """
-    return _placed(docs, old_shard, shards, id_col, text_col, F.monotonically_increasing_id()).drop("row", "band")
+    placed = _placed(docs, old_shard, shards, id_col, text_col, F.monotonically_increasing_id())
+    return placed.drop("row", "block").withColumnRenamed("doc", id_col)
 
 
 def changed_shards(placed: DataFrame) -> list[int]:
@@ -150,9 +169,19 @@ def changed_shards(placed: DataFrame) -> list[int]:
     return sorted(r.shard for r in moved.distinct().collect())
 
 
-def _store(rows: DataFrame, order: str, path: str) -> None:
-    (rows.repartitionByRange("shard", order).sortWithinPartitions("shard", order).drop(order)
-     .write.partitionBy("shard").parquet(path))
+def folder_column(columns: list[str]) -> str:
+    """``shard``, or the same with underscores where documents have such a column themselves."""
+    name = "shard"
+    while name in columns:
+        name += "_"
+    return name
+
+
+def _store(rows: DataFrame, path: str) -> None:
+    """Write the ``document`` of each row into the folder of its ``shard``, in the order of ``at``."""
+    folder = folder_column(rows.schema["document"].dataType.names)
+    (rows.repartitionByRange("shard", "at").sortWithinPartitions("shard", "at").select("document.*", F.col("shard").alias(folder))
+     .write.partitionBy(folder).parquet(path))
 
 
 def write_shards(docs: DataFrame, placed: DataFrame, path: str, id_col: str = "doc_id") -> list[int]:
@@ -162,35 +191,26 @@ def write_shards(docs: DataFrame, placed: DataFrame, path: str, id_col: str = "d
     so its old files no longer count. Ids must be unique.
     """
     changed = changed_shards(placed)
-    rows = placed.where(F.col("shard").isin(changed)).select(F.col(id_col).alias("_doc"), "shard", "slot")
-    _store(docs.join(rows, F.col(id_col).eqNullSafe(F.col("_doc"))).drop("_doc"), "slot", path)
+    rows = placed.where(F.col("shard").isin(changed)).select(F.col(id_col).alias("id"), "shard", F.col("slot").alias("at"))
+    _store(docs.select(F.struct("*").alias("document")).join(rows, F.col("document")[id_col].eqNullSafe(F.col("id"))), path)
     return changed
 
 
-def _with_shard(docs: DataFrame, placed: DataFrame) -> DataFrame:
-    """Add ``shard`` to documents with the ``_old``, ``_size`` and ``_row`` they were placed by.
-
-    What goes from one shard to another is one block of rows per band of sizes, so a table of
-    the blocks, which is small, tells the shard of every document and no text is shuffled for it.
-    """
-    blocks = placed.groupBy("old_shard", "band", "shard").agg(
-        *[f(c).alias(f"_{name}_{c}") for c in ("size", "row") for name, f in (("min", F.min), ("max", F.max))])
-    inside = [F.col(f"_{c}").between(F.col(f"_min_{c}"), F.col(f"_max_{c}")) for c in ("size", "row")]
-    return docs.join(F.broadcast(blocks), (F.col("_old") == F.col("old_shard")) & inside[0] & inside[1]).select(*docs.columns, "shard")
-
-
-def stored_slots(stored: DataFrame) -> DataFrame:
-    """Add ``slot`` to the rows of written shards: their place in the shard's files, read by name."""
-    rows = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index"))
-    earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+def _stored(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
+    """Documents of written shards with their ``slot``: the place in the shard's files, read by name."""
+    folder = folder_column(columns.names)
+    rows = spark.read.schema(T.StructType([*columns, T.StructField(folder, T.IntegerType())])).parquet(path).select(
+        "doc_id", _size("text").alias("size"), F.crc32("text").alias("text_crc32"), F.col(folder).alias("shard"),
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("index"))
+    earlier = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     # one row per file
-    files = rows.groupBy("shard", "_file").agg(F.count("*").alias("_n")).select(
-        "shard", "_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return rows.join(F.broadcast(files), ["shard", "_file"]).select(*stored.columns, (F.col("_before") + F.col("_index")).alias("slot"))
+    files = rows.groupBy("shard", "file").agg(F.count("*").alias("n")).select(
+        "shard", "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return rows.join(F.broadcast(files), ["shard", "file"]).select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("index")).alias("slot"))
 
 
-def reshard_table(spark, path: str, shards: int = 40, out: str | None = None) -> DataFrame:
-    """Reshard a stored document table; its files, told apart by name, are the old shards.
+def reshard_table(spark: SparkSession, path: str, shards: int = 40, out: str | None = None) -> DataFrame:
+    """Reshard a stored document table. Its folders ``shard=N`` are the old shards, or else its files, told apart by name.
 
     Changed shards are written in slot order as folders ``shard=N`` of ``out``, by default a new
     folder under the checkpoint folder; the others stay in the table's files, which are left as they are.
@@ -198,16 +218,24 @@ def reshard_table(spark, path: str, shards: int = 40, out: str | None = None) ->
     """
     out = out or work_path(spark, "shards")
     docs = spark.read.parquet(path)
-    old_shard, row = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(shards)), F.struct("_metadata.file_path", "_metadata.row_index")
+    in_folders = any("/shard=" in f for f in docs.inputFiles()[:1])
+    old_shard = F.regexp_extract("_metadata.file_path", r"/shard=(\d+)/[^/]*$", 1).cast("int") if in_folders \
+        else F.pmod(F.xxhash64("_metadata.file_name"), F.lit(shards)).cast("int")
+    columns = [c for c in docs.columns if not (in_folders and c == "shard")]
+    row = F.struct("_metadata.file_path", "_metadata.row_index")
     placed = materialize(_placed(docs, old_shard, shards, "doc_id", "text", row), "slots")
     changed = changed_shards(placed)
-    moving = docs.select(*[c for c in docs.columns if c != "shard"], old_shard.alias("_old"), _size("text").alias("_size"), row.alias("_row"))
-    rows = _with_shard(moving, placed.where(F.col("shard").isin(changed))).drop("_old", "_size")
-    _store(rows, "_row", out)
-
-    stored = stored_slots(spark.read.schema(rows.drop("_row").schema).parquet(out))
-    columns = ["doc_id", "size", "text_crc32", "shard", "slot", "old_shard"]
-    written = stored.select("doc_id", _size("text").alias("size"), F.crc32("text").alias("text_crc32"), "shard", "slot").join(
-        placed.select("shard", "slot", "old_shard"), ["shard", "slot"])
-    rows = written.select(columns).unionByName(placed.where(~F.col("shard").isin(changed)).select(columns))
+
+    # a table of the blocks, which is small, tells the shard of every document, so no text is shuffled for it;
+    # large documents, each a block, come before all small ones in the order of size
+    at = lambda size, row: F.struct((-size).alias("back"), row.alias("row"))
+    blocks = placed.where(F.col("shard").isin(changed)).withColumn("at", at(F.col("size"), F.col("row"))).groupBy("old_shard", "block", "shard").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"))
+    moving = docs.select(F.struct(*columns).alias("document"), old_shard.alias("old"), at(_size("text"), row).alias("place"), row.alias("at"))
+    rows = moving.join(F.broadcast(blocks), (F.col("old") == F.col("old_shard")) & F.col("place").between(F.col("first"), F.col("last"))).select("document", "shard", "at")
+    _store(rows, out)
+
+    kept = ["doc_id", "size", "text_crc32", "shard", "slot", "old_shard"]
+    written = _stored(spark, out, T.StructType([docs.schema[c] for c in columns])).join(placed.select("shard", "slot", "old_shard"), ["shard", "slot"])
+    rows = written.select(kept).unionByName(placed.where(~F.col("shard").isin(changed)).withColumnRenamed("doc", "doc_id").select(kept))
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")

@@ -85,3 +85,37 @@ def test_table_whose_shards_all_stay_is_not_written(spark, tmp_path):
     rows = r.reshard_table(spark, table, 1, out).collect()
     assert sorted((x.doc_id, x.shard, x.slot) for x in rows) == [(1, 0, 0), (2, 0, 1)]
     assert not list((tmp_path / "new").glob("shard=*"))
+
+
+def test_few_bytes_move(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [(i, "x" * int(rng.paretovariate(1.2) * 40)) for i in range(6000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    moved = lambda rows: sum(x["size"] for x in rows if x.shard != x.old_shard)
+    # two even shards stay as they are
+    even = docs.unionByName(docs.withColumn("doc_id", F.col("doc_id") + 6000))
+    assert moved(r.reshard(even, F.when(F.col("doc_id") < 6000, 0).otherwise(1), 2).collect()) == 0
+    # an uneven table moves what its shards have too much, give or take a document
+    old = F.when(F.col("doc_id") < 3000, 0).otherwise(F.col("doc_id") % 3 + 1)
+    rows = r.reshard(docs, old, 4).collect()
+    target, held = sum(x["size"] for x in rows) / 4, defaultdict(int)
+    for x in rows:
+        held[x.old_shard] += x["size"]
+    assert moved(rows) < sum(max(0, n - target) for n in held.values()) + 0.01 * target
+    # its own output hardly moves again
+    docs.repartition(5).write.parquet(str(tmp_path / "table"))
+    first = r.reshard_table(spark, str(tmp_path / "table"), 4, str(tmp_path / "new")).collect()
+    assert {x.shard for x in first if x.shard != x.old_shard} and len(first) == 6000
+    again = r.reshard_table(spark, str(tmp_path / "new"), 4, str(tmp_path / "newer")).collect()
+    assert moved(again) < 0.01 * sum(x["size"] for x in again)
+
+
+def test_clashing_columns(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "text" * i, 7, 8, 9, 1) for i in range(50)], "doc_id long, text string, shard int, slot int, old_shard int, size int")
+    docs.repartition(3).write.parquet(str(tmp_path / "table"))
+    rows = r.reshard_table(spark, str(tmp_path / "table"), 5, str(tmp_path / "new")).collect()
+    assert sorted(x.doc_id for x in rows) == list(range(50))
+    stored = spark.read.parquet(str(tmp_path / "new"))
+    assert stored.columns == [*docs.columns, "shard_"] and {x.shard for x in stored.collect()} == {7}
+    placed = r.reshard(docs, F.lit(0), 2)
+    assert r.write_shards(docs, placed, str(tmp_path / "by_id")) == [0, 1]
