@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.operators import stats
-from starfold.operators.scan import Running, prefix_scan
+from starfold.operators.scan import Running, materialize, prefix_scan
 from starfold.schemas import STAT_COLUMNS
 
 KEY_MISMATCH = "key_mismatch"
@@ -61,9 +61,28 @@ def redeliveries(changelog: DataFrame, keys=("topic", "record_key"), seq: str =
     """Per key, records and redeliveries: records equal in every column but the
     log position to the key's previous record."""
     body = [c for c in changelog.columns if c != seq]
-    scanned = prefix_scan(changelog.withColumn("_body", F.struct(*body)), list(keys), [seq],
+    scanned = prefix_scan(changelog.select(*keys, seq, F.struct(*body).alias("_body")), list(keys), [seq],
                           [Running("_prev", F.col("_body"), "last", include_current=False)], chunks)
     flagged = scanned.withColumn("_again", F.coalesce(F.col("_prev").eqNullSafe(F.col("_body")), F.lit(False)))
     agg = flagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"),
                                      F.sum(F.col("_again").cast("long")).alias("redeliveries"))
     return agg.where(F.col("redeliveries") > 0)
+
+
+def serving_history(changelog: DataFrame, starting: DataFrame, chunks: int | None = None) -> DataFrame:
+    """The versions that each course's row in a serving table goes through as a changelog is upserted.
+
+    ``changelog`` has ``stat_table``, ``record_seq``, ``emitted_at`` and the statistic; ``starting`` has
+    ``stat_table`` and the rows the tables begin with. Records that change nothing make no version
+    (NaN equals NaN). A version is valid from its record's time until the next version's.
+    """
+    keys = ["stat_table", "course_id"]
+    first = starting.select(*keys, F.lit(None).cast("long").alias("record_seq"), F.lit(None).cast("timestamp").alias("emitted_at"), *STAT_COLUMNS[1:])
+    rows = changelog.select(*first.columns).unionByName(first).withColumn("_row", F.struct(*STAT_COLUMNS))
+    # a starting row has no position and comes before all records
+    known = prefix_scan(rows, keys, ["record_seq"], [Running("_before", F.col("_row"), "last", include_current=False)], chunks)
+    changed = known.where(~F.col("_row").eqNullSafe(F.col("_before"))).drop("_row", "_before")
+    numbered = materialize(prefix_scan(changed, keys, ["record_seq"], [Running("version", F.lit(1).cast("long"))], chunks), "versions")
+    following = numbered.select(*keys, (F.col("version") - 1).alias("version"), F.col("emitted_at").alias("valid_to"))
+    return numbered.join(following, [*keys, "version"], "left").select(
+        *keys, "version", "record_seq", F.col("emitted_at").alias("valid_from"), "valid_to", *STAT_COLUMNS[1:])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.functions.timestamps import add_days, epoch_instant, instant, utc_day_start
@@ -19,14 +19,28 @@ WINDOW_DAYS = 91
 CLOCK_SKEW_DAYS = 1
 
 
-def event_time(log: DataFrame, as_of: str | dt.datetime, chunks: int | None = None) -> DataFrame:
-    """Event time of each record: its ``created`` when not before the epoch,
-    else the previous record's event time in its log partition, else ``as_of``.
+def _dated() -> Column:
+    return F.when(F.col("created") >= epoch_instant(), F.col("created"))
+
+
+def event_time(log: DataFrame, as_of: str | dt.datetime, chunks: int | None = None, carried: DataFrame | None = None) -> DataFrame:
+    """``record_seq``, ``log_partition`` and event time of each record: its ``created`` when not before
+    the epoch, else the previous record's event time in its log partition, else ``as_of``.
+
+    ``carried`` holds the last event time of each log partition before these records, see ``last_times``.
     """
-    ok = F.col("created") >= epoch_instant()
-    scanned = prefix_scan(log, ["log_partition"], ["record_seq"],
-                          [Running("_last_ok", F.when(ok, F.col("created")), "last")], chunks)
-    return scanned.withColumn("event_time", F.coalesce(F.col("_last_ok"), instant(as_of))).drop("_last_ok")
+    narrow = log.select("record_seq", "log_partition", "created")
+    scanned = prefix_scan(narrow, ["log_partition"], ["record_seq"], [Running("event_time", _dated(), "last")], chunks)
+    if carried is not None:
+        scanned = scanned.join(carried.select("log_partition", "last_time"), "log_partition", "left").withColumn(
+            "event_time", F.coalesce("event_time", "last_time"))
+    return scanned.select("record_seq", "log_partition", F.coalesce(F.col("event_time"), instant(as_of)).alias("event_time"))
+
+
+def last_times(log: DataFrame) -> DataFrame:
+    """Per log partition, the ``created`` of its last record that has a valid one."""
+    return (log.where(_dated().isNotNull()).groupBy("log_partition")
+            .agg(F.max_by("created", "record_seq").alias("last_time")))
 
 
 def bad_clock(skew_days: int = CLOCK_SKEW_DAYS):
@@ -42,8 +56,8 @@ def late_data(valid: DataFrame, window_days: int = WINDOW_DAYS, chunks: int | No
     has reached the end of its last window (its UTC day + ``window_days``),
     and bad-clock rows are reported as dropped.
     """
-    bad = bad_clock()
-    scanned = prefix_scan(valid.withColumn("bad_clock", bad), ["log_partition"], ["record_seq"],
+    narrow = valid.select("record_seq", "log_partition", "created", bad_clock().alias("bad_clock"))
+    scanned = prefix_scan(narrow, ["log_partition"], ["record_seq"],
                           [Running("stream_time", F.when(~F.col("bad_clock"), F.col("created")), "max",
                                    include_current=False)], chunks)
     last_end = add_days(utc_day_start(F.col("created")), window_days)
@@ -53,7 +67,7 @@ def late_data(valid: DataFrame, window_days: int = WINDOW_DAYS, chunks: int | No
 
 def running_stats(valid: DataFrame, order=stats.DEFAULT_ORDER, chunks: int | None = None) -> DataFrame:
     """Successive statistic versions per course, one after each review in event order."""
-    prepared = stats.prepare(valid)
+    prepared = stats.prepare(valid.select("course_id", "course_title", "rating", *order))
     specs = [Running("version", F.lit(1).cast("long")),
              Running("count_reviews", F.col("sign").cast("long")),
              Running("sum_rating", F.col("value")),

@@ -21,6 +21,7 @@ the rows costs one partial row per task, not one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from starfold.functions.ratings import rating_magnitude, rating_sign, rating_value
 from starfold.functions.timestamps import epoch_instant
 from starfold.operators.scan import materialize
-from starfold.schemas import STAT_COLUMNS
+from starfold.schemas import PARTIAL_STATISTIC, STAT_COLUMNS
 
 # Star bucket columns and the exact magnitude texts each one counts.
 STAR_BUCKETS = [
@@ -98,11 +99,11 @@ def not_before_epoch(ts: Column) -> Column:
     return F.greatest(ts, epoch_instant())
 
 
-def finish(agg: DataFrame) -> DataFrame:
-    """Derived columns of the statistic, in the serving-table column order."""
+def finish(agg: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Derived columns of the statistic, in the serving-table column order, after ``extra`` ones."""
     return (agg.withColumn("average_rating", average())
                .withColumn("last_review_time", not_before_epoch(F.col("max_created")))
-               .select(*STAT_COLUMNS))
+               .select(*extra, *STAT_COLUMNS))
 
 
 def _additive_aggregates() -> list[Column]:
@@ -132,7 +133,7 @@ def settle_ties(prepared: DataFrame, picks: DataFrame, keys: Sequence[str], orde
     reading ``prepared``."""
     ties = picks.where(F.col(f"{prefix}_titles") > 1).select(*keys, f"{prefix}_best")
     if ties.isEmpty():
-        return picks.sparkSession.createDataFrame([], f"{', '.join(f'{k} bigint' for k in keys)}, {prefix}_exact string")
+        return ties.select(*keys, F.lit(None).cast("string").alias(f"{prefix}_exact")).limit(0)
     rows = prepared if condition is None else prepared.where(condition)
     # AQE broadcasts the tie list when it measures it small; a large one joins by shuffle.
     return (rows.join(ties, on=list(keys), how="inner")
@@ -173,8 +174,7 @@ def fold(prepared: DataFrame, keys: Sequence[str] = ("course_id",),
     for c in COUNT_COLUMNS:
         out = out.withColumn(c, F.col(c).cast("long"))
     out = out.withColumn("sum_rating", F.col("sum_rating").cast("double"))
-    extra = [k for k in keys if k != "course_id"]
-    return finish(out).select(*extra, *STAT_COLUMNS) if extra else finish(out)
+    return finish(out, [k for k in keys if k != "course_id"])
 
 
 def lifetime_stats(reviews: DataFrame, order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
@@ -202,27 +202,26 @@ def latest_course_title(reviews: DataFrame, order: Sequence[str] = DEFAULT_ORDER
         F.max_by("course_title", order_struct(order)).alias("course_title"))
 
 
-def merge_statistics(prior: DataFrame, delta: DataFrame) -> DataFrame:
-    """Fold a delta statistic onto stored statistics, one row per course in either.
+def partial_statistics(reviews: DataFrame) -> DataFrame:
+    """The mergeable form of the statistic: sums, latest time, and the title with the place of its review."""
+    key = order_struct(DEFAULT_ORDER)
+    return prepare(reviews).groupBy("course_id").agg(
+        *_additive_aggregates(), F.max("created").alias("max_created"), F.max(key).alias("title_key"),
+        F.max_by("course_title", key).alias("course_title")).select(*PARTIAL_STATISTIC.names)
 
-    Counts and sums add (an absent side is 0), the mean is recomputed from
-    them, the latest review time is the later one and the title is the
-    delta's when the course has delta rows.
-    """
-    p = prior.select(*STAT_COLUMNS).alias("p")
-    d = delta.select(*STAT_COLUMNS).alias("d")
-    joined = p.join(d, on="course_id", how="full_outer")
-    cols = [F.col("course_id"),
-            F.when(F.col("d.count_reviews").isNotNull(), F.col("d.course_title"))
-             .otherwise(F.col("p.course_title")).alias("course_title")]
-    for c in ADDITIVE_COLUMNS:
-        cols.append((F.coalesce(F.col(f"p.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).alias(c))
-    cols.append(not_before_epoch(F.greatest(F.col("p.last_review_time"), F.col("d.last_review_time")))
-                .alias("last_review_time"))
-    merged = joined.select(*cols)
-    return (merged.withColumn("sum_rating", F.col("sum_rating").cast("double"))
-                  .withColumn("average_rating", average())
-                  .select(*STAT_COLUMNS))
+
+def as_partial(statistics: DataFrame) -> DataFrame:
+    """Stored statistics in mergeable form; any review's title replaces theirs."""
+    return statistics.select("course_id", *ADDITIVE_COLUMNS, F.col("last_review_time").alias("max_created"),
+                             F.lit(None).cast(PARTIAL_STATISTIC["title_key"].dataType).alias("title_key"), "course_title")
+
+
+def merge_partials(*parts: DataFrame) -> DataFrame:
+    """One mergeable statistic per course, the same in whatever order and grouping parts are merged."""
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.groupBy("course_id").agg(
+        *[F.sum(c).alias(c) for c in ADDITIVE_COLUMNS], F.max("max_created").alias("max_created"),
+        F.max("title_key").alias("title_key"), F.max_by("course_title", F.struct("title_key")).alias("course_title"))
 
 
 def zero_statistic(courses: DataFrame) -> DataFrame:

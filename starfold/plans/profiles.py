@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starfold.functions.timestamps import instant
 from starfold.operators import profiles, stats
 from starfold.plans.common import ROUTED_SQL, SINCE, reviews, routed, stat_select_sql, valid
-from starfold.schemas import read_table
+from starfold.schemas import PARTIAL_STATISTIC, read_table
 from starfold.session import work_path
 from starfold.sources.serving import ServingTable
 
@@ -37,16 +37,14 @@ def serving_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge reviews ingested since the last run into the stored statistics.
 
-    The merged state is stored as the next version of a serving table, which
-    the next run takes as its prior.
+    The merged state is stored in a form that the next run merges with its own
+    reviews, however they are split over runs.
     """
-    prior = read_table(spark, tables_dir, "serving_stats")
-    delta_rows = valid(spark, tables_dir).where(F.col("ingest_time") >= instant(SINCE))
-    merged = stats.merge_statistics(prior, stats.lifetime_stats(delta_rows))
-    table = ServingTable(spark, work_path(spark, "incremental_stats"))
-    table.create_if_missing()
-    table.upsert(merged)
-    return table.read()
+    prior = stats.as_partial(read_table(spark, tables_dir, "serving_stats"))
+    delta = stats.partial_statistics(valid(spark, tables_dir).where(F.col("ingest_time") >= instant(SINCE)))
+    state = ServingTable(spark, work_path(spark, "incremental_stats"), PARTIAL_STATISTIC)
+    state.create_if_missing(stats.merge_partials(prior, delta))
+    return stats.finish(state.read())
 
 
 COURSE_TITLE_HISTORY_SQL = """SELECT course.id AS course_id, course.title AS course_title,

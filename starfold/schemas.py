@@ -98,6 +98,17 @@ STATISTIC = T.StructType([
 
 STAT_COLUMNS = [f.name for f in STATISTIC.fields]
 
+# The statistic in a form that merges in any order: sums, and where the title comes from.
+PARTIAL_STATISTIC = T.StructType([
+    T.StructField("course_id", T.LongType()),
+    *[f for f in STATISTIC.fields if f.name.startswith("count_")],
+    T.StructField("sum_rating", T.DoubleType()),
+    T.StructField("max_created", T.TimestampType()),
+    T.StructField("title_key", T.StructType([T.StructField("created", T.TimestampType()), T.StructField("id", T.LongType()),
+                                             T.StructField("record_seq", T.LongType())])),
+    T.StructField("course_title", T.StringType()),
+])
+
 STAT_CHANGELOG = T.StructType([
     T.StructField("record_seq", T.LongType()),
     T.StructField("topic", T.StringType()),

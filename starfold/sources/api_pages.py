@@ -222,6 +222,35 @@ def ingest(pages: DataFrame, page_size: int = PAGE_SIZE, title_from_content: boo
     return ordered, bodies.unionByName(bad)
 
 
+def refetch_plan(pages: DataFrame, page_size: int = PAGE_SIZE, chunks: int | None = None) -> DataFrame:
+    """Pages to request again, with the number of reviews still missing on each, last page first.
+
+    Reviews are listed newest first and new ones push the others back: what stood at a place
+    when the API counted c reviews stands ``latest count - c`` places further back now. The
+    places that the chosen responses cover are united per course, and each gap between them is
+    dealt to the pages it lies on.
+    """
+    read = parse_page(pages).where("parse_ok").join(pages.select("fetch_id", "course_id"), "fetch_id")
+    latest = read.groupBy("course_id").agg(F.max_by("count", "fetch_id").cast("long").alias("latest"))
+    chosen = resolve_pages(pages.where(F.col("page_size") == page_size)).where("resolved").select("page", F.col("chosen_fetch_id").alias("fetch_id"))
+    start = (F.col("page").cast("long") - 1) * page_size + F.col("latest") - F.col("count") + 1
+    covered = read.join(chosen, "fetch_id").join(latest, "course_id").where("n_results > 0").select(
+        "course_id", start.alias("first"), (start + F.col("n_results") - 1).alias("last"))
+    # one place behind the last closes the final gap
+    ends = latest.select("course_id", (F.col("latest") + 1).alias("first"), (F.col("latest") + 1).alias("last"))
+    united = prefix_scan(covered.unionByName(ends), ["course_id"], ["first", "last"],
+                         [Running("reached", F.col("last"), "max", include_current=False)], chunks)
+    page_of = lambda place: F.floor((place - 1) / page_size) + 1
+    gaps = (united.join(latest, "course_id")
+            .withColumn("gap_first", F.greatest(F.coalesce(F.col("reached"), F.lit(0)) + 1, F.lit(1)))
+            .withColumn("gap_last", F.least(F.col("first") - 1, F.col("latest"))).where("gap_first <= gap_last")
+            .withColumn("page", F.explode(F.sequence(page_of(F.col("gap_first")), page_of(F.col("gap_last"))))))
+    inside = F.least(F.col("gap_last"), F.col("page") * page_size) - F.greatest(F.col("gap_first"), (F.col("page") - 1) * page_size + 1) + 1
+    missing = gaps.groupBy("course_id", "page").agg(F.sum(inside).cast("int").alias("missing_places"))
+    ordered = prefix_scan(missing.withColumn("_back", -F.col("page")), ["course_id"], ["_back"], [Running("fetch_order", F.lit(1).cast("long"))], chunks)
+    return ordered.select("course_id", F.col("page").cast("int").alias("page"), "missing_places", F.col("fetch_order").cast("int").alias("fetch_order"))
+
+
 def ingest_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per requested course: reported count, pages expected and resolved, rows fetched and repeated."""
     probes = parse_page(pages.where((F.col("page_size") == PROBE_SIZE) & (F.col("page") == 1))

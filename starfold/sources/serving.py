@@ -1,8 +1,7 @@
 """Serving tables keyed by course: create when missing, upsert, read back.
 
 A serving table is a folder of immutable Parquet versions,
-``<path>/v=<n>``; a version is visible once Spark has committed it (its
-``_SUCCESS`` marker exists) and readers take the highest visible one. An
+``<path>/v=<n>``; readers take the highest finished one. An
 upsert reads the newest version before its own number, replaces every row
 whose key appears in the update (the whole row) and writes the next
 version, so
@@ -12,6 +11,10 @@ version, so
   number, which is already committed and left as it is, so it is never
   applied twice.
 
+Every attempt to write a version goes to a folder of its own, and an empty marker
+file beside it, created last, makes that attempt the valid one. So what a failed
+attempt leaves behind is never read, even if all its files had landed.
+
 Updates are compacted to one row per key (greatest ``order`` value) before
 the merge. The merge is one hash join on the key; both sides are keyed by
 course, so the table scales with the number of courses, not of reviews.
@@ -24,6 +27,7 @@ parallel, then a single ``MERGE``/``ON CONFLICT`` statement applies it.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +37,8 @@ from pyspark.sql import types as T
 from starfold.schemas import STATISTIC
 
 _VERSION = re.compile(r"^v=(\d+)$")
+#: Start of the name of the file that marks an attempt as finished.
+_DONE = "_DONE."
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,25 +47,49 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def finished(spark: SparkSession, root: str, folders: str = "") -> dict[str, str]:
+    """Folder name and valid attempt of every finished write in ``root``, or in its folders that match a pattern.
+
+    Attempts of one folder hold the same rows; the first by name counts.
+    """
+    fs, _, jvm = _fs(spark, root)
+    plain = re.sub(r"([\\*?{}\[\]])", r"\\\1", root.rstrip("/"))
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path("/".join(x for x in (plain, folders, f"{_DONE}*") if x)))
+    out: dict[str, str] = {}
+    for marker in sorted(str(x.getPath()) for x in found or []):
+        folder, _, attempt = marker.rpartition(f"/{_DONE}")
+        out.setdefault(folder.rpartition("/")[2], f"{folder}/{attempt}")
+    return out
+
+
 def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
-    fs, root, jvm = _fs(spark, path)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS"))
+    """Whether a write to ``path`` has finished."""
+    return bool(finished(spark, path))
 
 
-def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless a write there has already committed.
+def write_once(df: DataFrame, path: str, compression: str = "snappy") -> bool:
+    """Write ``df`` to ``path`` unless a write there has already finished; nothing is ever deleted.
 
-    Spark publishes a write's files only when the job commits, so a folder
-    left by a failed attempt holds no visible rows and a retry appends into
-    it; nothing is ever deleted. Returns whether this call wrote.
+    Returns whether this call wrote. Read the rows with ``read_finished``.
     """
-    if committed(df.sparkSession, path):
+    spark = df.sparkSession
+    if committed(spark, path):
         return False
-    df.write.mode("append").parquet(path)
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    df.write.option("compression", compression).parquet(f"{path}/{attempt}")
+    fs, root, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(root, _DONE + attempt)).close()
     return True
 
 
+def read_finished(spark: SparkSession, root: str, schema: T.StructType, folders: str = "") -> DataFrame:
+    """Rows of the finished writes in ``root`` or its matching folders, whose names ``key=value`` may be columns of the schema."""
+    paths = list(finished(spark, root, folders).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+
+
 class ServingTable:
     """A keyed table of statistics maintained by upserts."""
 
@@ -71,16 +101,8 @@ class ServingTable:
         self.key = list(key)
 
     def versions(self) -> list[int]:
-        """Committed version numbers, ascending."""
-        fs, root, jvm = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        """Finished version numbers, ascending."""
+        return sorted(int(m.group(1)) for f in finished(self.spark, self.path, "v=*") if (m := _VERSION.match(f)))
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -93,17 +115,18 @@ class ServingTable:
         self._write(df.select(*self.schema.names), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The newest committed version (or the newest below ``before``)."""
+        """The newest finished version (or the newest below ``before``)."""
         vs = [v for v in self.versions() if before is None or v < before]
         if not vs:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={vs[-1]}")
+        return self.spark.read.schema(self.schema).parquet(finished(self.spark, f"{self.path}/v={vs[-1]}").popitem()[1])
 
     def _write(self, df: DataFrame, version: int) -> None:
         write_once(df, f"{self.path}/v={version}")
 
-    def upsert(self, updates: DataFrame, order: str | None = None, version: int | None = None) -> int:
-        """Replace rows by key with ``updates``; returns the version written.
+    def upsert(self, updates: DataFrame, order: str | None = None, version: int | None = None,
+               writers: int | None = None) -> int:
+        """Replace rows by key with ``updates``; returns the version written, by at most ``writers`` tasks.
 
         ``version`` pins the version number (a streaming batch id + 1): the base
         is then the newest version below it, which makes a replay idempotent.
@@ -121,8 +144,15 @@ class ServingTable:
         base = self.read(before=version)
         kept = base.join(updates.select(*self.key), on=self.key, how="left_anti")
         # The base is always an older version than the one written; a version
-        # already committed (a replayed batch) is left as it is.
-        self._write(kept.unionByName(updates), version)
+        # already finished (a replayed batch) is left as it is.
+        merged = kept.unionByName(updates)
+        self._write(merged.repartition(writers) if writers else merged, version)
+        return version
+
+    def replace(self, rows: DataFrame) -> int:
+        """Store ``rows`` as the next version, in place of all rows before."""
+        version = (self.versions() or [0])[-1] + 1
+        self._write(rows.select(*self.schema.names), version)
         return version
 
 
@@ -142,7 +172,9 @@ def jdbc_upsert(updates: DataFrame, url: str, table: str, key: Sequence[str] = (
     if dialect == "postgres":
         sets = ", ".join(f"{c} = EXCLUDED.{c}" for c in cols if c not in key)
         col_list = ", ".join(cols)
+        # the conflict clause needs a unique index on the key
         stmt = (f"CREATE TABLE IF NOT EXISTS {table} (LIKE {staging}); "
+                f"CREATE UNIQUE INDEX IF NOT EXISTS {table.replace('.', '_')}_key ON {table} ({keys}); "
                 f"INSERT INTO {table} ({col_list}) SELECT {col_list} FROM {staging} "
                 f"ON CONFLICT ({keys}) DO UPDATE SET {sets}")
     else:
@@ -182,16 +214,15 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         write_once(df.select(*self.schema.names), f"{self.path}/batch={int(batch_id)}")
 
-    def read_all(self) -> DataFrame:
+    def read_all(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before one, with their ``batch``."""
         full = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
-        fs, root, _ = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.path)
+        rows = read_finished(self.spark, self.path, full, "batch=*")
+        return rows if before is None else rows.where(F.col("batch") < before)
 
-    def latest(self) -> DataFrame:
+    def latest(self, before: int | None = None) -> DataFrame:
         """The newest row per key (greatest ``version`` column, then batch)."""
-        rows = self.read_all()
+        rows = self.read_all(before)
         rest = [c for c in self.schema.names if c not in self.key]
         order = F.struct(F.col(self.version), F.col("batch")) if self.version != "batch" else F.col("batch")
         picked = rows.groupBy(*self.key).agg(F.max_by(F.struct(*rest), order).alias("r"))

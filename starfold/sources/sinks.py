@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from starfold.sources.serving import committed
+from starfold.sources.serving import committed, read_finished, write_once
 
 # The Avro file source by class name: it resolves whether or not the short
 # name "avro" is registered in the deployment.
@@ -75,21 +75,20 @@ def append_to_log(rows: DataFrame, log_path: str, batch_id: str, order: Sequence
     """
     spark = rows.sparkSession
     target = f"{log_path.rstrip('/')}/batch={batch_id}"
-    if committed(spark, target):
+    if committed(spark, target):  # before the sort of the rows
         return False
     staged = rows
     if order:
         n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         staged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
     staged = staged.withColumn("log_offset", F.monotonically_increasing_id())
-    staged.write.mode("append").option("compression", compression).parquet(target)
-    return True
+    return write_once(staged, target, compression)
 
 
 def read_log(spark: SparkSession, log_path: str, schema) -> DataFrame:
     """Every acknowledged batch of the log."""
     full = StructType([*schema.fields, StructField("log_offset", LongType()), StructField("batch", StringType())])
-    return spark.read.schema(full).parquet(log_path)
+    return read_finished(spark, log_path, full, "batch=*")
 
 
 # --- Avro ----------------------------------------------------------------------

@@ -8,9 +8,10 @@ checkpoint folder, so it can stop at any point and resume where it left off:
 * foreachBatch sinks write per-batch versions named by the batch id, so a
   batch replayed after a restart rewrites the same version instead of
   adding to it;
-* per-key state (the last event time of a log partition, the admitted
-  copy of a review) lives in Spark's state store via
-  ``applyInPandasWithState``, keyed finely (by log partition, by review id).
+* what later batches need of earlier ones (the last event time of a log
+  partition, the reviews admitted so far) is stored the same way, and a batch
+  reads only what batches before it wrote. It is joined with Spark's own
+  operators, so no key is ever followed by one Python call.
 
 Functions named ``*_query`` return a ``DataStreamWriter`` ready to start;
 ``run_query`` starts one, optionally stopping it after some batches.
@@ -21,24 +22,20 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from starfold.functions.timestamps import DAY_MS, epoch_micros, utc_date
-from starfold.operators import routing, sequence, stats, windows
+from starfold.functions.timestamps import utc_date
+from starfold.operators import recent_log, retention, routing, sequence, stats, windows
+from starfold.operators.scan import materialize
 from starfold.schemas import STAT_COLUMNS, STATISTIC
-from starfold.session import ship_package
 from starfold.sources import api_pages
 from starfold.sources.review_log import flatten_reviews
 from starfold.sources.serving import BatchLog, ServingTable
 
 TTL_DAYS = 90
-ARRIVAL_DELAY = "1 hour"
 
 
 # --- running queries -------------------------------------------------------------
@@ -81,17 +78,6 @@ def _writer(df: DataFrame, checkpoint: str, mode: str = "append") -> DataStreamW
               .trigger(availableNow=True))
 
 
-def _as_ms(series: pd.Series) -> pd.Series:
-    """Epoch milliseconds of a timestamp column (nullable)."""
-    ts = pd.to_datetime(series)
-    out = pd.Series(ts.astype("int64") // 1_000_000, index=series.index).astype("Int64")
-    return out.mask(ts.isna())
-
-
-def _to_ts(ms: pd.Series) -> pd.Series:
-    return pd.to_datetime(ms.astype("float64"), unit="ms")
-
-
 # --- split -----------------------------------------------------------------------
 
 def routed_stream(reviews: DataFrame, fraud_pct: int = routing.FRAUD_PCT) -> DataFrame:
@@ -173,133 +159,56 @@ def changelog_upsert_query(changelog: DataFrame, table: ServingTable, checkpoint
 EVENT_TIME_OUT = T.StructType([T.StructField("record_seq", T.LongType()),
                                T.StructField("log_partition", T.IntegerType()),
                                T.StructField("event_time", T.TimestampType())])
-EVENT_TIME_STATE = T.StructType([T.StructField("last_ms", T.LongType())])
-
-
-def _event_time_fn(as_of_ms: int):
-    def fn(key, batches, state):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        df = pd.concat(frames).sort_values("record_seq")
-        ms = _as_ms(df["created"])
-        ok = ms.notna() & (ms >= 0)
-        filled = ms.where(ok).ffill()
-        prior = state.get[0] if state.exists else None
-        filled = filled.fillna(prior if prior is not None else as_of_ms)
-        last_valid = ms.where(ok).dropna()
-        if len(last_valid):
-            state.update((int(last_valid.iloc[-1]),))
-        yield pd.DataFrame({"record_seq": df["record_seq"].values,
-                            "log_partition": df["log_partition"].values,
-                            "event_time": _to_ts(filled).values})
-    return fn
-
-
-def event_time_query(reviews: DataFrame, out_path: str, checkpoint: str, as_of: str) -> DataStreamWriter:
-    """Event time of every record; the last valid time per log partition is state."""
-    ship_package(reviews.sparkSession)
-    as_of_ms = epoch_micros(as_of) // 1000
-    stamped = reviews.select("record_seq", "log_partition", "created").groupBy("log_partition").applyInPandasWithState(
-        _event_time_fn(as_of_ms), EVENT_TIME_OUT, EVENT_TIME_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _writer(stamped, checkpoint).format("parquet").option("path", out_path)
+LAST_TIMES = T.StructType([T.StructField("log_partition", T.IntegerType()), T.StructField("last_time", T.TimestampType())])
+
+
+def event_time_query(reviews: DataFrame, out: BatchLog, carried: BatchLog, checkpoint: str, as_of: str) -> DataStreamWriter:
+    """Event time of every record; ``carried`` keeps the last valid time per log partition."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out.write(sequence.event_time(batch, as_of, carried=carried.latest(before=batch_id)), batch_id)
+        carried.write(sequence.last_times(batch), batch_id)
+
+    return _writer(reviews, checkpoint).foreachBatch(write)
 
 
 # --- admission, expiry and the trailing statistic --------------------------------------
 
-SIGNED_OUT = T.StructType([T.StructField("id", T.LongType()), T.StructField("kind", T.StringType()),
-                           T.StructField("record_seq", T.LongType()), T.StructField("course_id", T.LongType()),
-                           T.StructField("course_title", T.StringType()), T.StructField("created", T.TimestampType()),
-                           T.StructField("rating", T.StringType())])
-ADMIT_STATE = T.StructType([T.StructField("record_seq", T.LongType()), T.StructField("course_id", T.LongType()),
-                            T.StructField("course_title", T.StringType()), T.StructField("created_ms", T.LongType()),
-                            T.StructField("rating", T.StringType())])
-
-
-def _ms(values) -> "np.ndarray":
-    """Epoch milliseconds of a timestamp array; NaT becomes the smallest int64."""
-    return np.asarray(values, dtype="datetime64[ms]").astype("int64")
-
-
-def _admission_fn(ttl_days: int, retract: bool):
-    ttl_ms = ttl_days * DAY_MS
-    nat = np.iinfo("int64").min
-
-    def row(kind: str, review_id, s) -> pd.DataFrame:
-        rating = s[4] if kind == "admit" else (None if s[4] is None else "-" + s[4])
-        return pd.DataFrame({"id": [review_id], "kind": [kind], "record_seq": [s[0]], "course_id": pd.array([s[1]], "Int64"),
-                             "course_title": [s[2]], "created": np.array([s[3]], dtype="datetime64[ms]"),
-                             "rating": [rating]})
-
-    def fn(key, batches, state):
-        review_id = key[0]
-        watermark = state.getCurrentWatermarkMs()
-        if state.exists:
-            s = state.get
-            expired = state.hasTimedOut or (watermark > 0 and s[3] + ttl_ms < watermark)
-            for _ in batches:
-                pass
-            if expired:
-                state.remove()
-                if retract:
-                    yield row("retract", review_id, s)
-            return
-        if state.hasTimedOut:
-            return
-        best = None
-        for b in batches:
-            if not len(b):
-                continue
-            created = _ms(b["created"].to_numpy())
-            arrived = _ms(b["ingest_time"].to_numpy())
-            ok = (created != nat) & (arrived != nat) & (created + ttl_ms >= arrived)
-            if not ok.any():
-                continue
-            seq = b["record_seq"].to_numpy()
-            i = int(np.flatnonzero(ok)[np.argmin(seq[ok])])
-            if best is None or seq[i] < best[0]:
-                course = b["course_id"].iat[i]
-                best = (int(seq[i]), None if pd.isna(course) else int(course), b["course_title"].iat[i], int(created[i]),
-                        b["rating"].iat[i])
-        if best is None:
-            return
-        state.update(best)
-        state.setTimeoutTimestamp(max(best[3] + ttl_ms + 1, watermark + 1))
-        yield row("admit", review_id, best)
-
-    return fn
-
-
-def admissions_query(reviews: DataFrame, out_path: str, checkpoint: str, ttl_days: int = TTL_DAYS,
-                     retract: bool = False, fraud_pct: int = routing.FRAUD_PCT,
-                     delay: str | None = None) -> DataStreamWriter:
-    """Admit each valid review once, on its first copy not expired on arrival.
+ADMITTED = T.StructType([T.StructField("id", T.LongType()), T.StructField("record_seq", T.LongType()), T.StructField("course_id", T.LongType()),
+                         T.StructField("course_title", T.StringType()), T.StructField("created", T.TimestampType()),
+                         T.StructField("rating", T.StringType())])
+RETRACTED = T.StructType([f for f in ADMITTED if f.name != "record_seq"])
+
 
-    The admitted copy is kept as state keyed by review id until arrival time
-    (the watermark) passes ``created + ttl``; then the state is dropped and,
-    with ``retract``, a retraction with a minus before the rating is emitted.
+def admissions_query(reviews: DataFrame, admitted: BatchLog, checkpoint: str, ttl_days: int = TTL_DAYS,
+                     fraud_pct: int = routing.FRAUD_PCT) -> DataStreamWriter:
+    """Admit each valid review once, on its first copy not expired on arrival.
 
-    ``delay`` is how far a log partition may lag behind the newest one. Without
-    retractions nothing waits for it, so it defaults to the whole ``ttl_days``; with
-    them it defaults to an hour, by which every retraction is late.
+    A copy is judged by its own arrival, and admissions are kept, so nothing depends on
+    how far a log partition lags behind the others.
     """
     valid = routing.valid_reviews(flatten_reviews(reviews), fraud_pct)
-    cols = valid.select("id", "record_seq", "course_id", "course_title", "created", "ingest_time", "rating")
-    delay = delay or (ARRIVAL_DELAY if retract else f"{ttl_days} days")
-    ship_package(reviews.sparkSession)
-    signed = (cols.withWatermark("ingest_time", delay).groupBy("id").applyInPandasWithState(
-        _admission_fn(ttl_days, retract), SIGNED_OUT, ADMIT_STATE, "append", GroupStateTimeout.EventTimeTimeout))
-    return _writer(signed, checkpoint).format("parquet").option("path", out_path)
+    narrow = valid.select("id", "record_seq", "course_id", "course_title", "created", "ingest_time", "rating")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = admitted.read_all(before=batch_id).select("id")
+        admitted.write(retention.dedup_recent(batch, ttl_days).join(known, "id", "left_anti"), batch_id)
 
-def signed_fold_query(signed: DataFrame, table: ServingTable, checkpoint: str) -> DataStreamWriter:
-    """Fold the admission/retraction stream into per-course statistics, upserted per batch."""
-    agg = stats.prepare(signed).groupBy("course_id").agg(*stats.stat_aggregates(("created", "id", "kind")))
+    return _writer(narrow, checkpoint).foreachBatch(write)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(stats.finish(batch), version=batch_id + 1)
 
-    return _writer(agg, checkpoint, "update").foreachBatch(upsert)
+def retract_expired(admitted: BatchLog, retracted: BatchLog, as_of: str, run: int, ttl_days: int = TTL_DAYS) -> None:
+    """Retract every admitted review that has left the trailing period at ``as_of`` and was not retracted before.
+
+    Run it on a schedule, with a ``run`` number that grows; repeating a run changes nothing.
+    """
+    gone = retention.expire_reviews(admitted.read_all(), as_of, ttl_days)
+    retracted.write(gone.join(retracted.read_all(before=run).select("id"), "id", "left_anti"), run)
+
+
+def refresh_trailing(admitted: BatchLog, retracted: BatchLog, table: ServingTable) -> None:
+    """Store the statistic of all admitted reviews that are not retracted."""
+    left = admitted.read_all().join(retracted.read_all().select("id"), "id", "left_anti")
+    table.replace(stats.fold(stats.prepare(left), order=("created", "id")))
 
 
 # --- recent statistic from daily panes --------------------------------------------------
@@ -375,6 +284,31 @@ def refresh_recent(panes: BatchLog, table: ServingTable, as_of: str, version: in
     table.upsert(refreshed, version=version)
 
 
+# --- the recent statistic after every review -------------------------------------------------
+
+RECENT_RECORD = T.StructType([T.StructField("record_seq", T.LongType()), *CHANGELOG_RECORD])
+BAD_CLOCK = T.StructType([T.StructField("record_seq", T.LongType()), T.StructField("id", T.LongType()), T.StructField("course_id", T.LongType()),
+                          T.StructField("created", T.TimestampType()), T.StructField("ingest_time", T.TimestampType())])
+
+
+def recent_changelog_query(reviews: DataFrame, out: BatchLog, cells: BatchLog, quarantine: BatchLog, checkpoint: str,
+                           fraud_pct: int = routing.FRAUD_PCT) -> DataStreamWriter:
+    """Publish the recent statistic of a review's course after each review, keyed by course id text.
+
+    ``cells`` keeps sums of what earlier batches brought. Reviews with a bad clock go to the quarantine.
+    """
+    valid = routing.valid_reviews(flatten_reviews(reviews), fraud_pct).select(
+        "record_seq", "id", "course_id", "course_title", "created", "ingest_time", "rating")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        quarantine.write(batch.where(sequence.bad_clock()), batch_id)
+        rows = materialize(recent_log.narrow(batch), "recent_rows")
+        out.write(recent_log.changelog(rows, cells.read_all(before=batch_id).drop("batch")), batch_id)
+        cells.write(recent_log.cells(rows), batch_id)
+
+    return _writer(valid, checkpoint).foreachBatch(write)
+
+
 # --- hopping windows ---------------------------------------------------------------------
 
 HOPPING = T.StructType([

@@ -76,3 +76,38 @@ def test_avro_round_trip_keeps_nulls_text_and_millis(spark):
     got = sorted(sinks.read_avro(spark, spath, sinks.STATISTIC_AVRO_SCHEMA).collect(), key=lambda r: r.course_id)
     assert [(r.course_id, r.count_reviews, r.last_review_time) for r in got] == [
         (1, 0, dt.datetime(2020, 1, 1)), (2, 3, dt.datetime(2020, 1, 1))]
+
+
+def test_files_of_a_failed_attempt_are_not_read(spark):
+    rows = spark.createDataFrame([_stat(i, 1) for i in range(5)], STATISTIC)
+    table = ServingTable(spark, work_path(spark, "t_failed"))
+    rows.write.parquet(f"{table.path}/v=1/attempt-lost")  # all files landed, but the writer was lost before it said so
+    assert not table.exists()
+    table.upsert(rows, version=1, writers=3)
+    assert table.read().count() == 5 and table.read().rdd.getNumPartitions() <= 3
+    log = BatchLog(spark, work_path(spark, "t_failed_log"), STATISTIC, ["course_id"])
+    rows.write.parquet(f"{log.path}/batch=7/attempt-lost")
+    log.write(rows, 7), log.write(rows, 7), log.write(rows, 8)
+    assert sorted(r.batch for r in log.read_all().collect()) == [7] * 5 + [8] * 5
+
+
+def test_statistics_merge_in_any_order(spark):
+    from starfold.operators import stats
+    day = lambda n: dt.datetime(2020, 1, n)
+    rows = [(1, "old", "4.0", day(1), 5, 1), (1, "new", "5.0", day(9), 6, 2), (1, "mid", "x", day(10), 7, 3), (1, "mid", "2.5", day(5), 8, 4), (2, "b", "3.0", day(2), 9, 5)]
+    df = spark.createDataFrame(rows, "course_id long, course_title string, rating string, created timestamp, id long, record_seq long")
+    prior = stats.as_partial(spark.createDataFrame([_stat(1, 3, "prior"), _stat(3, 1, "kept")], STATISTIC))
+    part = lambda *seqs: stats.partial_statistics(df.where(df.record_seq.isin(*seqs)))
+    results = [stats.merge_partials(prior, part(1, 2, 3, 4, 5)), stats.merge_partials(stats.merge_partials(prior, part(2, 5)), part(1, 3, 4)),
+               stats.merge_partials(part(4), stats.merge_partials(part(1), prior), part(2, 3, 5))]
+    first, *others = [sorted(map(str, stats.finish(r).collect())) for r in results]
+    assert others == [first, first]
+    assert {r.course_id: (r.course_title, r.count_reviews) for r in stats.finish(results[1]).collect()} == {1: ("new", 6), 2: ("b", 1), 3: ("kept", 1)}
+
+
+def test_fold_with_more_keys(spark):
+    from starfold.operators import stats
+    rows = [(1, "a", "4.0", dt.datetime(2020, 1, 1), 5, 1, "x"), (1, "b", "5.0", dt.datetime(2020, 1, 1), 6, 2, "x"), (1, "c", "1.0", dt.datetime(2020, 1, 3), 7, 3, "y")]
+    df = spark.createDataFrame(rows, "course_id long, course_title string, rating string, created timestamp, id long, record_seq long, country string")
+    got = stats.fold(stats.prepare(df), keys=("country", "course_id")).collect()
+    assert sorted((r.country, r.course_id, r.course_title, r.count_reviews) for r in got) == [("x", 1, "b", 2), ("y", 1, "c", 1)]

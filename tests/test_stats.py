@@ -124,12 +124,10 @@ def test_current_window_equals_hopping_filter(spark):
 
 def test_merge_in_any_split_equals_whole(spark):
     df = _random_reviews(spark)
-    whole = stats.lifetime_stats(df)
-    for cut in (50, 200, 399):
-        prior = stats.lifetime_stats(df.where(F.col("record_seq") < cut))
-        delta = stats.lifetime_stats(df.where(F.col("record_seq") >= cut))
-        merged = stats.merge_statistics(prior, delta).drop("course_title")
-        assert sorted(merged.collect()) == sorted(whole.drop("course_title").collect())
+    whole = sorted(stats.lifetime_stats(df).collect())
+    for cut in (50, 399):
+        parts = [stats.partial_statistics(df.where(c)) for c in (F.col("record_seq") < cut, F.col("record_seq") >= cut)]
+        assert sorted(stats.finish(stats.merge_partials(*parts)).collect()) == whole
 
 
 def test_signed_stats_law(spark):

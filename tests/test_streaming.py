@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starfold.operators import retention, routing, sequence, stats
-from starfold.schemas import read_table
+from starfold.operators import recent_log, retention, routing, sequence, stats
+from starfold.schemas import REVIEW_LOG, read_table
 from starfold.session import work_path
 from starfold.sources.review_log import flatten_reviews
-from starfold.sources.serving import ServingTable
+from starfold.sources.serving import BatchLog, ServingTable
 from starfold.streaming import jobs as sj
 from starfold.streaming import sources as ss
 
@@ -48,17 +52,25 @@ def test_lifetime_stream_with_restart_equals_batch(spark, small):
 def test_event_time_and_dedup_streams_equal_batch(spark, small):
     root, log = _land(spark, small)
     as_of = "2026-09-15 12:00:00"
-    sj.run_query(lambda: sj.event_time_query(ss.review_stream(spark, f"{root}/landing"), f"{root}/et",
-                                             f"{root}/ck_et", as_of).start())
-    streamed = spark.read.schema(sj.EVENT_TIME_OUT).parquet(f"{root}/et")
-    batch = sequence.event_time(log, as_of).select("record_seq", "log_partition", "event_time")
-    assert sorted(streamed.collect()) == sorted(batch.collect())
+    out = BatchLog(spark, f"{root}/et", sj.EVENT_TIME_OUT, ["record_seq"])
+    carried = BatchLog(spark, f"{root}/carried", sj.LAST_TIMES, ["log_partition"])
+    sj.run_query(lambda: sj.event_time_query(ss.review_stream(spark, f"{root}/landing"), out, carried, f"{root}/ck_et", as_of).start())
+    assert sorted(out.read_all().drop("batch").collect()) == sorted(sequence.event_time(log, as_of).collect())
+    admitted = BatchLog(spark, f"{root}/adm", sj.ADMITTED, ["id"])
+    start = lambda: sj.admissions_query(ss.review_stream(spark, f"{root}/landing"), admitted, f"{root}/ck_adm").start()
+    sj.run_query(start, stop_after_batches=1)
+    sj.run_query(start)
+    batch = retention.dedup_recent(routing.valid_reviews(flatten_reviews(log)))
+    assert sorted(admitted.read_all().select("record_seq", "id").collect()) == sorted(batch.select("record_seq", "id").collect())
 
-    sj.run_query(lambda: sj.admissions_query(ss.review_stream(spark, f"{root}/landing"), f"{root}/adm",
-                                             f"{root}/ck_adm").start())
-    admitted = spark.read.schema(sj.SIGNED_OUT).parquet(f"{root}/adm").select("record_seq", "id")
-    ref = retention.dedup_recent(routing.valid_reviews(flatten_reviews(log))).select("record_seq", "id")
-    assert sorted(admitted.collect()) == sorted(ref.collect())
+    retracted = BatchLog(spark, f"{root}/ret", sj.RETRACTED, ["id"])
+    table = ServingTable(spark, f"{root}/trailing")
+    for run, at in ((0, "2024-01-01 00:00:00"), (1, as_of), (1, as_of), (2, as_of)):
+        sj.retract_expired(admitted, retracted, at, run)
+    ids = [r.id for r in retracted.read_all().collect()]
+    assert len(ids) == len(set(ids)) == retention.expire_reviews(batch, as_of).count()
+    sj.refresh_trailing(admitted, retracted, table)
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, retention.trailing_stats(batch, as_of).collect()))
 
 
 def test_split_stream_exactly_once_across_restart(spark, small):
@@ -120,21 +132,65 @@ def test_recent_panes_stream_with_late_rows_equals_batch_refresh(spark, small):
         sequence.bad_clock()).count()
 
 
-def test_lagging_records_and_missing_courses_are_admitted(spark, small, tmp_path):
-    log = spark.read.parquet(f"{small}/review_events.parquet").withColumn("course", F.when(F.col("id") % 5 > 0, F.col("course")))
-    split = log.agg(F.expr("percentile_approx(ingest_time, 0.9)")).first()[0]
-    month = F.expr("INTERVAL 30 DAYS")  # records lag by two months at most, within the default of 90 days
-    recent = log.where(F.col("ingest_time").between(F.lit(split) - month, F.lit(split) + month))
-    landing = str(tmp_path / "landing")
-    for part in (F.col("ingest_time") > F.lit(split), F.col("ingest_time") <= F.lit(split)):  # the older records land last
-        recent.where(part).coalesce(1).write.mode("append").parquet(landing)
-        sj.run_query(lambda: sj.admissions_query(ss.review_stream(spark, landing), f"{tmp_path}/out", f"{tmp_path}/ck").start())
-    got = [r.id for r in spark.read.schema(sj.SIGNED_OUT).parquet(f"{tmp_path}/out").collect()]
-    want = retention.dedup_recent(routing.valid_reviews(flatten_reviews(recent))).collect()
-    assert sorted(got) == sorted(r.id for r in want) and len(got) > 5
+def _review(seq, partition, arrived, review_id, created, rating="4.0", course=(1, "C", "/c/")):
+    """A made-up log record."""
+    return (seq, partition, arrived, review_id, None, None, rating, created, created, ("T", "N", "D"), course)
+
+
+def test_a_partition_that_lags_a_day_loses_nothing(spark, tmp_path):
+    day = lambda d, h=0: dt.datetime(2020, 1, 1) + dt.timedelta(days=d, hours=h)
+    fast = [_review(i, 0, day(10 + i), i, day(10 + i)) for i in range(4)]
+    slow = [_review(10 + i, 1, day(9 + i), 10 + i, day(9 + i), course=None if i == 1 else (2, "D", "/d/")) for i in range(3)] + [_review(20, 1, day(12), 0, day(12))]
+    landing = f"{tmp_path}/landing"
+    for rows in (fast, slow):
+        spark.createDataFrame(rows, REVIEW_LOG).coalesce(1).write.mode("append").parquet(landing)
+    admitted = BatchLog(spark, f"{tmp_path}/admitted", sj.ADMITTED, ["id"])
+    sj.run_query(lambda: sj.admissions_query(ss.review_stream(spark, landing), admitted, f"{tmp_path}/ck", fraud_pct=0).start())
+    assert sorted(r.id for r in admitted.read_all().collect()) == [0, 1, 2, 3, 10, 11, 12]
+
+
+def _recent_records(rows):
+    """The recent changelog, row by row."""
+    good = [r for r in rows if r[7] <= r[2] + dt.timedelta(days=1) and r[6] != "N/A"]
+    out = {}
+    for r in good:
+        start = r[2].replace(hour=0, minute=0) - dt.timedelta(days=90)
+        inside = lambda s: start <= s[7] < start + dt.timedelta(days=91)
+        if inside(r):
+            held = [s for s in good if s[0] <= r[0] and s[10][0] == r[10][0] and inside(s)]
+            out[r[0]] = (str(r[10][0]), len(held), sum(float(s[6]) for s in held), sum(s[6] == "5.0" for s in held), max(s[7] for s in held),
+                         max(held, key=lambda s: (s[7], s[3], s[0]))[10][1])
+    return out
+
+
+def test_recent_changelog_equals_a_row_by_row_version(spark, tmp_path):
+    rng = random.Random(21)
+    rows = []
+    for seq in range(240):
+        # arrival days move on, at times back, and reviews come up to 200 days late
+        arrived = dt.datetime(2020, 1, 1) + dt.timedelta(days=seq // 2 + rng.choice([0, 0, 0, -3, 40]), hours=rng.randrange(24))
+        created = arrived - dt.timedelta(days=rng.choice([0, 0, 1, 60, 90, 91, 200, -1, -5]), hours=rng.randrange(20))
+        course = rng.choice([1, 1, 1, 2])
+        rows.append(_review(seq, 0, arrived, rng.randrange(200), created, rng.choice(["5.0", "4.5", "3.0", "N/A"]), (course, f"title {rng.randrange(5)}", "/")))
+    want = _recent_records(rows)
+    for name, cuts in (("one", [0, 240]), ("three", [0, 7, 130, 240])):
+        root = f"{tmp_path}/{name}"
+        for a, b in zip(cuts, cuts[1:]):
+            spark.createDataFrame(rows[a:b], REVIEW_LOG).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        out = BatchLog(spark, f"{root}/out", sj.RECENT_RECORD, ["record_seq"])
+        cells = BatchLog(spark, f"{root}/cells", T._parse_datatype_string(recent_log.CELL), ["course_id", "day", "arrived"])
+        held = BatchLog(spark, f"{root}/quarantine", sj.BAD_CLOCK, ["record_seq"])
+        start = lambda: sj.recent_changelog_query(ss.review_stream(spark, f"{root}/landing"), out, cells, held, f"{root}/ck", fraud_pct=0).start()
+        sj.run_query(start, stop_after_batches=1)
+        sj.run_query(start)
+        got = out.read_all().collect()
+        assert {r.record_seq: (r.record_key, r.count_reviews, r.sum_rating, r.count_five_stars, r.last_review_time, r.course_title) for r in got} == want
+        assert len(got) == len(want)
+        assert held.read_all().count() == sum(r[7] > r[2] + dt.timedelta(days=1) for r in rows)
 
 
 def test_a_stream_that_has_not_caught_up_raises(spark, small):
-    root, _ = _land(spark, small, n_files=3)
+    root, log = _land(spark, small)
+    admitted = BatchLog(spark, f"{root}/out", sj.ADMITTED, ["id"])
     with pytest.raises(TimeoutError):
-        sj.run_query(lambda: sj.admissions_query(ss.review_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ck").start(), timeout_s=0)
+        sj.run_query(lambda: sj.admissions_query(ss.review_stream(spark, f"{root}/landing"), admitted, f"{root}/ck").start(), timeout_s=0)
