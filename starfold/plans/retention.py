@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.operators import retention
+from starfold.operators.scan import materialize
 from starfold.plans.common import AS_OF, ROUTED_SQL, reviews, stat_select_sql, valid
+from starfold.session import work_path
+from starfold.sources.serving import ServingTable
 
 
 def review_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,15 +36,17 @@ def reverse_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signed_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Admissions and retractions feeding the trailing statistic."""
+    """Admissions and retractions feeding the trailing statistic, written and read back."""
     a = admitted(spark, tables_dir)
     log = retention.signed_event_log(a, retention.expire_reviews(a, AS_OF))
-    return log.select("id", "kind", "course_id", "created", "rating")
+    return materialize(log.select("id", "kind", "course_id", "created", "rating"), "signed_event_log")
 
 
 def trailing_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact trailing-90-day statistic per course over admitted reviews."""
-    return retention.trailing_stats(admitted(spark, tables_dir), AS_OF)
+    """Exact trailing-90-day statistic per course over admitted reviews, in a serving table of its own."""
+    table = ServingTable(spark, work_path(spark, "trailing_stats"))
+    table.create_if_missing(retention.trailing_stats(admitted(spark, tables_dir), AS_OF))
+    return table.read()
 
 
 def signed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.operators import sequence
+from starfold.operators.scan import materialize
 from starfold.plans.common import AS_OF, ROUTED_SQL, reviews, valid
+from starfold.session import work_path
+from starfold.sources.sinks import write_quarantine
 
 
 def event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,14 +17,16 @@ def event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid reviews that streaming hopping windows would miss."""
-    return sequence.late_data(valid(spark, tables_dir)).select("record_seq", "stream_time", "dropped")
+    """Valid reviews that streaming hopping windows would miss; those with a bad clock go to a quarantine table first."""
+    rows = materialize(valid(spark, tables_dir).select("record_seq", "log_partition", "id", "course_id", "created", "ingest_time"), "windowed_reviews")
+    write_quarantine(rows.where(sequence.bad_clock()), work_path(spark, "bad_clocks"))
+    return sequence.late_data(rows).select("record_seq", "stream_time", "dropped")
 
 
 def bad_clock_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid reviews dated more than a day after they reached the log."""
-    return valid(spark, tables_dir).where(sequence.bad_clock()).select(
-        "record_seq", "id", "course_id", "created", "ingest_time")
+    """Valid reviews dated more than a day after they reached the log, written and read back."""
+    bad = valid(spark, tables_dir).where(sequence.bad_clock())
+    return write_quarantine(bad.select("record_seq", "id", "course_id", "created", "ingest_time"), work_path(spark, "bad_clocks"))
 
 
 def running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,8 +36,8 @@ def running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stats_changelog_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lifetime statistic changelog keyed by course id text."""
-    return sequence.changelog_versions(valid(spark, tables_dir))
+    """The lifetime statistic changelog keyed by course id text, written and read back."""
+    return materialize(sequence.changelog_versions(valid(spark, tables_dir)), "lifetime_changelog")
 
 
 EVENT_TIME_SQL = """SELECT record_seq, log_partition,

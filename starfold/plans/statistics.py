@@ -6,12 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfold.operators import stats
+from starfold.operators.scan import materialize
 from starfold.plans.common import ROUTED_SQL, reviews, stat_select_sql, valid
+from starfold.session import work_path
+from starfold.sources.sinks import write_quarantine
 
 
 def lifetime_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lifetime statistic per course over valid reviews with a numeric rating."""
-    return stats.lifetime_stats(valid(spark, tables_dir))
+    """Lifetime statistic per course over valid reviews with a numeric rating; the others go to a quarantine table."""
+    rated = _rated(spark, tables_dir)
+    write_quarantine(stats.non_numeric(rated), work_path(spark, "rating_quarantine"))
+    return stats.fold(stats.numeric_only(rated))
+
+
+def _rated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the statistic needs of each valid review, stored, so that the log is read once."""
+    narrow = valid(spark, tables_dir).select("record_seq", "id", "course_id", "course_title", "created", "rating")
+    return materialize(stats.with_rating_parts(narrow), "rated_reviews")
 
 
 def star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,9 +46,9 @@ def latest_course_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid reviews the statistic leaves out, with the reason."""
-    return stats.non_numeric(stats.with_rating_parts(valid(spark, tables_dir))).select(
-        "record_seq", "id", "course_id", "rating", "reason")
+    """Valid reviews the statistic leaves out, with the reason, written and read back."""
+    bad = stats.non_numeric(stats.with_rating_parts(valid(spark, tables_dir)))
+    return write_quarantine(bad.select("record_seq", "id", "course_id", "rating", "reason"), work_path(spark, "rating_quarantine"))
 
 
 def rating_parts(spark: SparkSession, tables_dir: str) -> DataFrame:

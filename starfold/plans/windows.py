@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfold.operators import windows
 from starfold.plans.common import AS_OF, ROUTED_SQL, stat_select_sql, valid
+from starfold.session import work_path
+from starfold.sources.serving import ServingTable
 
 
 def recency_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,8 +36,11 @@ def recent_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_serving_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recent statistic for every course, quiet courses with zero counts."""
-    return windows.recent_serving_refresh(valid(spark, tables_dir), AS_OF)
+    """Recent serving table after an upsert of every course's statistic, quiet courses with zero counts."""
+    table = ServingTable(spark, work_path(spark, "recent_serving"))
+    table.create_if_missing()
+    table.upsert(windows.recent_serving_refresh(valid(spark, tables_dir), AS_OF))
+    return table.read()
 
 
 _START, _END = windows.current_window_bounds(AS_OF)
