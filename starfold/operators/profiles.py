@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.operators import routing
+from starfold.operators import routing, stats
+from starfold.operators.scan import Running, materialize, prefix_scan
 
 DAY_SECONDS = 86_400
 
@@ -61,3 +62,42 @@ def serving_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         (F.coalesce(F.col("f_count"), F.lit(0)) - F.coalesce(F.col("s_count"), F.lit(0))).cast("long").alias("count_diff"),
         (F.coalesce(F.col("f_sum"), F.lit(0.0)) - F.coalesce(F.col("s_sum"), F.lit(0.0))).alias("sum_diff"))
 
+
+
+def rating_turning_points(valid: DataFrame, order=stats.DEFAULT_ORDER, chunks: int | None = None) -> DataFrame:
+    """Per course, where the average rating before and after differ most for their lengths.
+
+    For each place the sum so far is compared with what the overall average would give; the
+    greatest gap marks the turn. ``strength`` relates it to chance. Courses whose ratings are all equal have none.
+    """
+    rated = stats.prepare(valid.select("course_id", "rating", *order)).select("course_id", "value", *order)
+    runs = materialize(prefix_scan(rated, ["course_id"], list(order), [Running("k", F.lit(1).cast("long")), Running("so_far", F.col("value"))], chunks)
+                       .select("course_id", "k", "so_far", "created"), "rating_runs")
+    totals = rated.groupBy("course_id").agg(F.count("*").alias("n"), F.sum("value").alias("total"), F.stddev_pop("value").alias("spread"))
+    gap = F.abs(F.col("n") * F.col("so_far") - F.col("k") * F.col("total"))
+    best = runs.join(totals, "course_id").where("k < n").groupBy("course_id").agg(
+        F.max(F.struct(gap.alias("gap"), (-F.col("k")).alias("back"), "so_far")).alias("turn")).where("turn.gap > 0")
+    turns = best.join(totals, "course_id").withColumn("before", -F.col("turn.back"))
+    following = runs.select("course_id", (F.col("k") - 1).alias("before"), F.col("created").alias("changed_at"))
+    after = F.col("n") - F.col("before")
+    return turns.join(following, ["course_id", "before"]).select(
+        "course_id", "changed_at", F.col("before").alias("reviews_before"), after.alias("reviews_after"),
+        (F.col("turn.so_far") / F.col("before")).alias("average_before"), ((F.col("total") - F.col("turn.so_far")) / after).alias("average_after"),
+        (F.col("turn.gap") / (F.col("n") * F.sqrt("n") * F.col("spread"))).alias("strength"))
+
+
+def copied_bursts(reviews: DataFrame, hours: int = 24, chunks: int | None = None) -> DataFrame:
+    """``record_seq``, ``id``, ``course_id``, ``created`` and ``burst`` of reviews that share their text with another review of the course.
+
+    Case, spaces, tabs and line ends do not matter. Reviews of one text belong to one burst while no more than
+    ``hours`` pass between one and the next; ``burst`` is the least place in the log among them.
+    """
+    text = F.regexp_replace(F.lower("content"), "[ \t\n\r]", "")
+    rows = reviews.select("record_seq", "id", "course_id", "created", text.alias("text")).where("text <> ''").withColumn("text", F.sha2("text", 256))
+    copied = rows.groupBy("course_id", "text").agg((F.min("id") < F.max("id")).alias("copied")).where("copied").drop("copied")
+    keys, order = ["course_id", "text"], ["created", "record_seq"]
+    shared = prefix_scan(rows.join(copied, keys), keys, order, [Running("before", F.col("created"), "last", include_current=False)], chunks)
+    opens = F.coalesce(F.col("created") > F.col("before") + F.expr(f"INTERVAL {int(hours)} HOURS"), F.lit(True)).cast("long")
+    numbered = materialize(prefix_scan(shared, keys, order, [Running("run", opens)], chunks), "bursts")
+    runs = numbered.groupBy(*keys, "run").agg(F.min("record_seq").alias("burst"), F.min("id").alias("_least"), F.max("id").alias("_most")).where("_least < _most")
+    return numbered.join(runs, [*keys, "run"]).select("record_seq", "id", "course_id", "created", "burst")

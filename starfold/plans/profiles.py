@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions.timestamps import instant
 from starfold.operators import profiles, stats
+from starfold.operators.scan import materialize
 from starfold.plans.common import ROUTED_SQL, SINCE, reviews, routed, stat_select_sql, valid
 from starfold.schemas import PARTIAL_STATISTIC, read_table
 from starfold.session import work_path
@@ -47,6 +48,23 @@ def incremental_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.finish(state.read())
 
 
+def rating_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each course's rating changed most over its life, and from what average to what."""
+    return profiles.rating_turning_points(valid(spark, tables_dir))
+
+
+def copied_review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of reviews with the same text on one course; those without a label are written as a list for moderators."""
+    labels = read_table(spark, tables_dir, "fraud_labels").select(F.col("review_id").alias("id"), "is_fraud")
+    copies = materialize(profiles.copied_bursts(reviews(spark, tables_dir)), "copied_reviews")
+    judged = materialize(copies.groupBy("burst", "course_id", "id").agg(F.min("created").alias("first"), F.max("created").alias("last"))
+                         .join(labels.withColumn("labelled", F.lit(True)), "id", "left"), "judged_copies")
+    judged.where("labelled IS NULL").select("burst", "course_id", "id").write.parquet(work_path(spark, "reviews_to_judge"))
+    return judged.groupBy(F.col("burst").alias("first_seq"), "course_id").agg(
+        F.count("*").alias("reviews"), F.min("first").alias("first_created"), F.max("last").alias("last_created"),
+        F.count_if(F.col("is_fraud") == 1).alias("labelled_fraud"), F.count_if(F.col("labelled").isNull()).alias("unlabelled"))
+
+
 COURSE_TITLE_HISTORY_SQL = """SELECT course.id AS course_id, course.title AS course_title,
   min(created) AS first_created, max(created) AS last_created, count(*) AS records
 FROM review_events GROUP BY course.id, course.title"""
@@ -98,3 +116,21 @@ SELECT course_id, course_title, CASE WHEN count_reviews <> 0 THEN sum_rating / c
   CAST(count_two_stars AS BIGINT) AS count_two_stars, CAST(count_one_star AS BIGINT) AS count_one_star,
   CAST(count_zero_star AS BIGINT) AS count_zero_star, last_review_time, sum_rating
 FROM m"""
+
+RATING_TURNING_POINTS_SQL = f"""WITH {ROUTED_SQL},
+r AS (SELECT course_id, created, value, row_number() OVER w AS k, sum(value) OVER w AS so_far, lead(created) OVER w AS changed_at FROM numeric_valid
+      WINDOW w AS (PARTITION BY course_id ORDER BY created, id, record_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+t AS (SELECT course_id, count(*) AS n, sum(value) AS total, stddev_pop(value) AS spread FROM numeric_valid GROUP BY course_id),
+g AS (SELECT *, abs(n * so_far - k * total) AS gap FROM r JOIN t USING (course_id) WHERE k < n)
+SELECT course_id, changed_at, k AS reviews_before, n - k AS reviews_after, so_far / k AS average_before, (total - so_far) / (n - k) AS average_after,
+  gap / (n * sqrt(n) * spread) AS strength
+FROM g WHERE gap > 0 QUALIFY row_number() OVER (PARTITION BY course_id ORDER BY gap DESC, k) = 1"""
+
+COPIED_REVIEW_BURSTS_SQL = """WITH t AS (
+  SELECT record_seq, id, course.id AS course_id, created, regexp_replace(lower(content), '[ \t\n\r]', '', 'g') AS text FROM review_events),
+b AS (SELECT *, coalesce(created > lag(created) OVER w + INTERVAL 24 HOURS, true) AS opens FROM t WHERE text <> ''
+      WINDOW w AS (PARTITION BY course_id, text ORDER BY created, record_seq)),
+s AS (SELECT *, sum(CAST(opens AS INT)) OVER (PARTITION BY course_id, text ORDER BY created, record_seq ROWS UNBOUNDED PRECEDING) AS run FROM b)
+SELECT min(record_seq) AS first_seq, course_id, count(DISTINCT id) AS reviews, min(created) AS first_created, max(created) AS last_created,
+  count(DISTINCT CASE WHEN is_fraud = 1 THEN id END) AS labelled_fraud, count(DISTINCT CASE WHEN review_id IS NULL THEN id END) AS unlabelled
+FROM s LEFT JOIN fraud_labels ON review_id = id GROUP BY course_id, text, run HAVING count(DISTINCT id) > 1"""

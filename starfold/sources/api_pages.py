@@ -98,7 +98,7 @@ def resolve_pages(pages: DataFrame) -> DataFrame:
     usable = (F.col("status") == 200) & F.col("body_object")
     return parsed.groupBy("course_id", "page", "page_size").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.sum((F.col("status") != 200).cast("long")).alias("failed_attempts"),
+        F.sum((~F.col("status").eqNullSafe(200)).cast("long")).alias("failed_attempts"),
         F.max(F.when(usable, F.col("fetch_id"))).alias("chosen_fetch_id"),
         F.sum((F.col("status") == 200).cast("long")).alias("_ok"),
     ).select("course_id", "page", "page_size", "attempts", "failed_attempts", "chosen_fetch_id",

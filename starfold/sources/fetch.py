@@ -1,13 +1,14 @@
 """Fetching planned pages from a paged review API, on the executors.
 
-Pages of a course are independent once the plan is known, so they are
-fetched in parallel (the plan is spread over tasks by course and page)
+A course stops at its first empty page in fetch order, so its later pages need
+not be asked for. Pages are fetched in waves: two pages of every course, then the
+next four, the next eight and so on, and only of courses that have not stopped. The
+pages of a wave are fetched in parallel, spread over tasks by course and page
 rather than one course per task. Each request is retried on a transport
 error or a non-200 status, up to ``max_attempts``, with a pause between
 tries. Every attempt is stored once as a raw response row before anything is
-derived from it, so no page is requested again. A course stops at its
-first empty page in fetch order: responses of later pages are dropped
-afterwards, as the sequential reader would never have asked for them.
+derived from it, so no page is requested again. Responses of the stopping wave
+that lie behind the stop are dropped.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import datetime as dt
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,7 +39,7 @@ RESPONSES = T.StructType([
     T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType()),
 ])
 
-Fetch = Callable[[dict], tuple[int, str | None]]
+Fetch = Callable[[dict], tuple[int | None, str | None]]
 
 
 def http_fetch(url_template: str, timeout_s: float = 30.0) -> Fetch:
@@ -92,15 +94,23 @@ def fetch_pages(plan: DataFrame, fetch: Fetch, max_attempts: int = MAX_ATTEMPTS,
     """
     ship_package(plan.sparkSession)
     n = tasks or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    spread = plan.repartition(n, "course_id", "page")
-    raw = materialize(spread.mapInPandas(_fetch_partition(fetch, max_attempts, pause_s), RESPONSES), "responses")
-    empty = raw.where((F.col("status") == 200) & _is_empty(F.col("body")))
-    stop = empty.groupBy("course_id").agg(F.min("fetch_order").alias("stop_order"))
+    good = F.coalesce(F.col("status") == 200, F.lit(False))  # no status when the connection broke
+    furthest = plan.agg(F.max("fetch_order")).first()[0] or 0
+    waves, stops, first = [], [], 1
+    while not waves or first <= furthest:
+        wave = plan.where(F.col("fetch_order").between(first, 2 * first))
+        if stops:
+            wave = wave.join(reduce(DataFrame.unionByName, stops), "course_id", "left_anti")
+        waves.append(materialize(wave.repartition(n, "course_id", "page").mapInPandas(_fetch_partition(fetch, max_attempts, pause_s), RESPONSES), "responses"))
+        stops.append(waves[-1].where(good & _is_empty(F.col("body"))).select("course_id"))
+        first = 2 * first + 1
+    raw = reduce(DataFrame.unionByName, waves)
+    stop = raw.where(good & _is_empty(F.col("body"))).groupBy("course_id").agg(F.min("fetch_order").alias("stop_order"))
     kept = (raw.join(stop, on="course_id", how="left")
                .where(F.col("stop_order").isNull() | (F.col("fetch_order") <= F.col("stop_order")))
                .drop("stop_order"))
     if not keep_failed:
-        failed = kept.groupBy("course_id", "page").agg(F.max(F.col("status") == 200).alias("good")).where("NOT good")
+        failed = kept.groupBy("course_id", "page").agg(F.max(good).alias("good")).where("NOT good")
         if (pages := failed.count()):
             example = failed.first()
             raise RuntimeError(f"{pages} pages failed {max_attempts} times, among them page {example.page} of course {example.course_id}")

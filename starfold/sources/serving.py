@@ -125,9 +125,11 @@ class ServingTable:
         write_once(df, f"{self.path}/v={version}")
 
     def upsert(self, updates: DataFrame, order: str | None = None, version: int | None = None,
-               writers: int | None = None) -> int:
+               writers: int | None = None, drop: DataFrame | None = None) -> int:
         """Replace rows by key with ``updates``; returns the version written, by at most ``writers`` tasks.
 
+        Rows with a key in ``drop`` go, unless they are updated.
+
         ``version`` pins the version number (a streaming batch id + 1): the base
         is then the newest version below it, which makes a replay idempotent.
         """
@@ -142,7 +144,8 @@ class ServingTable:
             vs = self.versions()
             version = vs[-1] + 1 if vs else 1
         base = self.read(before=version)
-        kept = base.join(updates.select(*self.key), on=self.key, how="left_anti")
+        gone = updates.select(*self.key) if drop is None else updates.select(*self.key).unionByName(drop.select(*self.key))
+        kept = base.join(gone, on=self.key, how="left_anti")
         # The base is always an older version than the one written; a version
         # already finished (a replayed batch) is left as it is.
         merged = kept.unionByName(updates)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starfold.functions.timestamps import utc_date
-from starfold.operators import recent_log, retention, routing, sequence, stats, windows
+from starfold.operators import recent_log, retention, routing, sequence, stats, versions, windows
 from starfold.operators.scan import materialize
 from starfold.schemas import STAT_COLUMNS, STATISTIC
 from starfold.sources import api_pages
@@ -211,6 +211,34 @@ def refresh_trailing(admitted: BatchLog, retracted: BatchLog, table: ServingTabl
     table.replace(stats.fold(stats.prepare(left), order=("created", "id")))
 
 
+# --- corrections for edited reviews -------------------------------------------------------
+
+CORRECTION = T.StructType([T.StructField("record_seq", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("id", T.LongType()),
+                           T.StructField("course_id", T.LongType()), T.StructField("rating", T.StringType())])
+VERSION = T.StructType([T.StructField("id", T.LongType()), T.StructField("record_seq", T.LongType()), T.StructField("modified", T.TimestampType()),
+                        T.StructField("course_id", T.LongType()), T.StructField("course_title", T.StringType()),
+                        T.StructField("created", T.TimestampType()), T.StructField("rating", T.StringType()), T.StructField("counts", T.BooleanType())])
+
+
+def edit_corrections_query(reviews: DataFrame, out: BatchLog, current: BatchLog, table: ServingTable, checkpoint: str,
+                           fraud_pct: int = routing.FRAUD_PCT) -> DataStreamWriter:
+    """Publish signed corrections so that each review counts once, in its latest version, and keep ``table`` at that statistic.
+
+    ``current`` keeps the current version of every review. Only courses with a new version are folded again.
+    """
+    copies = versions.counted_versions(flatten_reviews(reviews), fraud_pct)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes = materialize(versions.version_changes(batch, current.latest(before=batch_id)), "version_changes")
+        out.write(versions.signed_corrections(changes), batch_id)
+        current.write(versions.latest_review_version(changes), batch_id)
+        courses = changes.select(F.explode(F.array("course_id", "before.course_id")).alias("course_id")).where("course_id IS NOT NULL").distinct()
+        counted = current.latest(before=batch_id + 1).where("counts").join(courses, "course_id", "left_semi")
+        table.upsert(stats.fold(stats.prepare(counted)), version=batch_id + 1, drop=courses)
+
+    return _writer(copies, checkpoint).foreachBatch(write)
+
+
 # --- recent statistic from daily panes --------------------------------------------------
 
 PANE_DELTA = T.StructType([

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starfold.operators import recent_log, retention, routing, sequence, stats
+from starfold.operators import recent_log, retention, routing, sequence, stats, versions
 from starfold.schemas import REVIEW_LOG, read_table
 from starfold.session import work_path
 from starfold.sources.review_log import flatten_reviews
@@ -194,3 +194,33 @@ def test_a_stream_that_has_not_caught_up_raises(spark, small):
     admitted = BatchLog(spark, f"{root}/out", sj.ADMITTED, ["id"])
     with pytest.raises(TimeoutError):
         sj.run_query(lambda: sj.admissions_query(ss.review_stream(spark, f"{root}/landing"), admitted, f"{root}/ck").start(), timeout_s=0)
+
+
+def test_edit_corrections_add_up_to_latest_versions(spark, tmp_path):
+    rng = random.Random(9)
+    day = lambda n: dt.datetime(2020, 1, 1) + dt.timedelta(days=n)
+    rows = []
+    for seq in range(300):
+        if rows and rng.random() < 0.1:
+            rows.append((seq, *rng.choice(rows)[1:]))  # a redelivery
+            continue
+        review = list(_review(seq, 0, day(seq), rng.randrange(90), day(rng.randrange(9)), rng.choice(["5.0", "4.5", "N/A"]), (rng.randrange(4), f"t{seq}", "/")))
+        review[8] = day(rng.randrange(20))
+        rows.append(tuple(review))
+    for a, b in ((0, 11), (11, 200), (200, 300)):
+        spark.createDataFrame(rows[a:b], REVIEW_LOG).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    out = BatchLog(spark, f"{tmp_path}/out", sj.CORRECTION, ["record_seq", "kind"])
+    current = BatchLog(spark, f"{tmp_path}/current", sj.VERSION, ["id"])
+    table = ServingTable(spark, f"{tmp_path}/serving")
+    start = lambda: sj.edit_corrections_query(ss.review_stream(spark, f"{tmp_path}/landing"), out, current, table, f"{tmp_path}/ck", fraud_pct=50).start()
+    sj.run_query(start, stop_after_batches=1)
+    sj.run_query(start)
+    latest = routing.valid_reviews(versions.latest_review_version(flatten_reviews(spark.createDataFrame(rows, REVIEW_LOG))), 50)
+    want = stats.lifetime_stats(latest)
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, want.collect()))
+    signed = out.read_all().drop("batch").collect()
+    assert len({(r.record_seq, r.kind) for r in signed}) == len(signed) and {r.kind for r in signed} == {"add", "retract"}
+    for r in want.collect():
+        own = [x for x in signed if x.course_id == r.course_id]
+        assert sum(1 if x.kind == "add" else -1 for x in own) == r.count_reviews
+        assert sum(float(x.rating) for x in own) == r.sum_rating
