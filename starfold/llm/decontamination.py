@@ -151,4 +151,5 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     key = F.xxhash64("text")
     leaks = find_leaks(docs.select(key.alias("_text"), "text"), benchmark, "_text").select("_text").distinct()
-    return docs.join(leaks, key == F.col("_text"), "left_anti").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), key.alias("_text"))
+    return rows.join(leaks, "_text", "left_anti").select("document.*")

@@ -19,7 +19,9 @@ from starfold.session import ship_package
 
 DIMENSIONS = 1024
 #: Texts bound at once; a long text forms a group of its own.
-GROUP_CHARS = 200_000
+GROUP_CHARS, GROUP_TEXTS = 200_000, 1000
+#: Letter triples bound at once, so that memory does not grow with a text's variety.
+BLOCK = 4096
 PREDICTION = "lang_pred string, score double"
 
 
@@ -38,7 +40,7 @@ def _letter_vectors(points: np.ndarray) -> np.ndarray:
     """The fixed random vector of each code point."""
     lanes = np.arange(DIMENSIONS // 64, dtype=U64)
     bits = mix((points.astype(U64)[:, None] + U64(1)) * U64(0x9E3779B97F4A7C15) + lanes * U64(0xC2B2AE3D27D4EB4F))
-    return np.unpackbits(bits.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+    return np.unpackbits(bits.view(np.uint8), axis=1).view(np.int8) * np.int8(2) - np.int8(1)
 
 
 def profiles(texts: list[str]) -> np.ndarray:
@@ -47,7 +49,7 @@ def profiles(texts: list[str]) -> np.ndarray:
     start = 0
     while start < len(texts):
         end, size = start, 0
-        while end < len(texts) and (end == start or size + len(texts[end]) <= GROUP_CHARS):
+        while end < len(texts) and (end == start or size + len(texts[end]) <= GROUP_CHARS and end - start < GROUP_TEXTS):
             size += len(texts[end])
             end += 1
         out[start:end] = _bundle([_letters(t) for t in texts[start:end]])
@@ -66,10 +68,16 @@ def _bundle(texts: list[np.ndarray]) -> np.ndarray:
     inside = (owner[:-2] == owner[2:]) & (joined[1:-1] != 0)
     triples, owner = triples[inside], owner[:-2][inside]
     known, column = np.unique(triples, return_inverse=True)
-    counts = np.bincount(owner * len(known) + column, minlength=len(texts) * len(known)).reshape(len(texts), -1).astype(np.float32)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
     letters = _letter_vectors(alphabet)
-    bound = np.roll(letters, 2, axis=1)[known // (n * n)] * np.roll(letters, 1, axis=1)[known // n % n] * letters[known % n]
-    total = counts @ bound
+    total = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for first in range(0, len(known), BLOCK):
+        block = known[first:first + BLOCK]
+        here = slice(*np.searchsorted(column, [first, first + len(block)]))
+        counts = np.bincount(owner[here] * len(block) + column[here] - first, minlength=len(texts) * len(block)).reshape(len(texts), -1)
+        bound = np.roll(letters[block // (n * n)], 2, axis=1) * np.roll(letters[block // n % n], 1, axis=1) * letters[block % n]
+        total += counts.astype(np.float32) @ bound.astype(np.float32)
     return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)
 
 

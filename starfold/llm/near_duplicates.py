@@ -293,5 +293,5 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     key = F.xxhash64("text")
     gone = near_duplicates(docs.select("doc_id", "text", key.alias("_text")), hash_col="_text").where("NOT kept")
-    gone = gone.select(F.col("doc_id").alias("_doc"), "_text")
-    return docs.join(gone, (F.col("doc_id") == F.col("_doc")) & (key == F.col("_text")), "left_anti").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", key.alias("_text"))
+    return rows.join(gone, ["doc_id", "_text"], "left_anti").select("document.*")

@@ -78,3 +78,11 @@ def test_leaks_go_without_other_rows_of_their_id(spark):
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     docs = spark.createDataFrame([(1, item), (1, "clean"), (None, item), (None, "clean too"), (2, None)], "doc_id long, text string")
     assert {(r.doc_id, r.text) for r in d.without_leaks(docs, items).collect()} == {(1, "clean"), (None, "clean too"), (2, None)}
+
+
+def test_columns_with_clashing_names(spark):
+    text = "one two three four five six seven eight nine ten"
+    df = spark.createDataFrame([(1, text, "a", 1, 1), (2, text, "b", 2, 2), (3, "other words", "c", 3, 3)], "doc_id long, text string, _text string, _doc int, document int")
+    items = spark.createDataFrame([(1, "one two three four five six seven eight nine ten")], "item_id long, text string")
+    kept = d.without_leaks(df, items)
+    assert kept.columns == df.columns and [r._text for r in kept.orderBy("doc_id").collect()] == ["c"]

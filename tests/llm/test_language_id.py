@@ -1,5 +1,7 @@
 """Language identification: accuracy on held-out documents and odd rows."""
 
+import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -32,3 +34,27 @@ def test_profile_does_not_depend_on_the_group():
     for t, v in zip(texts, together):
         assert np.allclose(language_id.profiles([t])[0], v, atol=1e-5)
     assert np.allclose(together[0], together[3]) and not together[1].any()
+
+
+def test_profiles_equal_a_letter_by_letter_version():
+    rng = np.random.default_rng(5)
+    texts = ["".join(chr(c) for c in rng.integers(0x4E00, 0x9000, 6000)), "Ab, c!", "", "?", "the the end"]
+    for text, got in zip(texts, language_id.profiles(texts)):
+        points = [p if chr(p).isalpha() else 0 for p in map(ord, text.lower())]
+        points = [0] + [p for i, p in enumerate(points) if p or not i or points[i - 1]] + [0]
+        vector = {p: language_id._letter_vectors(np.array([p]))[0].astype(int) for p in set(points)}
+        want = sum((np.roll(vector[a], 2) * np.roll(vector[b], 1) * vector[c] for a, b, c in zip(points, points[1:], points[2:]) if b), np.zeros(1024))
+        want = want / max(np.linalg.norm(want), 1e-9)
+        assert np.allclose(want, got, atol=1e-5)
+
+
+def test_memory_does_not_grow_with_variety():
+    rng = random.Random(3)
+    short = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(20)) for _ in range(10_000)]
+    long = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(1_000_000))
+    for texts in (short, [long]):
+        tracemalloc.start()
+        language_id.profiles(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 500e6

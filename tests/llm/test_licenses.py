@@ -31,10 +31,18 @@ def test_wordings(spark):
             (4, "The source and use of binary forms", 0), (4, "The source and use of binary forms", 0), (None, "Mozilla Public License", 0)]
     df = spark.createDataFrame(rows, "doc_id long, text string, words int")
     got = {r.doc_id: (r.base_labels, r.labels, r.score > 0) for r in licenses.scan_licenses(df).collect()}
-    assert got == {1: ("", "bsd", True), 2: ("", "cc by", True), 3: ("gpl", "gpl,lgpl", True), 4: ("", "", False), None: ("", "mpl", True)}
+    assert got == {1: ("", "bsd", True), 2: ("", "cc by-nc", True), 3: ("gpl", "gpl,lgpl", True), 4: ("", "", False), None: ("", "mpl", True)}
     assert licenses.scan_licenses(df.limit(0)).count() == 0
 
 
+def test_variants_have_labels_of_their_own(spark):
+    texts = {"Licensed under CC BY 4.0": "cc by", "licensed under CC BY-NC-SA": "cc by-nc-sa", "licensed under cc-by-nd 3.0": "cc by-nd", "licensed under CC BY": "cc by",
+             "a Creative Commons Attribution-ShareAlike licence": "cc by-sa", "the GNU Affero General Public License": "agpl,gpl",
+             "This permission notice shall be included in all copies": "mit", "licensed under cc by nc. licensed under cc by.": "cc by,cc by-nc"}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(df).collect()} == dict(enumerate(texts.values()))
+
+
 def test_no_python_runs(spark, small):
     plan = licenses.scan_licenses(spark.read.parquet(f"{small}/documents.parquet"))._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)

@@ -101,3 +101,10 @@ def test_near_duplicates_go_without_other_rows_of_their_id(spark):
     docs = spark.createDataFrame([(1, text), (2, text + " more"), (2, "something else altogether, said once only"), (None, text)], "doc_id long, text string")
     kept = [(r.doc_id, r.text[:9]) for r in near_duplicates.without_near_duplicates(docs).collect()]
     assert sorted(kept, key=str) == [(1, text[:9]), (2, "something"), (None, text[:9])]
+
+
+def test_columns_with_clashing_names(spark):
+    text = "one two three four five six seven eight nine ten"
+    df = spark.createDataFrame([(1, text, "a", 1, 1), (2, text, "b", 2, 2), (3, "other words", "c", 3, 3)], "doc_id long, text string, _text string, _doc int, document int")
+    kept = near_duplicates.without_near_duplicates(df)
+    assert kept.columns == df.columns and [r._text for r in kept.orderBy("doc_id").collect()] == ["a", "c"]
