@@ -50,8 +50,9 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local run or a test) one temporary folder
-    per application is created and registered as its checkpoint folder.
+    When the setting is absent in a local run or a test, one temporary folder
+    per application is created and registered as its checkpoint folder; on a
+    cluster that is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None)
@@ -64,6 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         app = sc.applicationId
         root = _LOCAL_ROOTS.get(app)
         if root is None:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="starfold-")
             _LOCAL_ROOTS[app] = root
     if not sc.getCheckpointDir():
