@@ -32,6 +32,8 @@ BEST = 10
 CHUNK, CLUSTERS = 4096, 32
 #: Postings in one block of documents.
 BLOCK_POSTINGS = 1 << 14
+#: Different terms in one block of several documents; a block's summaries take the square of it.
+BLOCK_TERMS = 1 << 12
 
 _TERM = np.zeros(256, bool)
 _TERM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -129,6 +131,15 @@ class Block:
         return len(rows)
 
 
+def _halves(members: np.ndarray, terms: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Halve a group of documents until each part has few enough terms to be summarised, or is one document."""
+    if len(members) > 1 and len(np.unique(np.concatenate([terms[i] for i in members]))) > BLOCK_TERMS:
+        for part in np.array_split(members, 2):
+            yield from _halves(part, terms)
+    else:
+        yield members
+
+
 def blocks(docs: np.ndarray, terms: list[np.ndarray], values: list[np.ndarray], n_terms: int) -> Iterator[Block]:
     """Cluster documents around some of them and cut the clusters to blocks."""
     table = np.zeros((min(len(docs), CLUSTERS), n_terms), np.float32)
@@ -140,8 +151,9 @@ def blocks(docs: np.ndarray, terms: list[np.ndarray], values: list[np.ndarray],
     for c in np.unique(cluster):
         members = np.flatnonzero(cluster == c)
         full = np.cumsum(held[members]) // BLOCK_POSTINGS
-        for part in np.split(members, np.flatnonzero(np.diff(full)) + 1):
-            yield Block(docs[part], [terms[i] for i in part], [values[i] for i in part])
+        for group in np.split(members, np.flatnonzero(np.diff(full)) + 1):
+            for part in _halves(group, terms):
+                yield Block(docs[part], [terms[i] for i in part], [values[i] for i in part])
 
 
 def _search(queries: list[tuple[np.ndarray, np.ndarray]], n_terms: int, n_docs: int, all_terms: int, best: int):

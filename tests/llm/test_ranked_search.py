@@ -65,3 +65,13 @@ def test_blocks_are_skipped_only_below_the_best():
     full = np.array([7 * v[np.isin(t, query)].sum() for t, v in zip(terms, values)])
     assert best.docs[0].tolist() == np.lexsort((docs, -full))[:10].tolist()
     assert scored < 450
+
+
+def test_documents_with_many_terms_are_summarised_in_small_blocks(monkeypatch):
+    monkeypatch.setattr(ranked_search, "BLOCK_TERMS", 100)
+    rng = np.random.default_rng(5)
+    terms = [np.sort(rng.choice(2000, n, replace=False)) for n in [1500, 3, 3, 90, 5, 1200, *[40] * 30]]
+    values, docs = [np.full(len(t), 5) for t in terms], np.arange(len(terms))
+    cut = list(ranked_search.blocks(docs, terms, values, 2000))
+    assert sorted(np.concatenate([b.docs for b in cut]).tolist()) == docs.tolist()
+    assert all(len(b.docs) == 1 or len(b.terms) <= 100 for b in cut)
