@@ -48,6 +48,21 @@ def bad_clock(skew_days: int = CLOCK_SKEW_DAYS):
     return F.coalesce(F.col("created") > add_days(F.col("ingest_time"), skew_days), F.lit(False))
 
 
+def with_stream_time(rows: DataFrame, chunks: int | None = None, carried: DataFrame | None = None) -> DataFrame:
+    """Add ``stream_time``, the greatest ``created`` among earlier records of the same log partition
+    whose ``bad_clock`` is false.
+
+    ``carried`` holds it as ``last_time`` for the records before these.
+    """
+    scanned = prefix_scan(rows, ["log_partition"], ["record_seq"],
+                          [Running("stream_time", F.when(~F.col("bad_clock"), F.col("created")), "max",
+                                   include_current=False)], chunks)
+    if carried is None:
+        return scanned
+    return (scanned.join(carried.select("log_partition", "last_time"), "log_partition", "left")
+            .withColumn("stream_time", F.greatest("stream_time", "last_time")).drop("last_time"))
+
+
 def late_data(valid: DataFrame, window_days: int = WINDOW_DAYS, chunks: int | None = None) -> DataFrame:
     """Whether streaming hopping windows miss each valid review.
 
@@ -57,9 +72,7 @@ def late_data(valid: DataFrame, window_days: int = WINDOW_DAYS, chunks: int | No
     and bad-clock rows are reported as dropped.
     """
     narrow = valid.select("record_seq", "log_partition", "created", bad_clock().alias("bad_clock"))
-    scanned = prefix_scan(narrow, ["log_partition"], ["record_seq"],
-                          [Running("stream_time", F.when(~F.col("bad_clock"), F.col("created")), "max",
-                                   include_current=False)], chunks)
+    scanned = with_stream_time(narrow, chunks)
     last_end = add_days(utc_day_start(F.col("created")), window_days)
     dropped = F.col("bad_clock") | F.coalesce(F.col("stream_time") >= last_end, F.lit(False))
     return scanned.withColumn("dropped", dropped)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfold.operators import fraud_model as fm
 from starfold.operators import routing
+from starfold.operators.scan import materialize
 from starfold.plans.common import reviews
 from starfold.schemas import read_table
 from starfold.session import work_path
@@ -15,7 +16,7 @@ from starfold.sources.review_log import read_review_log
 
 def trained_scores(spark: SparkSession, tables_dir: str, model_path: str) -> tuple[DataFrame, DataFrame]:
     """Scores of every log row and of the training rows; the model is stored at ``model_path``."""
-    features = fm.review_features(reviews(spark, tables_dir))
+    features = materialize(fm.review_features(reviews(spark, tables_dir)).select("record_seq", "id", *fm.FEATURES), "review_features")
     labels = read_table(spark, tables_dir, "fraud_labels")
     training = fm.labelled(features, labels).where(~fm.is_holdout())
     model = fm.train(training)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfold.operators import routing, stats, versions
+from starfold.operators import stats, versions
 from starfold.plans.common import ROUTED_SQL, reviews, stat_select_sql
 
 
@@ -15,14 +15,14 @@ def duplicate_review_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_review_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last-edited version of every review."""
-    return versions.latest_review_version(reviews(spark, tables_dir)).select(
-        "id", "record_seq", "rating", "modified", "course_id")
+    columns = ["id", "record_seq", "rating", "modified", "course_id"]
+    return versions.latest_review_version(reviews(spark, tables_dir).select(*columns)).select(*columns)
 
 
 def lifetime_stats_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lifetime statistic counting each review once, in its latest version, when valid."""
-    latest = versions.latest_review_version(reviews(spark, tables_dir))
-    return stats.lifetime_stats(routing.valid_reviews(latest))
+    latest = versions.latest_review_version(versions.counted_versions(reviews(spark, tables_dir)))
+    return stats.lifetime_stats(latest.where("counts"))
 
 
 DUPLICATE_REVIEW_REPORT_SQL = """SELECT id, count(*) AS copies,

@@ -16,11 +16,13 @@ text: an integer stays bare ("5"), a decimal keeps at least one decimal
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.functions.timestamps import iso_instant
-from starfold.operators.scan import Running, prefix_scan
+from starfold.operators.scan import Running, materialize, prefix_scan
 
 PAGE_SIZE = 50
 PROBE_SIZE = 1
@@ -58,6 +60,11 @@ def _type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
+def _is_object(parsed: Column) -> Column:
+    body = F.btrim(F.col("body"), F.lit(" \t\r\n"))  # JSON allows white space around a value
+    return F.coalesce(parsed.isNotNull() & body.startswith("{") & body.endswith("}"), F.lit(False))
+
+
 def with_parsed_body(pages: DataFrame) -> DataFrame:
     """Add the parsed body and its checks.
 
@@ -65,12 +72,9 @@ def with_parsed_body(pages: DataFrame) -> DataFrame:
     ``has_results``  it holds a results array;
     ``parse_ok``     it also holds an integer count.
     """
-    body = F.btrim(F.col("body"), F.lit(" \t\r\n"))  # JSON allows white space around a value
-    v = F.try_parse_json(F.col("body"))
-    parsed = pages.withColumn("_v", v)
-    obj = (F.col("_v").isNotNull() & body.startswith("{") & body.endswith("}"))
+    parsed = pages.withColumn("_v", F.try_parse_json(F.col("body")))
     results = F.try_variant_get(F.col("_v"), "$.results", "array<variant>")
-    return (parsed.withColumn("body_object", F.coalesce(obj, F.lit(False)))
+    return (parsed.withColumn("body_object", _is_object(F.col("_v")))
                   .withColumn("_results", F.when(F.col("body_object"), results))
                   .withColumn("has_results", F.col("_results").isNotNull())
                   .withColumn("parse_ok", F.col("has_results") & F.coalesce(_type(F.col("_v"), "$.count") == F.lit("BIGINT"), F.lit(False))))
@@ -107,16 +111,24 @@ def resolve_pages(pages: DataFrame) -> DataFrame:
 
 
 def chosen_responses(pages: DataFrame, page_size: int | None = PAGE_SIZE) -> DataFrame:
-    """Only the usable response of each page (optionally of one page size)."""
+    """Only the usable response of each page (optionally of one page size).
+
+    Most pages answer once, and their bodies stay where they are read. Only those of pages that
+    answered several times are compared.
+    """
     if page_size is not None:
         pages = pages.where(F.col("page_size") == page_size)
-    parsed = with_parsed_body(pages.where(F.col("status") == 200)).where(F.col("body_object"))
-    # One parse per body, and the newest response kept by an aggregate that
-    # combines map-side, so a page fetched very many times is never one task.
+    answered = pages.where(F.col("status") == 200)
     keys = ["course_id", "page", "page_size"]
-    rest = [c for c in parsed.columns if c not in keys]
-    newest = parsed.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("fetch_id")).alias("_r"))
-    return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+    again = answered.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    once = answered.join(again, same, "left_anti")
+    # an aggregate that combines map-side, so a page fetched very many times is never one task
+    rest = [c for c in pages.columns if c not in keys]
+    newest = (answered.join(again, same, "left_semi").where(_is_object(F.try_parse_json("body")))
+              .groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("fetch_id")).alias("_r"))
+              .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]))
+    return with_parsed_body(once.unionByName(newest)).where(F.col("body_object"))
 
 
 # --- elements -----------------------------------------------------------------
@@ -210,16 +222,20 @@ def replay_order(reviews: DataFrame, chunks: int | None = None) -> DataFrame:
 
 def ingest(pages: DataFrame, page_size: int = PAGE_SIZE, title_from_content: bool = False,
            chunks: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Typed reviews of the chosen response of each page, and the quarantine."""
-    chosen = chosen_responses(pages, page_size)
-    fields = with_element_fields(explode_results(chosen))
+    """Typed reviews of the chosen response of each page, and the quarantine.
+
+    Bodies are parsed once, into a table of their elements that both results read.
+    """
+    # a body without results has one element, null
+    elements = chosen_responses(pages, page_size).select(
+        "fetch_id", "page", F.posexplode_outer(F.when(F.col("has_results"), F.col("_results"))).alias("position", "_e"), "has_results")
+    fields = with_element_fields(elements.where(F.col("position").isNotNull() | ~F.col("has_results"))).select(
+        "fetch_id", "page", F.col("position").cast("int").alias("position"), *REVIEW_COLUMNS,
+        F.when(F.col("has_results"), F.col("reason")).otherwise(UNPARSEABLE_BODY).alias("reason"))
+    fields = materialize(fields, "page_elements")
     reviews = reviews_from_elements(fields, title_from_content)
-    ordered = replay_order(reviews, chunks).select(*REVIEW_COLUMNS, "page", F.col("position").cast("int"),
-                                                   "replay_rank")
-    bodies = chosen.where(~F.col("has_results")).select(
-        "fetch_id", F.lit(None).cast("int").alias("position"), F.lit(UNPARSEABLE_BODY).alias("reason"))
-    bad = fields.where(F.col("reason").isNotNull()).select("fetch_id", F.col("position").cast("int"), "reason")
-    return ordered, bodies.unionByName(bad)
+    ordered = replay_order(reviews, chunks).select(*REVIEW_COLUMNS, "page", "position", "replay_rank")
+    return ordered, fields.where(F.col("reason").isNotNull()).select("fetch_id", "position", "reason")
 
 
 def refetch_plan(pages: DataFrame, page_size: int = PAGE_SIZE, chunks: int | None = None) -> DataFrame:

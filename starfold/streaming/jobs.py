@@ -339,38 +339,36 @@ def recent_changelog_query(reviews: DataFrame, out: BatchLog, cells: BatchLog, q
 
 # --- hopping windows ---------------------------------------------------------------------
 
-HOPPING = T.StructType([
-    T.StructField("course_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()), T.StructField("count_reviews", T.LongType()),
-    T.StructField("sum_rating", T.DoubleType()), T.StructField("average_rating", T.DoubleType()),
-    T.StructField("count_five_stars", T.LongType()), T.StructField("last_review_time", T.TimestampType()),
+WINDOW_SUMS = T.StructType([
+    T.StructField("course_id", T.LongType()), T.StructField("window_start", T.TimestampType()), T.StructField("count_reviews", T.LongType()),
+    T.StructField("sum_rating", T.DoubleType()), T.StructField("count_five_stars", T.LongType()), T.StructField("max_created", T.TimestampType()),
 ])
 
 
-def hopping_windows_query(reviews: DataFrame, out: BatchLog, checkpoint: str,
+def hopping_windows_query(reviews: DataFrame, sums: BatchLog, carried: BatchLog, checkpoint: str,
                           size_days: int = windows.WINDOW_DAYS, fraud_pct: int = routing.FRAUD_PCT) -> DataStreamWriter:
-    """All hopping windows per course, updated as reviews arrive, with no grace:
-    a review older than the watermark (the newest created seen) is dropped.
-    Bad-clock rows are filtered out first so one future date cannot close every
-    window; the pane stream and the batch quarantine job keep them.
+    """All daily hopping windows per course, updated as reviews arrive, with no grace.
+
+    A window closes once an earlier record of the same log partition is as new as its end; a late
+    review still counts in its other windows. Reviews with a bad clock are left out, so that one
+    future date cannot close every window. Each batch adds its ``sums``, which
+    ``hopping_windows`` reads; ``carried`` keeps the newest time per log partition.
     """
-    valid = routing.valid_reviews(flatten_reviews(reviews), fraud_pct)
-    clean = stats.prepare(valid.where(~sequence.bad_clock()))
-    agg = (clean.withWatermark("created", "0 seconds")
-                .groupBy("course_id", F.window("created", f"{size_days} days", "1 day"))
-                .agg(F.sum("sign").cast("long").alias("count_reviews"), F.sum("value").alias("sum_rating"),
-                     F.sum(F.when(F.col("magnitude") == F.lit("5.0"), F.col("sign")).otherwise(0)).cast("long")
-                     .alias("count_five_stars"),
-                     F.max("created").alias("max_created")))
+    valid = routing.valid_reviews(flatten_reviews(reviews), fraud_pct).select(
+        "record_seq", "log_partition", "course_id", "created", "rating", sequence.bad_clock().alias("bad_clock"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("course_id", F.col("window.start").alias("window_start"),
-                            F.col("window.end").alias("window_end"), "count_reviews", "sum_rating",
-                            stats.average().alias("average_rating"), "count_five_stars",
-                            stats.not_before_epoch(F.col("max_created")).alias("last_review_time"))
-        out.write(rows, batch_id)
+        newest = carried.read_all(before=batch_id).groupBy("log_partition").agg(F.max("last_time").alias("last_time"))
+        good = sequence.with_stream_time(batch, carried=newest).where("NOT bad_clock")
+        sums.write(windows.open_window_sums(good, size_days), batch_id)
+        carried.write(batch.where("NOT bad_clock").groupBy("log_partition").agg(F.max("created").alias("last_time")), batch_id)
+
+    return _writer(valid, checkpoint).foreachBatch(write)
+
 
-    return _writer(agg, checkpoint, "update").foreachBatch(write)
+def hopping_windows(sums: BatchLog, size_days: int = windows.WINDOW_DAYS) -> DataFrame:
+    """Statistic of every window over all batches so far."""
+    return windows.summed_windows(sums.read_all(), size_days)
 
 
 # --- page ingest -----------------------------------------------------------------------

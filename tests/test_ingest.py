@@ -128,3 +128,14 @@ def test_white_space_around_a_body_is_allowed(spark):
     text = json.dumps({"count": 1, "next": None, "previous": None, "results": [REVIEW]})
     pages = spark.createDataFrame([_page(i, [], raw=raw) for i, raw in enumerate([f"\r\n\t{text} \n", f"[{text}]", text[:-1]])], API_PAGES)
     assert [r.parse_ok for r in ap.with_parsed_body(pages).orderBy("fetch_id").collect()] == [True, False, False]
+
+
+def test_newest_complete_answer_of_each_page_counts(spark):
+    whole, cut = json.dumps({"count": 1, "results": [REVIEW]}), '{"count": 1, "resu'
+    rows = [_page(1, [], page=1, raw=whole), _page(2, [], page=1, raw=whole), _page(3, [], page=1, raw=cut), _page(4, [], page=1, status=500, raw=whole),
+            _page(5, [], page=2, raw='{"count": 1}'), _page(6, [], page=3, raw=cut), _page(7, [], page=4, raw='{"count": 1, "results": []}')]
+    pages = spark.createDataFrame(rows, API_PAGES)
+    assert sorted(r.fetch_id for r in ap.chosen_responses(pages).collect()) == [2, 5, 7]
+    reviews, bad = ap.ingest(pages)
+    assert [(r.page, r.position, r.id) for r in reviews.collect()] == [(1, 0, REVIEW["id"])]
+    assert [tuple(r) for r in bad.collect()] == [(5, None, ap.UNPARSEABLE_BODY)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starfold.operators import fraud_model as fm
 from starfold.operators import sketches, stats
 from starfold.plans import approx, model
-from starfold.plans.common import valid
+from starfold.plans.common import reviews, valid
 from starfold.schemas import read_table
 from starfold.session import work_path
 
@@ -26,7 +26,7 @@ def test_model_held_out_quality_and_split(spark, medium):
     share = scored.agg(F.avg((F.col("fraud_score") >= threshold).cast("double"))).first()[0]
     assert 0.02 <= share <= 0.10
     # identical copies share a score
-    spread = scored.groupBy("id", "title", "content", "rating", "created", "modified").agg(
+    spread = scored.select("record_seq", "fraud_score").join(reviews(spark, medium), "record_seq").groupBy("id", "title", "content", "rating", "created", "modified").agg(
         F.countDistinct("fraud_score").alias("k"))
     assert spread.where(F.col("k") > 1).count() == 0
 

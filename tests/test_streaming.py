@@ -89,18 +89,26 @@ def test_split_stream_exactly_once_across_restart(spark, small):
     assert out.select("record_seq").distinct().count() == log.count()
 
 
-def test_hopping_stream_single_batch_equals_batch(spark, small):
-    from starfold.operators import windows
-    from starfold.sources.serving import BatchLog
-
-    root, log = _land(spark, small, n_files=1)
-    out = BatchLog(spark, f"{root}/windows", sj.HOPPING, ["course_id", "window_start"])
-    sj.run_query(lambda: sj.hopping_windows_query(ss.review_stream(spark, f"{root}/landing"), out,
-                                                  f"{root}/ck").start())
+def test_hopping_stream_counts_reviews_in_open_windows_only(spark, small):
+    root, log = _land(spark, small)
+    sums = BatchLog(spark, f"{root}/windows", sj.WINDOW_SUMS, ["course_id", "window_start"])
+    carried = BatchLog(spark, f"{root}/carried", sj.LAST_TIMES, ["log_partition"])
+    start = lambda: sj.hopping_windows_query(ss.review_stream(spark, f"{root}/landing"), sums, carried, f"{root}/ck").start()
+    sj.run_query(start, stop_after_batches=2)
+    sj.run_query(start)
     valid = routing.valid_reviews(flatten_reviews(log)).where(~sequence.bad_clock())
-    ref = windows.hopping_stats(valid).select("course_id", "window_start", "count_reviews", "sum_rating")
-    got = out.latest().select("course_id", "window_start", "count_reviews", "sum_rating")
-    assert sorted(got.collect()) == sorted(ref.collect())
+    newest, expected = {}, {}
+    rows = stats.prepare(valid).select("record_seq", "sign").collect()
+    signs = {r.record_seq: r.sign for r in rows}
+    micros = lambda name: F.unix_micros(name).alias(name)
+    for r in valid.select("record_seq", "log_partition", "course_id", micros("created")).orderBy("record_seq").collect():
+        day = r.created // 86_400_000_000
+        for first in range(day - 90, day + 1):
+            if r.record_seq in signs and newest.get(r.log_partition, -1 << 62) < (first + 91) * 86_400_000_000:
+                expected[r.course_id, first] = expected.get((r.course_id, first), 0) + signs[r.record_seq]
+        newest[r.log_partition] = max(newest.get(r.log_partition, r.created), r.created)
+    got = sj.hopping_windows(sums).select("course_id", micros("window_start"), "count_reviews").collect()
+    assert {(r.course_id, r.window_start // 86_400_000_000): r.count_reviews for r in got} == expected
 
 
 def test_recent_panes_stream_with_late_rows_equals_batch_refresh(spark, small):
