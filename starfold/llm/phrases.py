@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm.bytehash import U64, Hashed, hashed_words, joined_texts, mix
-from starfold.operators.scan import materialize
+from starfold.operators.scan import Running, materialize, prefix_scan
 from starfold.session import ship_package
 
 LONGEST = 4
@@ -254,10 +254,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     kept = worst.join(inside, ["lang", "phrase"], "left").where(
         f"longer IS NULL OR cast(longer AS decimal(19, 0)) * 100 < cast(a AS decimal(19, 0)) * {ABSORBED_PERCENT}")
 
-    order = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
-    # the best of each part of a language first, so that no task ranks all its phrases
-    part = F.pmod(F.xxhash64("phrase"), F.lit(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))))
-    best = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= top)
-    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
+    ordered = kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", (-F.col("cut.score")).alias("_score"), (-F.col("a")).alias("_a"))
+    # no task ranks all phrases of a language
+    ranked = prefix_scan(ordered, ["lang"], ["_score", "_a", "phrase"], [Running("rank", F.lit(1).cast("long"))]).where(F.col("rank") <= top)
     totals = found.where("words = 0").select("lang", F.col("n_found").alias("n"))
-    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
