@@ -36,7 +36,11 @@ ROOM = 4
 #: Size of the bitmap of survivors that every task gets (16 MB).
 FILTER_BITS = 1 << 27
 #: Keys that a task collects before it sends them.
-HELD = 1 << 22
+HELD = 1 << 20
+#: Phrases with their texts that a task collects before it sends their counts.
+HELD_TEXTS = 1 << 17
+#: Bytes of text whose phrases one summary takes.
+BUCKET_BYTES = 1 << 24
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -124,10 +128,14 @@ class Summary:
         return self.keys[self.counts + self.missed >= self.least]
 
 
-def _survivors(docs: DataFrame, sizes: tuple[int, ...], least: int, known=None) -> DataFrame:
-    """Keys of all frequent phrases of these numbers of words; longer ones only where ``known`` holds their pairs."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _default_buckets(docs: DataFrame) -> int:
+    """Enough summaries for the bytes of all texts, so that none outgrows its task."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), -(-size // BUCKET_BYTES))
+
 
+def _summaries(sizes: tuple[int, ...], buckets: int, known=None):
+    """What a task sends of its documents: each phrase of these numbers of words with its count, in parts of about ``HELD``."""
     def summarise(batches):
         keys, counts, held = [], [], 0
         for batch in batches:
@@ -146,16 +154,22 @@ def _survivors(docs: DataFrame, sizes: tuple[int, ...], least: int, known=None)
                         k, c = np.unique(key[open_], return_counts=True)
                         keys.append(k), counts.append(c)
                         held += len(k)
-            if held > HELD:
-                k, c = _added(keys, counts)
-                if len(k) > HELD // 2:
-                    yield _packed(k, c, buckets)
-                    keys, counts, held = [], [], 0
-                else:
-                    keys, counts, held = [k], [c], len(k)
+                if held > HELD:
+                    k, c = _added(keys, counts)
+                    if len(k) > HELD // 2:
+                        yield _packed(k, c, buckets)
+                        keys, counts, held = [], [], 0
+                    else:
+                        keys, counts, held = [k], [c], len(k)
         if keys:
             yield _packed(*_added(keys, counts), buckets)
 
+    return summarise
+
+
+def _survivors(docs: DataFrame, sizes: tuple[int, ...], least: int, buckets: int, known=None) -> DataFrame:
+    """Keys of all frequent phrases of these numbers of words; longer ones only where ``known`` holds their pairs."""
+
     def merge(batches):
         summary = Summary(least)
         for batch in batches:
@@ -163,7 +177,7 @@ def _survivors(docs: DataFrame, sizes: tuple[int, ...], least: int, known=None)
                 summary.add(np.frombuffer(k.as_buffer(), U64), np.frombuffer(c.as_buffer(), np.int64))
         yield pa.RecordBatch.from_arrays([pa.array(summary.frequent().view(np.int64))], names=["key"])
 
-    return (docs.mapInArrow(summarise, "bucket int, keys binary, counts binary").repartition(buckets, "bucket")
+    return (docs.mapInArrow(_summaries(sizes, buckets, known), "bucket int, keys binary, counts binary").repartition(buckets, "bucket")
             .mapInArrow(merge, "key long"))
 
 
@@ -193,11 +207,17 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
-    short = materialize(_survivors(rows, (1, 2), least), "frequent_pairs")
+    buckets = _default_buckets(rows)
+    short = materialize(_survivors(rows, (1, 2), least, buckets), "frequent_pairs")
     pairs = spark.sparkContext.broadcast(bitmap(short))
-    long = materialize(_survivors(rows, tuple(range(3, LONGEST + 1)), least, pairs), "frequent_phrases")
+    long = materialize(_survivors(rows, tuple(range(3, LONGEST + 1)), least, buckets, pairs), "frequent_phrases")
     found = spark.sparkContext.broadcast(pairs.value | bitmap(long))
 
+    def packed(out):
+        phrase, lang, n, c = zip(*out.values())
+        return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(phrase, pa.string()), pa.array(n, pa.int32()), pa.array(c, pa.int64())],
+                                          names=["lang", "phrase", "words", "n_found"])
+
     def count(batches):
         for batch in batches:
             langs = batch["lang"].to_pylist()
@@ -218,10 +238,11 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
                         else:
                             phrase = b" ".join(lower[starts[j]:ends[j]] for j in range(i, i + n))
                             out[k, n] = [phrase.decode(), langs[doc[i]], n, c]
+                if len(out) > HELD_TEXTS:
+                    yield packed(out)
+                    out = {}
             if out:
-                phrase, lang, n, c = zip(*out.values())
-                yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(phrase, pa.string()), pa.array(n, pa.int32()), pa.array(c, pa.int64())],
-                                                 names=["lang", "phrase", "words", "n_found"])
+                yield packed(out)
 
     counted = rows.mapInArrow(count, "lang string, phrase string, words int, n_found long")
     return (counted.groupBy("lang", "phrase", "words").agg(F.sum("n_found").alias("n_found"))

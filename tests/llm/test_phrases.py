@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from starfold.llm import phrases
 
@@ -58,3 +59,23 @@ def test_summary_keeps_every_frequent_key():
     found = summary.frequent()
     assert set(range(500)) <= set(found.tolist()) and summary.missed < 30
     assert len(found) < 100_000
+
+
+def test_a_task_sends_its_phrases_in_parts(monkeypatch):
+    monkeypatch.setattr(phrases, "HELD", 1 << 16)
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(0, 1 << 40, 5_000))).encode() for _ in range(100)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 100, "text": texts})
+    sent = {}
+    for part in phrases._summaries((1, 2), 3)([batch]):
+        sizes = [len(k) // 8 for k in part["keys"].to_pylist()]
+        assert sum(sizes) < 700_000  # all phrases of the batch are a million
+        for k, c in zip(part["keys"].to_pylist(), part["counts"].to_pylist()):
+            for key, n in zip(np.frombuffer(k, np.uint64).tolist(), np.frombuffer(c, np.int64).tolist()):
+                sent[key] = sent.get(key, 0) + n
+    assert sum(sent.values()) == 100 * (5_000 + 4_999)
+
+
+def test_summaries_grow_in_number_with_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BUCKET_BYTES", 100)
+    assert phrases._default_buckets(spark.createDataFrame([("x" * 5_000,), (None,)], "text string")) == 50
