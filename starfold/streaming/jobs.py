@@ -340,7 +340,7 @@ def recent_changelog_query(reviews: DataFrame, out: BatchLog, cells: BatchLog, q
 # --- hopping windows ---------------------------------------------------------------------
 
 WINDOW_SUMS = T.StructType([
-    T.StructField("course_id", T.LongType()), T.StructField("window_start", T.TimestampType()), T.StructField("count_reviews", T.LongType()),
+    T.StructField("course_id", T.LongType()), T.StructField("first", T.LongType()), T.StructField("last", T.LongType()), T.StructField("count_reviews", T.LongType()),
     T.StructField("sum_rating", T.DoubleType()), T.StructField("count_five_stars", T.LongType()), T.StructField("max_created", T.TimestampType()),
 ])
 

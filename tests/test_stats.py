@@ -215,3 +215,13 @@ def test_signed_event_log_folds_to_trailing_stats(spark):
     trailing = retention.trailing_stats(admitted, as_of)
     cols = ["course_id", "count_reviews", "sum_rating", "count_five_stars", "count_four_stars"]
     assert sorted(folded.select(*cols).collect()) == sorted(trailing.select(*cols).collect())
+
+
+def test_more_windows_are_spread_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(windows, "TASK_PANES", 10)
+    sums = spark.range(400).selectExpr("id AS course_id", "0L AS first", "90L AS last", "1L AS count_reviews", "5D AS sum_rating",
+                                       "1L AS count_five_stars", "timestamp_seconds(id) AS max_created")
+    totals = windows.summed_windows(sums)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(course_id" in plan and ", 40)" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert totals.count() == 400 * 91
