@@ -232,3 +232,10 @@ def test_edit_corrections_add_up_to_latest_versions(spark, tmp_path):
         own = [x for x in signed if x.course_id == r.course_id]
         assert sum(1 if x.kind == "add" else -1 for x in own) == r.count_reviews
         assert sum(float(x.rating) for x in own) == r.sum_rating
+
+
+def test_a_batch_stores_one_sum_for_all_open_windows_of_a_day(spark):
+    from starfold.operators import windows
+
+    rows = spark.range(50).selectExpr("1L AS course_id", "'5.0' AS rating", "timestamp_seconds(86400 * 100 + id) AS created", "timestamp_seconds(86400 * 110) AS stream_time")
+    assert [(r.first, r.last, r.count_reviews) for r in windows.open_window_sums(rows).collect()] == [(20, 100, 50)]
