@@ -57,12 +57,18 @@ def changelog(rows: DataFrame, earlier: DataFrame | None = None, days: int = WIN
     known = own if earlier is None else own.unionByName(earlier)
     ends = rows.where(_in_window("day", "arrived", days)).groupBy("course_id", F.col("arrived").alias("end")).agg(
         F.min("record_seq").alias("from_seq"), F.max("record_seq").alias("to_seq"))
-    # joined on course and day, so a course with many reviews is spread over its days
-    wanted = ends.withColumn("day", F.explode(F.sequence(F.date_sub("end", days - 1), F.col("end"))))
-    met = materialize(known.join(wanted, ["course_id", "day"]).where("first_seq <= to_seq"), "recent_windows")
-    before = met.where("last_seq < from_seq").groupBy("course_id", "end").agg(*_merged())
+    # joined on course and period, so a course with many reviews is spread over time; a window touches two periods
+    period = lambda day: F.floor(F.unix_date(day) / F.lit(days))
+    wanted = ends.withColumn("period", F.explode(F.array_distinct(F.array(period(F.date_sub("end", days - 1)), period(F.col("end"))))))
 
-    followed = rows.join(met.where("last_seq >= from_seq").select("course_id", "day", "arrived", "end"), ["course_id", "day", "arrived"])
+    def met(cells: DataFrame) -> DataFrame:
+        return (cells.withColumn("period", period(F.col("day"))).join(wanted, ["course_id", "period"])
+                .where(_in_window("day", "end", days) & (F.col("first_seq") <= F.col("to_seq"))))
+
+    before = met(known).where("last_seq < from_seq").groupBy("course_id", "end").agg(*_merged())
+    current = met(own.select("course_id", "day", "arrived", "first_seq", "last_seq")).where("last_seq >= from_seq")
+
+    followed = rows.join(current.select("course_id", "day", "arrived", "end"), ["course_id", "day", "arrived"])
     specs = [*[Running(f"run_{c}", F.col(c)) for c in stats.ADDITIVE_COLUMNS], Running("run_max_created", F.col("max_created"), "max"), Running("run_top", F.col("top"), "max")]
     runs = prefix_scan(followed, ["course_id", "end"], ["record_seq"], specs).where("arrived = end")
     out = runs.select("record_seq", "course_id", "end", *[s.name for s in specs]).join(before, ["course_id", "end"], "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starfold.operators import recent_log, retention, routing, sequence, stats, versions
+from starfold.operators.scan import materialize
 from starfold.schemas import REVIEW_LOG, read_table
 from starfold.session import work_path
 from starfold.sources.review_log import flatten_reviews
@@ -239,3 +240,19 @@ def test_a_batch_stores_one_sum_for_all_open_windows_of_a_day(spark):
 
     rows = spark.range(50).selectExpr("1L AS course_id", "'5.0' AS rating", "timestamp_seconds(86400 * 100 + id) AS created", "timestamp_seconds(86400 * 110) AS stream_time")
     assert [(r.first, r.last, r.count_reviews) for r in windows.open_window_sums(rows).collect()] == [(20, 100, 50)]
+
+
+def test_recent_changelog_stores_no_more_than_its_reviews(spark, monkeypatch):
+    stored = []
+
+    def counted(df, name):
+        stored.append((name, (table := materialize(df, name)).count()))
+        return table
+
+    monkeypatch.setattr(recent_log, "materialize", counted)
+    # one made-up review a day, so each stands in the windows of many days
+    reviews = spark.range(60).selectExpr("id AS record_seq", "id", "1L AS course_id", "'t' AS course_title", "timestamp_seconds(86400 * id) AS created",
+                                         "timestamp_seconds(86400 * id) AS ingest_time", "'5.0' AS rating")
+    records = recent_log.changelog(materialize(recent_log.narrow(reviews), "rows"))
+    assert sorted(r.count_reviews for r in records.collect()) == list(range(1, 61))
+    assert stored and all(n <= 60 for _, n in stored)
