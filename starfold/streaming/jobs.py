@@ -78,6 +78,15 @@ def _writer(df: DataFrame, checkpoint: str, mode: str = "append") -> DataStreamW
               .trigger(availableNow=True))
 
 
+def _stored_batches(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Call ``write`` with every micro-batch, stored first.
+
+    Each use of a batch reads its source and computes its columns again, the hash of the whole review
+    among them. So select the needed columns, and a batch costs that once, however often it is used.
+    """
+    return _writer(df, checkpoint).foreachBatch(lambda batch, batch_id: write(materialize(batch, "micro_batch"), batch_id))
+
+
 # --- split -----------------------------------------------------------------------
 
 def routed_stream(reviews: DataFrame, fraud_pct: int = routing.FRAUD_PCT) -> DataFrame:
@@ -272,14 +281,15 @@ def recent_panes_query(reviews: DataFrame, panes: BatchLog, quarantine: BatchLog
     late still lands in its day: nothing in the window is lost to lateness.
     A replayed batch overwrites its own delta folder.
     """
-    valid = routing.valid_reviews(flatten_reviews(reviews), fraud_pct)
+    valid = routing.valid_reviews(flatten_reviews(reviews), fraud_pct).select(
+        "record_seq", "id", "course_id", "course_title", "created", "ingest_time", "rating")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         bad = sequence.bad_clock()
         quarantine.write(batch.where(bad).select(*quarantine.schema.names), batch_id)
         panes.write(pane_deltas(batch.where(~bad)), batch_id)
 
-    return _writer(valid, checkpoint).foreachBatch(write)
+    return _stored_batches(valid, checkpoint, write)
 
 
 def merged_panes(panes: BatchLog) -> DataFrame:
@@ -334,7 +344,7 @@ def recent_changelog_query(reviews: DataFrame, out: BatchLog, cells: BatchLog, q
         out.write(recent_log.changelog(rows, cells.read_all(before=batch_id).drop("batch")), batch_id)
         cells.write(recent_log.cells(rows), batch_id)
 
-    return _writer(valid, checkpoint).foreachBatch(write)
+    return _stored_batches(valid, checkpoint, write)
 
 
 # --- hopping windows ---------------------------------------------------------------------

@@ -256,3 +256,31 @@ def test_recent_changelog_stores_no_more_than_its_reviews(spark, monkeypatch):
     records = recent_log.changelog(materialize(recent_log.narrow(reviews), "rows"))
     assert sorted(r.count_reviews for r in records.collect()) == list(range(1, 61))
     assert stored and all(n <= 60 for _, n in stored)
+
+
+@pytest.mark.parametrize("name", ["panes", "changelog"])
+def test_a_batch_is_computed_once(spark, tmp_path, name):
+    # made-up reviews of 40 days, in two files
+    rows = [_review(i, 0, dt.datetime(2020, 1, 1) + dt.timedelta(days=i), i, dt.datetime(2020, 1, 1) + dt.timedelta(days=i)) for i in range(40)]
+    for part in (rows[:20], rows[20:]):
+        spark.createDataFrame(part, REVIEW_LOG).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(rating):
+        read.add(1)
+        return rating
+
+    reviews = ss.review_stream(spark, f"{tmp_path}/landing").withColumn("rating", F.udf(seen, "string").asNondeterministic()("rating"))
+    log = lambda folder, schema, *key: BatchLog(spark, f"{tmp_path}/{folder}", schema, key)
+    bad, checkpoint = log("bad", sj.BAD_CLOCK, "record_seq"), f"{tmp_path}/ck"
+    query = {
+        "panes": lambda: sj.recent_panes_query(reviews, log("panes", sj.PANE_DELTA, "course_id", "day"), bad, checkpoint),
+        "changelog": lambda: sj.recent_changelog_query(reviews, log("out", sj.RECENT_RECORD, "record_seq"),
+                                                       log("cells", T._parse_datatype_string(recent_log.CELL), "course_id", "day", "arrived"), bad, checkpoint),
+        "edits": lambda: sj.edit_corrections_query(reviews, log("out", sj.CORRECTION, "record_seq", "kind"), log("current", sj.VERSION, "id"),
+                                                   ServingTable(spark, f"{tmp_path}/serving"), checkpoint),
+        "hopping": lambda: sj.hopping_windows_query(reviews, log("sums", sj.WINDOW_SUMS, "course_id", "first", "last"),
+                                                    log("carried", sj.LAST_TIMES, "log_partition"), checkpoint),
+    }[name]
+    sj.run_query(lambda: query().start())
+    assert read.value == 40
