@@ -238,14 +238,15 @@ def edit_corrections_query(reviews: DataFrame, out: BatchLog, current: BatchLog,
     copies = versions.counted_versions(flatten_reviews(reviews), fraud_pct)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(versions.version_changes(batch, current.latest(before=batch_id)), "version_changes")
+        known = materialize(current.latest(before=batch_id).join(batch.select("id"), "id", "left_semi"), "known_versions")
+        changes = materialize(versions.version_changes(batch, known), "version_changes")
         out.write(versions.signed_corrections(changes), batch_id)
         current.write(versions.latest_review_version(changes), batch_id)
         courses = changes.select(F.explode(F.array("course_id", "before.course_id")).alias("course_id")).where("course_id IS NOT NULL").distinct()
         counted = current.latest(before=batch_id + 1).where("counts").join(courses, "course_id", "left_semi")
         table.upsert(stats.fold(stats.prepare(counted)), version=batch_id + 1, drop=courses)
 
-    return _writer(copies, checkpoint).foreachBatch(write)
+    return _stored_batches(copies, checkpoint, write)
 
 
 # --- recent statistic from daily panes --------------------------------------------------

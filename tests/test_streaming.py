@@ -258,7 +258,7 @@ def test_recent_changelog_stores_no_more_than_its_reviews(spark, monkeypatch):
     assert stored and all(n <= 60 for _, n in stored)
 
 
-@pytest.mark.parametrize("name", ["panes", "changelog", "hopping"])
+@pytest.mark.parametrize("name", ["panes", "changelog", "edits", "hopping"])
 def test_a_batch_is_computed_once(spark, tmp_path, name):
     # made-up reviews of 40 days, in two files
     rows = [_review(i, 0, dt.datetime(2020, 1, 1) + dt.timedelta(days=i), i, dt.datetime(2020, 1, 1) + dt.timedelta(days=i)) for i in range(40)]
