@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starfold.llm.bytehash import U64, Hashed, hashed_words, joined_texts, mix
 from starfold.operators.scan import Running, materialize, prefix_scan
-from starfold.session import ship_package
+from starfold.session import ship_package, small_batches
 
 LONGEST = 4
 LEAST = 30
@@ -208,9 +208,10 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     ship_package(spark)
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
     buckets = _default_buckets(rows)
-    short = materialize(_survivors(rows, (1, 2), least, buckets), "frequent_pairs")
-    pairs = spark.sparkContext.broadcast(bitmap(short))
-    long = materialize(_survivors(rows, tuple(range(3, LONGEST + 1)), least, buckets, pairs), "frequent_phrases")
+    with small_batches(spark):
+        short = materialize(_survivors(rows, (1, 2), least, buckets), "frequent_pairs")
+        pairs = spark.sparkContext.broadcast(bitmap(short))
+        long = materialize(_survivors(rows, tuple(range(3, LONGEST + 1)), least, buckets, pairs), "frequent_phrases")
     found = spark.sparkContext.broadcast(pairs.value | bitmap(long))
 
     def packed(out):

@@ -76,6 +76,26 @@ def test_a_task_sends_its_phrases_in_parts(monkeypatch):
     assert sum(sent.values()) == 100 * (5_000 + 4_999)
 
 
+def test_tasks_get_long_texts_in_small_batches(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    summaries = phrases._summaries
+
+    def counted(*args):
+        summarise = summaries(*args)
+
+        def run(batches):
+            batches = list(batches)
+            seen.add(len(batches))
+            yield from summarise(iter(batches))
+
+        return run
+
+    monkeypatch.setattr(phrases, "_summaries", counted)
+    docs = spark.range(0, 240, 1, 1).selectExpr("repeat(concat('a', id, ' '), 20000) AS text", "'en' AS lang")  # 22 MB
+    phrases.frequent_phrases(docs)
+    assert seen.value >= 2 * 5  # both summaries
+
+
 def test_summaries_grow_in_number_with_the_texts(spark, monkeypatch):
     monkeypatch.setattr(phrases, "BUCKET_BYTES", 100)
     assert phrases._default_buckets(spark.createDataFrame([("x" * 5_000,), (None,)], "text string")) == 50
