@@ -9,8 +9,10 @@ many different ones to count them all, and only those found ``LEAST`` times matt
    below ``LEAST``, so every frequent phrase survives. Tasks send summaries of their own documents, which merge.
 2. **Growing phrases.** A phrase is frequent only if the pairs in it are. So words and pairs are
    summarised first, and longer phrases only where all their pairs survived.
-3. **Exact counts.** A second reading counts the survivors as text. What survived is known to the
+3. **Exact counts.** A second reading counts the survivors by key. What survived is known to the
    tasks from a bitmap of fixed size: a false hit only costs a count that is dropped later.
+4. **Texts.** Each count names one document that holds the phrase. Only these documents are read for the
+   wording, so a phrase found in a million documents is written out once.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.llm.bytehash import U64, Hashed, hashed_words, joined_texts, mix
+from starfold.llm.bytehash import U64, Hashed, hashed_words, joined_texts, mix, word_bounds
 from starfold.operators.scan import Running, materialize, prefix_scan
 from starfold.session import ship_package, small_batches
 
@@ -37,8 +39,6 @@ ROOM = 4
 FILTER_BITS = 1 << 27
 #: Keys that a task collects before it sends them.
 HELD = 1 << 20
-#: Phrases with their texts that a task collects before it sends their counts.
-HELD_TEXTS = 1 << 17
 #: Bytes of text whose phrases one summary takes.
 BUCKET_BYTES = 1 << 24
 
@@ -70,24 +70,53 @@ def _longer(keys: np.ndarray, words: np.ndarray, n: int) -> np.ndarray:
     return mix(keys[:len(words) - n + 1] * _STEP + words[n - 1:])
 
 
-def _packed(keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Summary of one task as a row per bucket."""
+def _packed(buckets: int, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """What one task found, as a row per bucket."""
     bucket = (keys % U64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
-    keys, counts, bucket = keys[order], counts[order].astype(np.int64), bucket[order]
+    bucket = bucket[order]
     at = np.flatnonzero(np.diff(bucket, prepend=-1))
     to = np.append(at[1:], len(bucket))
-    return pa.RecordBatch.from_arrays([pa.array(bucket[at]), pa.array([keys[a:b].tobytes() for a, b in zip(at, to)], pa.binary()),
-                                       pa.array([counts[a:b].tobytes() for a, b in zip(at, to)], pa.binary())], names=["bucket", "keys", "counts"])
+    columns = {name: column[order] for name, column in {"keys": keys, **values}.items()}
+    return pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[at]), **{
+        name: pa.array([column[a:b].tobytes() for a, b in zip(at, to)], pa.binary()) for name, column in columns.items()}})
 
 
-def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each key once, with the sum of its counts."""
-    k, c = np.concatenate(keys), np.concatenate(counts)
+def _once(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once, the order that sorts all of them, and where each one starts in it."""
+    k = np.concatenate(keys)
     order = np.argsort(k)
-    k, c = k[order], c[order]
+    k = k[order]
     first = np.flatnonzero(np.append(True, k[1:] != k[:-1])) if len(k) else np.empty(0, np.int64)
-    return k[first], np.add.reduceat(c, first) if len(k) else c
+    return k[first], order, first
+
+
+def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, with the sum of its counts."""
+    k, order, first = _once(keys)
+    c = np.concatenate(counts)[order]
+    return k, np.add.reduceat(c, first) if len(k) else c
+
+
+class Tally:
+    """Exact counts of keys, each with the smallest number of a document that holds it."""
+
+    def __init__(self):
+        self.parts, self.held, self.merged = [], 0, 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray, docs: np.ndarray) -> None:
+        self.parts.append((keys, counts, docs))
+        self.held += len(keys)
+        if self.held > 2 * max(self.merged, 1 << 16):
+            self.merge()
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, counts, docs = zip((np.empty(0, U64), np.empty(0, np.int64), np.empty(0, np.int64)), *self.parts)
+        k, order, first = _once(keys)
+        if len(k):
+            self.parts = [(k, np.add.reduceat(np.concatenate(counts)[order], first), np.minimum.reduceat(np.concatenate(docs)[order], first))]
+        self.held = self.merged = len(k)
+        return self.parts[0] if self.parts else (keys[0], counts[0], docs[0])
 
 
 class Summary:
@@ -157,12 +186,13 @@ def _summaries(sizes: tuple[int, ...], buckets: int, known=None):
                 if held > HELD:
                     k, c = _added(keys, counts)
                     if len(k) > HELD // 2:
-                        yield _packed(k, c, buckets)
+                        yield _packed(buckets, k, counts=c.astype(np.int64))
                         keys, counts, held = [], [], 0
                     else:
                         keys, counts, held = [k], [c], len(k)
         if keys:
-            yield _packed(*_added(keys, counts), buckets)
+            k, c = _added(keys, counts)
+            yield _packed(buckets, k, counts=c.astype(np.int64))
 
     return summarise
 
@@ -197,57 +227,118 @@ def holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(at >> U64(6)).astype(np.int64)] >> (at & U64(63)) & U64(1)).astype(bool)
 
 
+def _runs(words: np.ndarray, run: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each number of words: the keys of all runs, and which of them stand together."""
+    key = words
+    for n in range(1, LONGEST + 1):
+        key = _longer(key, words, n) if n > 1 else key
+        yield n, key, run[:len(key)] >= n
+
+
+def _exact_counts(rows: DataFrame, least: int, buckets: int, found) -> DataFrame:
+    """``key``, ``n_found`` and one ``doc`` of every phrase in the bitmap ``found`` that occurs ``least`` times."""
+    def count(batches):
+        tally = Tally()
+        for batch in batches:
+            docs = batch["doc"].to_numpy()
+            for _, doc, _, _, words, run in _read(batch):
+                for _, key, together in _runs(words, run):
+                    at = np.flatnonzero(together & holds(found.value, key))
+                    tally.add(key[at], np.ones(len(at), np.int64), docs[doc[at]])
+            if tally.merged > HELD:
+                k, c, d = tally.merge()
+                yield _packed(buckets, k, counts=c, docs=d)
+                tally = Tally()
+        k, c, d = tally.merge()
+        if len(k):
+            yield _packed(buckets, k, counts=c, docs=d)
+
+    def total(batches):
+        tally = Tally()
+        for batch in batches:
+            for k, c, d in zip(batch["keys"], batch["counts"], batch["docs"]):
+                tally.add(np.frombuffer(k.as_buffer(), U64), np.frombuffer(c.as_buffer(), np.int64), np.frombuffer(d.as_buffer(), np.int64))
+        k, c, d = tally.merge()
+        often = c >= least
+        yield pa.RecordBatch.from_pydict({"key": k[often].view(np.int64), "n_found": c[often], "doc": d[often]})
+
+    return (rows.mapInArrow(count, "bucket int, keys binary, counts binary, docs binary").repartition(buckets, "bucket")
+            .mapInArrow(total, "key long, n_found long, doc long"))
+
+
+def _held_once(holders):
+    """The documents in the bitmap ``holders``; of equal ones in a task, only the first."""
+    def keep(batches):
+        seen = set()
+        for batch in batches:
+            docs = batch["doc"].to_numpy()
+            at = []
+            for i in np.flatnonzero(holds(holders.value, docs.view(U64))).tolist():
+                if (doc := int(docs[i])) not in seen:
+                    seen.add(doc)
+                    at.append(i)
+            yield batch.take(pa.array(at, pa.int64()))
+
+    return keep
+
+
+def _worded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text of every phrase that a document is asked for in ``found``."""
+    for batch in batches:
+        asked = batch["found"].flatten()
+        keys, counts = asked.field("key").to_numpy().view(U64), asked.field("n_found").to_numpy()
+        order = np.argsort(keys)
+        keys, counts, left = keys[order], counts[order], np.ones(len(keys), bool)
+        langs, out = batch["lang"].to_pylist(), []
+        for data, doc, starts, ends, words, run in _read(batch):
+            lower = data.tobytes().lower()
+            for n, key, together in _runs(words, run):
+                place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                at = np.flatnonzero(together & (keys[place] == key) & left[place])
+                place, first = np.unique(place[at], return_index=True)
+                left[place] = False
+                for i, c in zip(at[first].tolist(), counts[place].tolist()):
+                    out.append((langs[doc[i]], b" ".join(lower[starts[j]:ends[j]] for j in range(i, i + n)).decode(), n, c))
+        if out:
+            lang, phrase, n, c = zip(*out)
+            yield pa.RecordBatch.from_pydict({"lang": lang, "phrase": phrase, "words": pa.array(n, pa.int32()), "n_found": c})
+
+
+def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of words of each text."""
+    for batch in batches:
+        total = np.zeros(len(batch), np.int64)
+        for first, offsets, data in joined_texts([t or b"" for t in batch["text"].to_pylist()]):
+            starts, _ = word_bounds(data, _WORD)
+            total[first:first + len(offsets)] = np.bincount(np.searchsorted(offsets, starts, "right") - 1, minlength=len(offsets))
+        yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(total)], names=["lang", "n_found"])
+
+
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = LEAST) -> DataFrame:
     """Every run of one to four words found ``least`` times in a language: ``lang``, ``phrase``, ``words``, ``n_found``.
 
     Each language also has a row of 0 words that counts all its words. Only A-Z are
     lower-cased. A null text is empty, a null language ``und``. Repeated rows count each;
-    other columns are ignored. Results are exact up to equal 64-bit hashes within a batch.
+    other columns are ignored. Results are exact up to equal 64-bit hashes of frequent phrases or of texts.
     """
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
     buckets = _default_buckets(rows)
+    named = rows.withColumn("doc", F.xxhash64("lang", "text"))
     with small_batches(spark):
         short = materialize(_survivors(rows, (1, 2), least, buckets), "frequent_pairs")
         pairs = spark.sparkContext.broadcast(bitmap(short))
         long = materialize(_survivors(rows, tuple(range(3, LONGEST + 1)), least, buckets, pairs), "frequent_phrases")
-    found = spark.sparkContext.broadcast(pairs.value | bitmap(long))
-
-    def packed(out):
-        phrase, lang, n, c = zip(*out.values())
-        return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(phrase, pa.string()), pa.array(n, pa.int32()), pa.array(c, pa.int64())],
-                                          names=["lang", "phrase", "words", "n_found"])
-
-    def count(batches):
-        for batch in batches:
-            langs = batch["lang"].to_pylist()
-            out = {}
-            for data, doc, starts, ends, words, run in _read(batch):
-                lower = data.tobytes().lower() if len(data) else b""
-                for d, n in zip(*np.unique(doc, return_counts=True)):
-                    total = out.setdefault((langs[d], 0), ["", langs[d], 0, 0])
-                    total[3] += int(n)
-                key = words
-                for n in range(1, LONGEST + 1):
-                    key = _longer(key, words, n) if n > 1 else key
-                    at = np.flatnonzero((run[:len(key)] >= n) & holds(found.value, key))
-                    k, first, c = np.unique(key[at], return_index=True, return_counts=True)
-                    for k, i, c in zip(k.tolist(), at[first].tolist(), c.tolist()):
-                        if (k, n) in out:
-                            out[k, n][3] += c
-                        else:
-                            phrase = b" ".join(lower[starts[j]:ends[j]] for j in range(i, i + n))
-                            out[k, n] = [phrase.decode(), langs[doc[i]], n, c]
-                if len(out) > HELD_TEXTS:
-                    yield packed(out)
-                    out = {}
-            if out:
-                yield packed(out)
-
-    counted = rows.mapInArrow(count, "lang string, phrase string, words int, n_found long")
-    return (counted.groupBy("lang", "phrase", "words").agg(F.sum("n_found").alias("n_found"))
-            .where((F.col("n_found") >= least) | (F.col("words") == 0)))
+        found = spark.sparkContext.broadcast(pairs.value | bitmap(long))
+        counted = materialize(_exact_counts(named, least, buckets, found), "phrase_keys")
+        asked = counted.groupBy("doc").agg(F.collect_list(F.struct("key", "n_found")).alias("found"))
+        holders = spark.sparkContext.broadcast(bitmap(counted.select(F.col("doc").alias("key"))))
+        texts = named.mapInArrow(_held_once(holders), named.schema).dropDuplicates(["doc"])
+        phrases = texts.join(asked, "doc").select("lang", "text", "found").mapInArrow(_worded, "lang string, phrase string, words int, n_found long")
+        totals = (rows.mapInArrow(_word_totals, "lang string, n_found long").groupBy("lang").agg(F.sum("n_found").alias("n_found"))
+                  .where("n_found > 0").select("lang", F.lit("").alias("phrase"), F.lit(0).alias("words"), "n_found"))
+        return materialize(phrases.unionByName(totals), "phrase_counts")
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = LEAST, top: int = TOP) -> DataFrame:
@@ -257,7 +348,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     ``score`` is 2000000 a / (l + r) there, a million where the parts never stand apart. Phrases
     that mostly stand inside a longer one are left out. ``n`` counts the words of the language.
     """
-    found = materialize(frequent_phrases(docs, text_col, lang_col, least), "phrase_counts")
+    found = frequent_phrases(docs, text_col, lang_col, least)
     parts = lambda side: found.select("lang", F.col("phrase").alias(f"part_{side}"), F.col("n_found").alias(side)).where("words > 0")
     phrases = found.where("words > 1").select("lang", "phrase", "words", F.col("n_found").alias("a"), F.split("phrase", " ").alias("list"))
     text = lambda start, n: F.array_join(F.slice("list", start, n), " ")

@@ -99,3 +99,19 @@ def test_tasks_get_long_texts_in_small_batches(spark, monkeypatch):
 def test_summaries_grow_in_number_with_the_texts(spark, monkeypatch):
     monkeypatch.setattr(phrases, "BUCKET_BYTES", 100)
     assert phrases._default_buckets(spark.createDataFrame([("x" * 5_000,), (None,)], "text string")) == 50
+
+
+def test_each_phrase_is_worded_once_however_many_tasks_hold_it(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    worded = phrases._worded
+
+    def counted(batches):
+        for batch in worded(batches):
+            seen.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(phrases, "_worded", counted)
+    docs = spark.range(0, 600, 1, 20).selectExpr("concat('Red fox jumps, ', id % 50) AS text", "'en' AS lang")
+    found = {(r.phrase, r.n_found) for r in phrases.frequent_phrases(docs).collect()}
+    assert found == {("", 2400), *((p, 600) for p in ("red", "fox", "jumps", "red fox", "fox jumps", "red fox jumps"))}
+    assert seen.value == 6
